@@ -10,20 +10,24 @@ same offsets however many ranges there are.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tillwise.session import checkpoint_dir
+
 
 def exclusive_prefix_sum(df: DataFrame, order_by: list[str], weight: str,
-                         out: str, partitions: int | None = None) -> DataFrame:
+                         out: str, total: str | None = None,
+                         partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``weight`` over all rows strictly before each row.
 
+    With ``total``, also add the sum of ``weight`` over the whole table.
     Rows are ordered by ``order_by``; when that order has ties, tied rows are
     ordered arbitrarily among themselves, so callers pass a unique key (or
     pre-aggregate ties into one weighted row).
 
-    The ranged table is persisted so the local sums and the per-range totals
-    come from one computation of the range boundaries.
+    The ranged table is checkpointed to the session's shared checkpoint
+    folder, so the local sums and the per-range totals read one fixed set of
+    range boundaries, and a lost executor cannot re-split the ranges.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -31,27 +35,50 @@ def exclusive_prefix_sum(df: DataFrame, order_by: list[str], weight: str,
                    .rowsBetween(Window.unboundedPreceding, -1))
     ranged = (df.repartitionByRange(n_parts, *order_by)
               .withColumn("_range", F.spark_partition_id())
-              .withColumn("_local", F.coalesce(F.sum(weight).over(local_frame), F.lit(0)))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .withColumn("_local", F.coalesce(F.sum(weight).over(local_frame), F.lit(0))))
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     # One row per range: bounded by the number of ranges, so broadcasting it is safe.
     offsets = (ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_total").over(Window.orderBy("_range").rowsBetween(
                        Window.unboundedPreceding, -1)), F.lit(0)))
-               .select("_range", "_offset"))
-    return (ranged.join(F.broadcast(offsets), "_range")
-            .withColumn(out, F.col("_offset") + F.col("_local"))
-            .drop("_range", "_local", "_offset"))
+               .withColumn("_all", F.sum("_total").over(Window.partitionBy()))
+               .select("_range", "_offset", "_all"))
+    out_df = (ranged.join(F.broadcast(offsets), "_range")
+              .withColumn(out, F.col("_offset") + F.col("_local")))
+    if total:
+        out_df = out_df.withColumn(total, F.col("_all"))
+    return out_df.drop("_range", "_local", "_offset", "_all")
+
+
+def grouped_prefix_sum(df: DataFrame, by: list[str], order_by: list[str], weight: str,
+                       out: str, total: str) -> DataFrame:
+    """Like :func:`exclusive_prefix_sum`, restarted within each group of ``by``.
+
+    ``total`` receives the group's summed weight. Groups are ranked in one
+    pass ordered by ``by + order_by``; each group's start is its smallest
+    prefix, taken from a table with one row per group.
+    """
+    ranked = exclusive_prefix_sum(df, by + order_by, weight, "_prefix", total="_grand")
+    if not by:
+        return (ranked.withColumnRenamed("_prefix", out).withColumnRenamed("_grand", total))
+    starts = ranked.groupBy(*by).agg(F.min("_prefix").alias("_start"),
+                                     F.sum(weight).alias(total))
+    return (ranked.join(starts, by)
+            .withColumn(out, F.col("_prefix") - F.col("_start"))
+            .drop("_prefix", "_start", "_grand"))
 
 
-def count_below(values: DataFrame, value_col: str, out: str) -> DataFrame:
-    """For each distinct ``value_col``, the number of rows with a smaller value.
+def count_below(values: DataFrame, by: list[str], value_col: str, out: str,
+                total: str) -> DataFrame:
+    """For each group and distinct ``value_col``: rows of the group with a smaller value.
 
     Ties are first collapsed into one weighted row, so a value held by a third
-    of all rows costs one row here.
+    of all rows costs one row here. ``total`` receives the group's row count.
     """
-    hist = values.groupBy(value_col).agg(F.count(F.lit(1)).alias("_n"))
-    return exclusive_prefix_sum(hist, [value_col], "_n", out).drop("_n")
+    hist = values.groupBy(*by, value_col).agg(F.count(F.lit(1)).alias("_w"))
+    return grouped_prefix_sum(hist, by, [value_col], "_w", out, total).drop("_w")
 
 
 def quintile_bin(below: Column, n: Column) -> Column:
