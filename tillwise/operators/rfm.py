@@ -373,3 +373,14 @@ SEGMENT_SUMMARY_BY_COUNTRY_SQL = _segments_sql("country") + """
 SELECT country, segment, count(*) AS customer_count, sum(monetary) AS total_revenue,
        avg(recency) AS avg_recency
 FROM seg GROUP BY country, segment"""
+
+_ACTION_CASE = "CASE segment " + " ".join(
+    "WHEN '{}' THEN '{}'".format(k.replace("'", "''"), v.replace("'", "''"))
+    for k, v in DEFAULT_ACTIONS.items()) + " END"
+
+RFM_SEGMENTATION_SQL = SEGMENTS_SQL + f"""
+SELECT customer_id, recency, frequency, monetary, CAST(r_score AS INTEGER) AS r_score,
+       f_score, CAST(m_score AS INTEGER) AS m_score, segment, {_ACTION_CASE} AS action FROM seg"""
+
+ACTION_TABLE_SQL = SEGMENTS_SQL + f"""
+SELECT DISTINCT segment, {_ACTION_CASE} AS action FROM seg"""

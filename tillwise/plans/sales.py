@@ -59,3 +59,7 @@ def read_clean_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read a clean table written by :func:`write_clean_sales`, columns in order."""
     return spark.read.parquet(path).select(*cleaning.CLEAN_COLUMNS) \
         .withColumn("hour", F.col("hour").cast("int"))
+
+
+# DuckDB statement for the preview: the five smallest line numbers, each once.
+PREVIEW_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines ORDER BY line_no LIMIT 5"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import rfm
 from tillwise.plans.sales import clean_lines
+from tillwise.session import output_dir
 from tillwise.sources.exports import write_csv_folder, write_single_csv
 
 
@@ -71,21 +72,27 @@ def segment_summary_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_segment_summary(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """The segment summary, also written as one headed UTF-8 CSV file when ``out_dir`` is given.
+    """Write the segment summary as one headed UTF-8 CSV file and return its rows.
 
-    The summary has at most ten rows, so writing it through one task is safe.
+    Without ``out_dir`` the file goes to a new folder under the session's
+    checkpoint folder. The summary has at most ten rows, so writing it
+    through one task is safe.
     """
     summary = segment_summary(spark, folder)
-    if out_dir:
-        write_single_csv(summary, f"{out_dir.rstrip('/')}/segment_summary")
+    target = out_dir or output_dir(spark, "export")
+    write_single_csv(summary, f"{target.rstrip('/')}/segment_summary")
     return summary
 
 
 def export_labelled_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Every clean line with its segment, also written as headed CSV files when ``out_dir`` is given."""
+    """Write every clean line with its segment as headed UTF-8 CSV files and return the lines.
+
+    Without ``out_dir`` the files go to a new folder under the session's
+    checkpoint folder; each task writes its own file.
+    """
     labelled = label_sales(spark, folder)
-    if out_dir:
-        write_csv_folder(labelled, f"{out_dir.rstrip('/')}/labelled_sales")
+    target = out_dir or output_dir(spark, "export")
+    write_csv_folder(labelled, f"{target.rstrip('/')}/labelled_sales")
     return labelled
 
 

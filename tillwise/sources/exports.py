@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
                "quoteAll": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-               "emptyValue": '""', "nullValue": ""}
+               "emptyValue": '""', "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv_folder(df: DataFrame, path: str) -> str:
