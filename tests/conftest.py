@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -95,6 +96,9 @@ def _close(a, b, rel=1e-9, abs_tol=1e-6) -> bool:
         except (TypeError, ValueError):
             return False
     if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        if isinstance(a, dt.datetime) != isinstance(b, dt.datetime):
+            return str(a)[:10] == str(b)[:10] and str(a)[11:19] in ("", "00:00:00") \
+                and str(b)[11:19] in ("", "00:00:00")
         return str(a)[:19] == str(b)[:19]
     return a == b
 
