@@ -126,6 +126,32 @@ def basket_cooccurrence(clean: DataFrame, n: int = 15) -> DataFrame:
                     F.coalesce(F.col("invoices"), F.lit(0)).cast("long").alias("invoices")))
 
 
+def basket_pairs(clean: DataFrame, min_invoices: int = 20) -> DataFrame:
+    """Every unordered pair of stock codes bought together in at least ``min_invoices`` invoices.
+
+    A pair can only reach the threshold if both codes do, so codes below it
+    are dropped first. Each invoice then becomes its sorted set of remaining
+    codes, identical baskets are counted once with a weight, and pairs are
+    read off each distinct basket; a basket of k frequent codes yields
+    k(k-1)/2 pairs.
+    """
+    held = (clean.filter(F.col("invoice").isNotNull() & F.col("stock_code").isNotNull())
+            .select("invoice", "stock_code").distinct())
+    total = held.select(F.count_distinct("invoice")).scalar()
+    frequent = (held.groupBy("stock_code").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= min_invoices).select("stock_code"))
+    baskets = (held.join(frequent, "stock_code", "left_semi")
+               .groupBy("invoice").agg(F.array_sort(F.collect_list("stock_code")).alias("items"))
+               .filter(F.size("items") >= 2)
+               .groupBy("items").agg(F.count(F.lit(1)).alias("weight")))
+    pairs = (baskets.select("weight", F.posexplode("items").alias("i", "product_a"), "items")
+             .select("weight", "product_a",
+                     F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.sum("weight").alias("invoices")))
+    return (pairs.filter(F.col("invoices") >= min_invoices)
+            .withColumn("support", F.col("invoices") / total))
+
+
 def _dimension_items(clean: DataFrame, dims: list[str]) -> DataFrame:
     """One row per line and dimension: ``(dimension, item, sort_key, revenue)``.
 
@@ -330,3 +356,13 @@ SELECT description, min(line_no) AS first_line_no, count(*) AS lines FROM clean
 PRODUCT_MONTHLY_REVENUE_SQL = _CLEAN + """
 SELECT description, year_month, sum(revenue) AS revenue, sum(quantity) AS units
 FROM clean GROUP BY description, year_month"""
+
+BASKET_PAIRS_ALL_SQL = _CLEAN + """
+, held AS (SELECT DISTINCT invoice, stock_code FROM clean
+           WHERE invoice IS NOT NULL AND stock_code IS NOT NULL),
+pairs AS (SELECT a.stock_code AS product_a, b.stock_code AS product_b, count(*) AS invoices
+          FROM held a JOIN held b ON a.invoice = b.invoice AND a.stock_code < b.stock_code
+          GROUP BY 1, 2)
+SELECT product_a, product_b, invoices,
+       invoices / (SELECT count(DISTINCT invoice) FROM held) AS support
+FROM pairs WHERE invoices >= 20"""
