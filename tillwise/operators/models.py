@@ -1,0 +1,230 @@
+"""Per-product demand models: fitting, backtests, recursive forecasts and price scoring.
+
+Spark groups the feature table by product and hands each product's daily
+rows to one task (a series is one row per day, so a task's input is bounded
+by the calendar, not by sales volume). Inside the task the rows are scaled
+per feature with the product's own minimum and maximum, cut into windows of
+``seq_length`` days (as array views, never materialized in Spark), split in
+time order 70/15/15, and fed to the recurrent network. The result is a model
+table with one row per product and model type, holding everything later jobs
+need: the scaling, the last window and the weights.
+"""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import asdict
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, functions as F
+
+from tillwise.operators import recurrent
+from tillwise.operators.features import FEATURE_COLUMNS
+
+MODEL_SCHEMA = (
+    "stock_code string, model_type string, status string, feature_names array<string>, "
+    "feature_min array<double>, feature_max array<double>, seq_length int, last_date date, "
+    "current_price double, last_window array<array<double>>, weights binary, config string, "
+    "train_loss array<double>, val_loss array<double>, best_epoch int, "
+    "test_dates array<date>, test_actual array<double>, test_predicted array<double>")
+
+QUANTITY, PRICE = 0, 1
+
+
+def model_inputs(features: DataFrame, key: str = "stock_code") -> DataFrame:
+    """Feature rows with segment units as an array in sorted segment-name order."""
+    names = F.array_sort(F.map_keys("segment_units"))
+    return features.select(
+        F.col(key).alias("stock_code"), "date", *FEATURE_COLUMNS,
+        names.alias("segment_names"),
+        F.transform(names, lambda k: F.col("segment_units")[k].cast("double")).alias("segment_values"))
+
+
+def _matrix(pdf: pd.DataFrame) -> tuple[np.ndarray, list[str]]:
+    base = pdf[FEATURE_COLUMNS].to_numpy(dtype=float)
+    seg_names = list(pdf["segment_names"].iloc[0]) if len(pdf) else []
+    if seg_names:
+        seg = np.stack([np.asarray(v, dtype=float) for v in pdf["segment_values"]])
+        base = np.hstack([base, seg])
+    return base, FEATURE_COLUMNS + [f"segment:{n}" for n in seg_names]
+
+
+def _windows(scaled: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    n = len(scaled) - length
+    if n <= 0:
+        return np.zeros((0, length, scaled.shape[1])), np.zeros(0)
+    view = np.lib.stride_tricks.sliding_window_view(scaled, (length, scaled.shape[1]))[:, 0]
+    return view[:n], scaled[length:, QUANTITY]
+
+
+def fit_product(pdf: pd.DataFrame, cfg: recurrent.NetConfig, seq_length: int, seed: int,
+                model_type: str) -> pd.DataFrame:
+    """Fit one product's model; returns its model-table row."""
+    pdf = pdf.sort_values("date")
+    code = pdf["stock_code"].iloc[0]
+    raw, names = _matrix(pdf)
+    lo, hi = raw.min(axis=0), raw.max(axis=0)
+    span = np.where(hi - lo == 0, 1.0, hi - lo)
+    scaled = (raw - lo) / span
+    x, y = _windows(scaled, seq_length)
+    n = len(y)
+    n_train, n_val = int(np.floor(n * 0.7)), int(np.floor(n * 0.15))
+    n_test = n - n_train - n_val
+    row = {"stock_code": code, "model_type": model_type, "feature_names": names,
+           "feature_min": lo.tolist(), "feature_max": hi.tolist(), "seq_length": seq_length,
+           "last_date": pdf["date"].iloc[-1], "current_price": float(raw[-1, PRICE]),
+           "config": str(asdict(cfg))}
+    if n_val < 1 or n_test < 1:
+        row.update(status="insufficient_history", last_window=None, weights=None,
+                   train_loss=None, val_loss=None, best_epoch=None, test_dates=None,
+                   test_actual=None, test_predicted=None)
+        return pd.DataFrame([row])
+    run_seed = (zlib.crc32(f"{code}|{model_type}".encode()) + seed) % (2 ** 32)
+    params, tl, vl, best_epoch = recurrent.train(
+        cfg, x[:n_train], y[:n_train], x[n_train:n_train + n_val], y[n_train:n_train + n_val],
+        run_seed)
+    test_pred = recurrent.predict(params, cfg, x[n_train + n_val:]) * span[QUANTITY] + lo[QUANTITY]
+    dates = pdf["date"].to_numpy()[seq_length:][n_train + n_val:]
+    row.update(status="ok", last_window=scaled[-seq_length:].tolist(),
+               weights=recurrent.to_bytes(params), train_loss=tl, val_loss=vl,
+               best_epoch=best_epoch, test_dates=list(dates),
+               test_actual=raw[seq_length:, QUANTITY][n_train + n_val:].tolist(),
+               test_predicted=test_pred.tolist())
+    return pd.DataFrame([row])
+
+
+def fit_models(features: DataFrame, model_type: str = "lstm", cfg: recurrent.NetConfig | None = None,
+               seq_length: int = 90, seed: int = 42) -> DataFrame:
+    """The model table: one fitted model per product (or its reason for having none).
+
+    ``model_type`` is 'lstm' or 'gru' (the GRU defaults to dropout 0.4).
+    """
+    if model_type not in ("lstm", "gru"):
+        raise ValueError("model_type is 'lstm' or 'gru'")
+    cfg = cfg or recurrent.NetConfig(cell=model_type, dropout=0.2 if model_type == "lstm" else 0.4)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        return fit_product(pdf, cfg, seq_length, seed, model_type)
+
+    return spread_by_product(model_inputs(features)).groupBy("stock_code") \
+        .applyInPandas(fit, MODEL_SCHEMA)
+
+
+def spread_by_product(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition by product into a fixed number of partitions.
+
+    Model tasks are heavy on CPU but light on bytes, so adaptive execution
+    would merge their small shuffle partitions into a few tasks; an explicit
+    partition count keeps one task per slot. The grouped map that follows
+    reuses this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = partitions or max(spark.sparkContext.defaultParallelism,
+                          int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, "stock_code")
+
+
+def training_report(models: DataFrame) -> DataFrame:
+    """Per product, model and epoch: training and validation loss, and whether it was kept."""
+    ok = models.filter(F.col("status") == "ok")
+    return ok.select("stock_code", "model_type", "best_epoch",
+                     F.posexplode(F.arrays_zip("train_loss", "val_loss")).alias("i", "l")) \
+        .select("stock_code", "model_type", (F.col("i") + 1).cast("int").alias("epoch"),
+                F.col("l.train_loss").alias("train_loss"), F.col("l.val_loss").alias("val_loss"),
+                ((F.col("i") + 1) == F.col("best_epoch")).alias("is_best"))
+
+
+def backtest(models: DataFrame) -> DataFrame:
+    """One-step predictions on every test window beside the actual units."""
+    ok = models.filter(F.col("status") == "ok")
+    return ok.select("stock_code", "model_type", F.explode(F.arrays_zip(
+        "test_dates", "test_actual", "test_predicted")).alias("t")) \
+        .select("stock_code", "model_type", F.col("t.test_dates").alias("date"),
+                F.col("t.test_actual").alias("actual"), F.col("t.test_predicted").alias("predicted"))
+
+
+def _config(text: str) -> recurrent.NetConfig:
+    import ast
+    return recurrent.NetConfig(**ast.literal_eval(text))
+
+
+def _recursive(params, cfg, windows: np.ndarray, steps: int) -> np.ndarray:
+    """Scaled predictions ``[B, steps]``; each step appends a copy of the last row with the
+    predicted units, so other features stay as they were on the last day."""
+    out = np.empty((windows.shape[0], steps))
+    w = windows.copy()
+    for s in range(steps):
+        pred = recurrent.predict(params, cfg, w)
+        out[:, s] = pred
+        nxt = w[:, -1:, :].copy()
+        nxt[:, 0, QUANTITY] = pred
+        w = np.concatenate([w[:, 1:, :], nxt], axis=1)
+    return out
+
+
+FORECAST_SCHEMA = "stock_code string, model_type string, date date, step int, forecast double"
+
+
+def future_forecast(models: DataFrame, horizon: int = 30) -> DataFrame:
+    """Recursive daily forecasts for the ``horizon`` days after each product's last day."""
+    if not 7 <= horizon <= 90:
+        raise ValueError("horizon must be between 7 and 90 days")
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                params, cfg = recurrent.from_bytes(r.weights), _config(r.config)
+                window = np.asarray([np.asarray(v, dtype=float) for v in r.last_window])[None]
+                scaled = _recursive(params, cfg, window, horizon)[0]
+                lo, hi = r.feature_min[QUANTITY], r.feature_max[QUANTITY]
+                span = hi - lo if hi != lo else 1.0
+                for s in range(horizon):
+                    rows.append((r.stock_code, r.model_type,
+                                 r.last_date + pd.Timedelta(days=s + 1), s + 1,
+                                 float(scaled[s] * span + lo)))
+            yield pd.DataFrame(rows, columns=["stock_code", "model_type", "date", "step", "forecast"])
+
+    return spread_by_product(models.filter(F.col("status") == "ok")).mapInPandas(run, FORECAST_SCHEMA)
+
+
+CURVE_SCHEMA = ("stock_code string, model_type string, grid_index int, price double, "
+                "quantity double, revenue double")
+
+
+def score_prices(models: DataFrame, grid: DataFrame, days: int = 7) -> DataFrame:
+    """Demand and revenue at every candidate price with the product's fitted model.
+
+    The candidate price is written over the whole look-back window, then the
+    model forecasts ``days`` days recursively; each day's demand counts
+    floored at zero, while the unfloored value is what feeds the next step.
+    All twenty candidates of a product run as one batch.
+    """
+    if not 1 <= days <= 90:
+        raise ValueError("days must be between 1 and 90")
+    prices = grid.groupBy("stock_code").agg(
+        F.array_sort(F.collect_list(F.struct("grid_index", "price"))).alias("candidates"))
+    joined = models.filter(F.col("status") == "ok").join(prices, "stock_code")
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for r in pdf.itertuples(index=False):
+                params, cfg = recurrent.from_bytes(r.weights), _config(r.config)
+                window = np.asarray([np.asarray(v, dtype=float) for v in r.last_window])
+                idx = [c["grid_index"] for c in r.candidates]
+                cand = np.asarray([c["price"] for c in r.candidates], dtype=float)
+                p_lo, p_hi = r.feature_min[PRICE], r.feature_max[PRICE]
+                p_span = p_hi - p_lo if p_hi != p_lo else 1.0
+                batch = np.repeat(window[None], len(cand), axis=0)
+                batch[:, :, PRICE] = ((cand - p_lo) / p_span)[:, None]
+                scaled = _recursive(params, cfg, batch, days)
+                lo, hi = r.feature_min[QUANTITY], r.feature_max[QUANTITY]
+                units = np.maximum(scaled * (hi - lo if hi != lo else 1.0) + lo, 0.0).sum(axis=1)
+                for i, p, q in zip(idx, cand, units):
+                    rows.append((r.stock_code, r.model_type, int(i), float(p), float(q), float(p * q)))
+            yield pd.DataFrame(rows, columns=["stock_code", "model_type", "grid_index", "price",
+                                              "quantity", "revenue"])
+
+    return spread_by_product(joined).mapInPandas(run, CURVE_SCHEMA)

@@ -1,0 +1,240 @@
+"""A small recurrent regression network (LSTM or GRU) in NumPy.
+
+It runs inside grouped-map tasks, one product per task: stacked recurrent
+layers read a window of daily feature rows, a linear head on the last step
+predicts the next day's scaled units. Training is mini-batch Adam on mean
+squared error with backpropagation through time, early stopping on the
+validation loss and restoring the best weights. Only this per-product
+arithmetic lives here; the data movement around it is Spark's.
+"""
+
+from __future__ import annotations
+
+import io
+from dataclasses import dataclass
+
+import numpy as np
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 * (np.tanh(0.5 * x) + 1.0)
+
+
+@dataclass
+class NetConfig:
+    cell: str = "lstm"
+    hidden: int = 16
+    layers: int = 1
+    dropout: float = 0.2
+    learning_rate: float = 0.015
+    batch_size: int = 32
+    epochs: int = 15
+    patience: int = 5
+    dtype: str = "float32"
+
+
+def init_params(cfg: NetConfig, n_inputs: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
+    """Uniform(-1/sqrt(H), 1/sqrt(H)) weights, as common recurrent layers start."""
+    gates = 4 if cfg.cell == "lstm" else 3
+    bound = 1.0 / np.sqrt(cfg.hidden)
+    params = {}
+    size_in = n_inputs
+    for layer in range(cfg.layers):
+        params[f"W{layer}"] = rng.uniform(-bound, bound, (size_in, gates * cfg.hidden))
+        params[f"U{layer}"] = rng.uniform(-bound, bound, (cfg.hidden, gates * cfg.hidden))
+        params[f"b{layer}"] = rng.uniform(-bound, bound, gates * cfg.hidden)
+        params[f"c{layer}"] = rng.uniform(-bound, bound, gates * cfg.hidden)
+        size_in = cfg.hidden
+    params["Wy"] = rng.uniform(-bound, bound, (cfg.hidden, 1))
+    params["by"] = rng.uniform(-bound, bound, 1)
+    return {k: v.astype(cfg.dtype) for k, v in params.items()}
+
+
+def _lstm_layer(x, W, U, b, c_bias, H):
+    B, T, _ = x.shape
+    h = np.zeros((B, H), dtype=x.dtype)
+    c = np.zeros((B, H), dtype=x.dtype)
+    hs, cache = np.empty((B, T, H), dtype=x.dtype), []
+    xw = x @ W + b + c_bias
+    for t in range(T):
+        z = xw[:, t] + h @ U
+        i, f, g, o = (_sigmoid(z[:, :H]), _sigmoid(z[:, H:2 * H]),
+                      np.tanh(z[:, 2 * H:3 * H]), _sigmoid(z[:, 3 * H:]))
+        c_prev, h_prev = c, h
+        c = f * c + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        hs[:, t] = h
+        cache.append((h_prev, c_prev, i, f, g, o, tc))
+    return hs, cache
+
+
+def _lstm_back(x, dhs, W, U, cache, H):
+    B, T, _ = x.shape
+    dxw = np.empty((B, T, 4 * H))
+    dU = np.zeros_like(U)
+    dh_next = np.zeros((B, H))
+    dc_next = np.zeros((B, H))
+    for t in reversed(range(T)):
+        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        dh = dhs[:, t] + dh_next
+        do = dh * tc
+        dc = dc_next + dh * o * (1 - tc * tc)
+        di, df, dg = dc * g, dc * c_prev, dc * i
+        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g),
+                             do * o * (1 - o)], axis=1)
+        dxw[:, t] = dz
+        dU += h_prev.T @ dz
+        dh_next = dz @ U.T
+        dc_next = dc * f
+    flat = dxw.reshape(B * T, -1)
+    dW = x.reshape(B * T, -1).T @ flat
+    db = flat.sum(axis=0)
+    return dxw @ W.T, dW, dU, db, db.copy()
+
+
+def _gru_layer(x, W, U, b, c_bias, H):
+    B, T, _ = x.shape
+    h = np.zeros((B, H), dtype=x.dtype)
+    hs, cache = np.empty((B, T, H), dtype=x.dtype), []
+    xw = x @ W + b
+    for t in range(T):
+        hu = h @ U + c_bias
+        z = _sigmoid(xw[:, t, :H] + hu[:, :H])
+        r = _sigmoid(xw[:, t, H:2 * H] + hu[:, H:2 * H])
+        a = hu[:, 2 * H:]
+        n = np.tanh(xw[:, t, 2 * H:] + r * a)
+        h_prev = h
+        h = (1 - z) * n + z * h_prev
+        hs[:, t] = h
+        cache.append((h_prev, z, r, n, a))
+    return hs, cache
+
+
+def _gru_back(x, dhs, W, U, cache, H):
+    B, T, _ = x.shape
+    dxw = np.empty((B, T, 3 * H))
+    dU = np.zeros_like(U)
+    dc = np.zeros(3 * H)
+    dh_next = np.zeros((B, H))
+    for t in reversed(range(T)):
+        h_prev, z, r, n, a = cache[t]
+        dh = dhs[:, t] + dh_next
+        dn = dh * (1 - z)
+        dz = dh * (h_prev - n)
+        dn_pre = dn * (1 - n * n)
+        dr = dn_pre * a
+        da = dn_pre * r
+        dz_pre = dz * z * (1 - z)
+        dr_pre = dr * r * (1 - r)
+        dhu = np.concatenate([dz_pre, dr_pre, da], axis=1)
+        dxw[:, t] = np.concatenate([dz_pre, dr_pre, dn_pre], axis=1)
+        dU += h_prev.T @ dhu
+        dc += dhu.sum(axis=0)
+        dh_next = dh * z + dhu @ U.T
+    flat = dxw.reshape(B * T, -1)
+    dW = x.reshape(B * T, -1).T @ flat
+    db = flat.sum(axis=0)
+    return dxw @ W.T, dW, dU, db, dc
+
+
+def forward(params, cfg: NetConfig, x: np.ndarray, rng: np.random.Generator | None = None):
+    """Predictions ``[B]`` for windows ``x [B, T, F]``; with ``rng``, dropout between layers."""
+    layer_fn = _lstm_layer if cfg.cell == "lstm" else _gru_layer
+    caches, inp = [], x
+    for layer in range(cfg.layers):
+        mask = None
+        if rng is not None and layer > 0 and cfg.dropout > 0:
+            mask = ((rng.random(inp.shape) >= cfg.dropout) / (1.0 - cfg.dropout)).astype(inp.dtype)
+            inp = inp * mask
+        hs, cache = layer_fn(inp, params[f"W{layer}"], params[f"U{layer}"], params[f"b{layer}"],
+                             params[f"c{layer}"], cfg.hidden)
+        caches.append((inp, cache, mask))
+        inp = hs
+    last = inp[:, -1]
+    return (last @ params["Wy"] + params["by"])[:, 0], (caches, last, inp)
+
+
+def gradients(params, cfg: NetConfig, x: np.ndarray, y: np.ndarray, rng=None):
+    """Mean squared error and its gradient for one batch."""
+    pred, (caches, last, top) = forward(params, cfg, x, rng)
+    err = pred - y
+    loss = float(np.mean(err * err))
+    dpred = (2.0 / len(y)) * err[:, None]
+    grads = {"Wy": last.T @ dpred, "by": dpred.sum(axis=0)}
+    dhs = np.zeros_like(top)
+    dhs[:, -1] = dpred @ params["Wy"].T
+    back_fn = _lstm_back if cfg.cell == "lstm" else _gru_back
+    for layer in reversed(range(cfg.layers)):
+        inp, cache, mask = caches[layer]
+        dx, dW, dU, db, dc = back_fn(inp, dhs, params[f"W{layer}"], params[f"U{layer}"],
+                                     cache, cfg.hidden)
+        grads[f"W{layer}"], grads[f"U{layer}"] = dW, dU
+        grads[f"b{layer}"], grads[f"c{layer}"] = db, dc
+        dhs = dx * mask if mask is not None else dx
+    return loss, grads
+
+
+def predict(params, cfg: NetConfig, x: np.ndarray) -> np.ndarray:
+    if len(x) == 0:
+        return np.zeros(0)
+    return forward(params, cfg, x.astype(cfg.dtype))[0].astype(float)
+
+
+def _batch_loss(params, cfg, x, y) -> float:
+    """Mean over batches of the batch mean squared error."""
+    losses = [float(np.mean((predict(params, cfg, x[s:s + cfg.batch_size]) - y[s:s + cfg.batch_size]) ** 2))
+              for s in range(0, len(y), cfg.batch_size)]
+    return float(np.mean(losses)) if losses else float("nan")
+
+
+def train(cfg: NetConfig, x_tr, y_tr, x_va, y_va, seed: int):
+    """Adam on unshuffled mini-batches, early stopping on validation loss.
+
+    Returns the best parameters, per-epoch training and validation losses and
+    the best epoch (1-based). Training stops after ``patience`` epochs without
+    a strict improvement.
+    """
+    rng = np.random.default_rng(seed)
+    x_tr, y_tr = x_tr.astype(cfg.dtype), y_tr.astype(cfg.dtype)
+    x_va, y_va = x_va.astype(cfg.dtype), y_va.astype(cfg.dtype)
+    params = init_params(cfg, x_tr.shape[2], rng)
+    m = {k: np.zeros_like(v) for k, v in params.items()}
+    v = {k: np.zeros_like(p) for k, p in params.items()}
+    beta1, beta2, eps, step = 0.9, 0.999, 1e-8, 0
+    best, best_loss, best_epoch, waited = None, np.inf, 0, 0
+    train_losses, val_losses = [], []
+    for epoch in range(1, cfg.epochs + 1):
+        batch_losses = []
+        for s in range(0, len(y_tr), cfg.batch_size):
+            loss, grads = gradients(params, cfg, x_tr[s:s + cfg.batch_size],
+                                    y_tr[s:s + cfg.batch_size], rng)
+            batch_losses.append(loss)
+            step += 1
+            for k in params:
+                m[k] = beta1 * m[k] + (1 - beta1) * grads[k]
+                v[k] = beta2 * v[k] + (1 - beta2) * grads[k] ** 2
+                m_hat = m[k] / (1 - beta1 ** step)
+                v_hat = v[k] / (1 - beta2 ** step)
+                params[k] = params[k] - cfg.learning_rate * m_hat / (np.sqrt(v_hat) + eps)
+        train_losses.append(float(np.mean(batch_losses)))
+        val = _batch_loss(params, cfg, x_va, y_va)
+        val_losses.append(val)
+        if val < best_loss:
+            best, best_loss, best_epoch, waited = {k: p.copy() for k, p in params.items()}, val, epoch, 0
+        else:
+            waited += 1
+            if waited >= cfg.patience:
+                break
+    return best if best is not None else params, train_losses, val_losses, best_epoch
+
+
+def to_bytes(params: dict[str, np.ndarray]) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **params)
+    return buf.getvalue()
+
+
+def from_bytes(blob: bytes) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(blob)) as data:
+        return {k: data[k] for k in data.files}
