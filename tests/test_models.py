@@ -1,0 +1,64 @@
+"""Recurrent models: gradients, learning, and the model table on sample data."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from tillwise.operators import models, pricing, recurrent
+from tillwise.plans import demand
+
+
+@pytest.mark.parametrize("cell", ["lstm", "gru"])
+def test_gradients_match_finite_differences(cell):
+    cfg = recurrent.NetConfig(cell=cell, hidden=3, layers=2, dropout=0.0, dtype="float64")
+    rng = np.random.default_rng(0)
+    params = recurrent.init_params(cfg, 4, rng)
+    x, y = rng.normal(size=(5, 6, 4)), rng.normal(size=5)
+    _, grads = recurrent.gradients(params, cfg, x, y)
+    for name, value in params.items():
+        flat = value.reshape(-1)
+        for i in range(min(flat.size, 5)):
+            old = flat[i]
+            flat[i] = old + 1e-6
+            up, _ = recurrent.gradients(params, cfg, x, y)
+            flat[i] = old - 1e-6
+            down, _ = recurrent.gradients(params, cfg, x, y)
+            flat[i] = old
+            numeric = (up - down) / 2e-6
+            assert numeric == pytest.approx(grads[name].reshape(-1)[i], rel=1e-4, abs=1e-7)
+
+
+def test_learns_a_weekly_pattern_better_than_the_mean():
+    t = np.arange(400)
+    s = (np.sin(2 * np.pi * t / 7) + 1) / 2
+    x = np.stack([s[i:i + 14] for i in range(380)])[:, :, None]
+    y = s[14:394]
+    cfg = recurrent.NetConfig(hidden=8, epochs=20, patience=10)
+    params, train_loss, val_loss, best = recurrent.train(cfg, x[:300], y[:300], x[300:340], y[300:340], 1)
+    mse = np.mean((recurrent.predict(params, cfg, x[340:]) - y[340:]) ** 2)
+    assert mse < 0.1 * np.mean((y[340:] - y[:300].mean()) ** 2)
+    assert best == int(np.argmin(val_loss)) + 1 and len(train_loss) == len(val_loss)
+
+
+def test_model_table_backtest_forecast_and_prices(spark, small_dir):
+    features = demand.feature_table(spark, small_dir).cache()
+    cfg = recurrent.NetConfig(hidden=4, epochs=2, patience=2)
+    table = models.fit_models(features, "gru", cfg).cache()
+    eligibility = demand.forecast_eligibility(spark, small_dir)
+    ok = {r.stock_code for r in eligibility.filter("status = 'ok'").collect()}
+    assert {r.stock_code for r in table.filter("status = 'ok'").collect()} == ok
+    tests = {r.stock_code: r.test for r in eligibility.collect()}
+    for r in models.backtest(table).groupBy("stock_code").count().collect():
+        assert r["count"] == tests[r.stock_code]
+    forecast = models.future_forecast(table, 7)
+    assert forecast.count() == 7 * len(ok)
+    again = models.fit_models(features, "gru", cfg)
+    first = {r.stock_code: r.val_loss for r in table.collect()}
+    assert {r.stock_code: r.val_loss for r in again.collect()} == first
+    curve = models.score_prices(table, pricing.price_grid(features), days=3)
+    assert curve.filter(F.col("quantity") < 0).count() == 0
+    assert curve.groupBy("stock_code").count().filter("count != 20").count() == 0
+    report = models.training_report(table)
+    assert report.filter("is_best").count() == len(ok)
