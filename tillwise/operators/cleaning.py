@@ -109,11 +109,28 @@ def unparseable_lines(lines: DataFrame) -> DataFrame:
 
 
 def clean_sales(lines: DataFrame) -> DataFrame:
-    """Clean sales lines from raw lines that hold one row per ``line_no``."""
+    """Clean sales lines from raw lines; copies of a line (same ``line_no``) count once.
+
+    The full rows are de-duplicated once, after every filter, so only
+    surviving lines are shuffled. The fences are computed from a narrow
+    de-duplicated projection ``(line_no, quantity, price)``, which both
+    quartile aggregates share. Description fills read the fenced rows with
+    their copies: identical copies cannot change a product's latest described
+    line, so no de-duplication is needed there.
+    """
     parsed = parse_timestamps(lines).filter(F.col("valid")).drop("valid", "invoice_date")
-    kept = drop_iqr_outliers(drop_invalid_lines(parsed))
-    out = add_time_parts(add_revenue(fill_description(fill_customer(kept))))
-    return out.select(*CLEAN_COLUMNS)
+    valid = drop_invalid_lines(parsed)
+    stats = valid.select("line_no", "quantity", "price").distinct()
+    q_fences = iqr_fences(stats, "quantity")
+    p_fences = iqr_fences(within_fences(stats, "quantity", q_fences), "price")
+    kept = within_fences(within_fences(valid, "quantity", q_fences), "price", p_fences)
+    fills = description_fills(kept).withColumnRenamed("stock_code", "_code")
+    rows = fill_customer(kept.distinct())
+    joined = rows.join(fills, rows["stock_code"].eqNullSafe(fills["_code"]), "left")
+    filled = (joined.withColumn("description",
+                                F.coalesce(F.col("description"), F.col("_fill"), F.lit(UNKNOWN)))
+              .drop("_code", "_fill"))
+    return add_time_parts(add_revenue(filled)).select(*CLEAN_COLUMNS)
 
 
 # DuckDB statements over the raw tables stating what the cleaning returns.

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import cleaning
-from tillwise.sources.tables import read_lines
+from tillwise.sources.tables import read_invoice_lines, read_lines
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean sales lines of the folder's invoice lines."""
-    return cleaning.clean_sales(read_lines(spark, folder))
+    """Clean sales lines of the folder's invoice lines (copies are removed inside)."""
+    return cleaning.clean_sales(read_invoice_lines(spark, folder))
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,11 +47,11 @@ def write_clean_sales(spark: SparkSession, folder: str, out_dir: str) -> dict[st
     The clean table is partitioned by month, so reports over a date range read
     only their months.
     """
-    lines = read_lines(spark, folder)
+    lines = read_invoice_lines(spark, folder)
     clean_path = f"{out_dir.rstrip('/')}/clean_sales"
     rejected_path = f"{out_dir.rstrip('/')}/unparseable_lines"
     cleaning.clean_sales(lines).write.mode("overwrite").partitionBy("year_month").parquet(clean_path)
-    cleaning.unparseable_lines(lines).write.mode("overwrite").parquet(rejected_path)
+    cleaning.unparseable_lines(lines).distinct().write.mode("overwrite").parquet(rejected_path)
     return {"clean_sales": clean_path, "unparseable_lines": rejected_path}
 
 
