@@ -94,3 +94,13 @@ def test_clean_sales_keeps_copies_under_new_numbers(spark):
 def test_cleaning_matches_sql(spark, request, name, job, sql, folder_fixture):
     folder = request.getfixturevalue(folder_fixture)
     assert_same_rows(job(spark, folder), duck_frame(folder, sql), key=["line_no"])
+
+
+def test_select_products_by_list_and_table(spark):
+    rows = [(i, "1", code, desc, 1, "1/2/2022 9:05", 1.0, "c", "UK")
+            for i, (code, desc) in enumerate([("A", "red mug"), ("B", "RED MUG"), ("C", None)])]
+    df = raw(spark, rows)
+    assert [r.line_no for r in cleaning.select_products(df, ["red mug"]).collect()] == [0]
+    table = spark.createDataFrame([("B",), ("C",)], "stock_code string")
+    got = sorted(r.line_no for r in cleaning.select_products(df, table, by="stock_code").collect())
+    assert got == [1, 2]

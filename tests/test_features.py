@@ -103,3 +103,11 @@ def test_features_match_sql(spark, request, name, folder_fixture):
     if name == "forecast_features":
         df = df.drop("segment_units")
     assert_same_rows(df, duck_frame(folder, getattr(features, name.upper() + "_SQL")))
+
+
+def test_zero_prices_fill_forward_then_backward(spark):
+    rows = [("P", dt.date(2010, 1, d), 1, p) for d, p in [(1, 0.0), (2, 0.0), (3, 4.0), (4, 0.0), (5, 5.0)]]
+    rows += [("Q", dt.date(2010, 1, 1), 1, 0.0)]
+    df = spark.createDataFrame(rows, "stock_code string, date date, quantity long, our_price double")
+    got = [(r.stock_code, r.our_price) for r in features.fill_prices(df).orderBy("stock_code", "date").collect()]
+    assert got == [("P", 4.0), ("P", 4.0), ("P", 4.0), ("P", 4.0), ("P", 5.0), ("Q", 0.0)]

@@ -9,10 +9,11 @@ from the surviving lines only; finally revenue and time parts are added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tillwise.functions.numbers import is_positive
 from tillwise.functions.timestamps import parse_sales_timestamp, weekday_name
+from tillwise.session import checkpoint_dir
 
 UNKNOWN = "Unknown"
 
@@ -60,11 +61,53 @@ def within_fences(df: DataFrame, column: str, fences: DataFrame) -> DataFrame:
     return df.join(bounds, cond, "inner").drop("_lower", "_upper")
 
 
+def fence_bounds(df: DataFrame, column: str, whisker: float = 1.5,
+                 weight: str | None = None) -> tuple[float | None, float | None]:
+    """The two fence values of ``column`` (a one-row aggregate read back as numbers).
+
+    With ``weight``, each row stands for that many values (a histogram).
+    """
+    if weight is None:
+        row = iqr_fences(df, column, whisker).first()
+        return (row.lower, row.upper) if row is not None else (None, None)
+    q = F.percentile(F.col(column), [0.25, 0.75], F.col(weight)).alias("_q")
+    row = df.agg(q).first()
+    if row is None or row._q is None:
+        return None, None
+    q1, q3 = row._q
+    return q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1)
+
+
+def amount_histogram(valid: DataFrame) -> DataFrame:
+    """Lines per distinct (quantity, price), each line counted once however often delivered.
+
+    The histogram is small (one row per distinct pair) and checkpointed, so
+    both fences are read from it without scanning the lines again.
+    """
+    hist = (valid.select("line_no", "quantity", "price").distinct()
+            .groupBy("quantity", "price").agg(F.count(F.lit(1)).alias("lines")))
+    checkpoint_dir(valid.sparkSession)
+    return hist.checkpoint(eager=True)
+
+
+def between_bounds(column: str, bounds: tuple[float | None, float | None]) -> Column:
+    """Inclusive range test against literal fences; no fences (empty input) keeps nothing."""
+    lower, upper = bounds
+    if lower is None or upper is None:
+        return F.lit(False)
+    return (F.col(column) >= F.lit(float(lower))) & (F.col(column) <= F.lit(float(upper)))
+
+
 def drop_iqr_outliers(df: DataFrame, columns: tuple[str, ...] = ("quantity", "price"),
                       whisker: float = 1.5) -> DataFrame:
-    """Fence each column in turn, each over the rows the previous fence kept."""
+    """Fence each column in turn, each over the rows the previous fence kept.
+
+    Each column's fences are computed as numbers before the next step, so the
+    later plan compares against literals (which Parquet scans can use to skip
+    row groups) instead of re-running the quartile aggregates.
+    """
     for column in columns:
-        df = within_fences(df, column, iqr_fences(df, column, whisker))
+        df = df.filter(between_bounds(column, fence_bounds(df, column, whisker)))
     return df
 
 
@@ -103,6 +146,17 @@ def add_time_parts(df: DataFrame, ts: str = "invoice_ts") -> DataFrame:
             .withColumn("hour", F.hour(F.col(ts)).cast("int")))
 
 
+def select_products(df: DataFrame, products: DataFrame | list[str], by: str = "description") -> DataFrame:
+    """Lines whose ``by`` value is one of ``products`` (exact match).
+
+    A list is matched with ``isin``; a table of values (one column named
+    ``by``) with a semi join, so the selection can be as large as the data.
+    """
+    if isinstance(products, list):
+        return df.filter(F.col(by).isin(products))
+    return df.join(products.select(by).distinct(), by, "left_semi")
+
+
 def unparseable_lines(lines: DataFrame) -> DataFrame:
     """Lines set aside because their date text is not a valid sale time."""
     return parse_timestamps(lines).filter(~F.col("valid")).drop("valid", "invoice_ts")
@@ -112,18 +166,18 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     """Clean sales lines from raw lines; copies of a line (same ``line_no``) count once.
 
     The full rows are de-duplicated once, after every filter, so only
-    surviving lines are shuffled. The fences are computed from a narrow
-    de-duplicated projection ``(line_no, quantity, price)``, which both
-    quartile aggregates share. Description fills read the fenced rows with
+    surviving lines are shuffled. The fences are computed first, from a
+    histogram of distinct ``(quantity, price)`` pairs over de-duplicated
+    lines, and enter the plan as literal bounds. Description fills read the fenced rows with
     their copies: identical copies cannot change a product's latest described
     line, so no de-duplication is needed there.
     """
     parsed = parse_timestamps(lines).filter(F.col("valid")).drop("valid", "invoice_date")
     valid = drop_invalid_lines(parsed)
-    stats = valid.select("line_no", "quantity", "price").distinct()
-    q_fences = iqr_fences(stats, "quantity")
-    p_fences = iqr_fences(within_fences(stats, "quantity", q_fences), "price")
-    kept = within_fences(within_fences(valid, "quantity", q_fences), "price", p_fences)
+    hist = amount_histogram(valid)
+    q_bounds = fence_bounds(hist, "quantity", weight="lines")
+    p_bounds = fence_bounds(hist.filter(between_bounds("quantity", q_bounds)), "price", weight="lines")
+    kept = valid.filter(between_bounds("quantity", q_bounds) & between_bounds("price", p_bounds))
     fills = description_fills(kept).withColumnRenamed("stock_code", "_code")
     rows = fill_customer(kept.distinct())
     joined = rows.join(fills, rows["stock_code"].eqNullSafe(fills["_code"]), "left")

@@ -65,6 +65,14 @@ def daily_series(clean: DataFrame, key: str = "stock_code") -> DataFrame:
         forward_fill("our_price", key).alias("our_price"))
 
 
+def fill_prices(series: DataFrame, key: str = "stock_code", col: str = "our_price") -> DataFrame:
+    """A zero price counts as missing; gaps take the latest earlier price, then the
+    earliest later one, and a product with no price at all gets 0."""
+    missing_zero = series.withColumn(col, F.when(F.col(col) == 0, None).otherwise(F.col(col)))
+    forward = missing_zero.withColumn(col, forward_fill(col, key))
+    return forward.withColumn(col, F.coalesce(F.col(col), backward_fill(col, key), F.lit(0.0)))
+
+
 def daily_competitor_prices(feed: DataFrame) -> DataFrame:
     """Mean of each feed price per product and day; shop-wide rows keep a null code."""
     return (feed.filter(F.col("quote_day").isNotNull())
