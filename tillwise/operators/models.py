@@ -116,13 +116,16 @@ def spread_by_product(df: DataFrame, partitions: int | None = None) -> DataFrame
 
     Model tasks are heavy on CPU but light on bytes, so adaptive execution
     would merge their small shuffle partitions into a few tasks; an explicit
-    partition count keeps one task per slot. The grouped map that follows
+    partition count keeps them apart. Range partitioning gives each
+    partition a similar number of products (hashing a few dozen keys leaves
+    some partitions with twice the average), and with several partitions per
+    core the scheduler evens out the rest. The grouped map that follows
     reuses this partitioning without another shuffle.
     """
     spark = df.sparkSession
-    n = partitions or max(spark.sparkContext.defaultParallelism,
+    n = partitions or max(4 * spark.sparkContext.defaultParallelism,
                           int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, "stock_code")
+    return df.repartitionByRange(n, "stock_code")
 
 
 def training_report(models: DataFrame) -> DataFrame:
