@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tillwise.operators import models, pricing
+from tillwise.operators import forecasting, models, pricing
 from tillwise.plans.demand import feature_table
 from tillwise.session import checkpoint_dir, output_dir
 
@@ -43,6 +43,16 @@ def backtest(spark: SparkSession, folder: str) -> DataFrame:
     return models.backtest(model_table(spark, folder))
 
 
+def model_backtest_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """MAE and RMSE of both fitted model types' backtests, per product."""
+    lstm = models.backtest(model_table(spark, folder, "lstm"))
+    gru = models.backtest(model_table(spark, folder, "gru"))
+    both = lstm.unionByName(gru).withColumn("_key", F.concat_ws("|", "stock_code", "model_type"))
+    errors = forecasting.forecast_errors(both, key="_key")
+    names = both.select("_key", "stock_code", "model_type").distinct()
+    return errors.join(names, "_key").select("stock_code", "model_type", "test_days", "mae", "rmse")
+
+
 def future_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:
     return models.future_forecast(model_table(spark, folder), horizon)
 
