@@ -51,6 +51,7 @@ def init_params(cfg: NetConfig, n_inputs: int, rng: np.random.Generator) -> dict
 
 
 def _lstm_layer(x, W, U, b, c_bias, H):
+    """Gates are stored as [input, forget, output | candidate]: one sigmoid covers three."""
     B, T, _ = x.shape
     h = np.zeros((B, H), dtype=x.dtype)
     c = np.zeros((B, H), dtype=x.dtype)
@@ -58,32 +59,32 @@ def _lstm_layer(x, W, U, b, c_bias, H):
     xw = x @ W + b + c_bias
     for t in range(T):
         z = xw[:, t] + h @ U
-        i, f, g, o = (_sigmoid(z[:, :H]), _sigmoid(z[:, H:2 * H]),
-                      np.tanh(z[:, 2 * H:3 * H]), _sigmoid(z[:, 3 * H:]))
+        gates = _sigmoid(z[:, :3 * H])
+        g = np.tanh(z[:, 3 * H:])
         c_prev, h_prev = c, h
-        c = f * c + i * g
+        c = gates[:, H:2 * H] * c + gates[:, :H] * g
         tc = np.tanh(c)
-        h = o * tc
+        h = gates[:, 2 * H:] * tc
         hs[:, t] = h
-        cache.append((h_prev, c_prev, i, f, g, o, tc))
+        cache.append((h_prev, c_prev, gates, g, tc))
     return hs, cache
 
 
 def _lstm_back(x, dhs, W, U, cache, H):
     B, T, _ = x.shape
-    dxw = np.empty((B, T, 4 * H))
+    dxw = np.empty((B, T, 4 * H), dtype=x.dtype)
     dU = np.zeros_like(U)
-    dh_next = np.zeros((B, H))
-    dc_next = np.zeros((B, H))
+    dh_next = np.zeros((B, H), dtype=x.dtype)
+    dc_next = np.zeros((B, H), dtype=x.dtype)
     for t in reversed(range(T)):
-        h_prev, c_prev, i, f, g, o, tc = cache[t]
+        h_prev, c_prev, gates, g, tc = cache[t]
+        i, f, o = gates[:, :H], gates[:, H:2 * H], gates[:, 2 * H:]
         dh = dhs[:, t] + dh_next
-        do = dh * tc
         dc = dc_next + dh * o * (1 - tc * tc)
-        di, df, dg = dc * g, dc * c_prev, dc * i
-        dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g),
-                             do * o * (1 - o)], axis=1)
-        dxw[:, t] = dz
+        dgates = np.concatenate([dc * g, dc * c_prev, dh * tc], axis=1)
+        dz = dxw[:, t]
+        dz[:, :3 * H] = dgates * gates * (1 - gates)
+        dz[:, 3 * H:] = dc * i * (1 - g * g)
         dU += h_prev.T @ dz
         dh_next = dz @ U.T
         dc_next = dc * f
@@ -94,41 +95,41 @@ def _lstm_back(x, dhs, W, U, cache, H):
 
 
 def _gru_layer(x, W, U, b, c_bias, H):
+    """Gates are stored as [update, reset | candidate]: one sigmoid covers two."""
     B, T, _ = x.shape
     h = np.zeros((B, H), dtype=x.dtype)
     hs, cache = np.empty((B, T, H), dtype=x.dtype), []
     xw = x @ W + b
     for t in range(T):
         hu = h @ U + c_bias
-        z = _sigmoid(xw[:, t, :H] + hu[:, :H])
-        r = _sigmoid(xw[:, t, H:2 * H] + hu[:, H:2 * H])
+        zr = _sigmoid(xw[:, t, :2 * H] + hu[:, :2 * H])
+        z, r = zr[:, :H], zr[:, H:]
         a = hu[:, 2 * H:]
         n = np.tanh(xw[:, t, 2 * H:] + r * a)
         h_prev = h
-        h = (1 - z) * n + z * h_prev
+        h = n + z * (h_prev - n)
         hs[:, t] = h
-        cache.append((h_prev, z, r, n, a))
+        cache.append((h_prev, zr, n, a))
     return hs, cache
 
 
 def _gru_back(x, dhs, W, U, cache, H):
     B, T, _ = x.shape
-    dxw = np.empty((B, T, 3 * H))
+    dxw = np.empty((B, T, 3 * H), dtype=x.dtype)
     dU = np.zeros_like(U)
-    dc = np.zeros(3 * H)
-    dh_next = np.zeros((B, H))
+    dc = np.zeros(3 * H, dtype=x.dtype)
+    dh_next = np.zeros((B, H), dtype=x.dtype)
     for t in reversed(range(T)):
-        h_prev, z, r, n, a = cache[t]
+        h_prev, zr, n, a = cache[t]
+        z, r = zr[:, :H], zr[:, H:]
         dh = dhs[:, t] + dh_next
-        dn = dh * (1 - z)
-        dz = dh * (h_prev - n)
-        dn_pre = dn * (1 - n * n)
-        dr = dn_pre * a
+        dn_pre = dh * (1 - z) * (1 - n * n)
+        dzr = np.concatenate([dh * (h_prev - n), dn_pre * a], axis=1) * zr * (1 - zr)
         da = dn_pre * r
-        dz_pre = dz * z * (1 - z)
-        dr_pre = dr * r * (1 - r)
-        dhu = np.concatenate([dz_pre, dr_pre, da], axis=1)
-        dxw[:, t] = np.concatenate([dz_pre, dr_pre, dn_pre], axis=1)
+        dhu = np.concatenate([dzr, da], axis=1)
+        row = dxw[:, t]
+        row[:, :2 * H] = dzr
+        row[:, 2 * H:] = dn_pre
         dU += h_prev.T @ dhu
         dc += dhu.sum(axis=0)
         dh_next = dh * z + dhu @ U.T
