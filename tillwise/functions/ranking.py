@@ -30,10 +30,13 @@ def exclusive_prefix_sum(df: DataFrame, order_by: list[str], weight: str,
     range boundaries, and a lost executor cannot re-split the ranges.
     """
     spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a fixed count, adaptive execution sizes the ranges by bytes;
+    # it only merges neighbouring ranges, so the order across ranges holds.
+    ranged_input = (df.repartitionByRange(partitions, *order_by) if partitions
+                    else df.repartitionByRange(*order_by))
     local_frame = (Window.partitionBy("_range").orderBy(*order_by)
                    .rowsBetween(Window.unboundedPreceding, -1))
-    ranged = (df.repartitionByRange(n_parts, *order_by)
+    ranged = (ranged_input
               .withColumn("_range", F.spark_partition_id())
               .withColumn("_local", F.coalesce(F.sum(weight).over(local_frame), F.lit(0))))
     checkpoint_dir(spark)
