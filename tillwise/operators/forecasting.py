@@ -45,9 +45,11 @@ def backtest_standin(series: DataFrame, eligibility: DataFrame, key: str = "stoc
         .select(key, "date", "actual", "predicted")
 
 
-def forecast_errors(backtest: DataFrame, key: str = "stock_code") -> DataFrame:
+def forecast_errors(backtest: DataFrame, key: str | list[str] = "stock_code") -> DataFrame:
+    """Test days, mean absolute error and root mean squared error per key (one or more columns)."""
+    keys = [key] if isinstance(key, str) else list(key)
     err = F.col("actual") - F.col("predicted")
-    return backtest.groupBy(key).agg(
+    return backtest.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("test_days"),
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"))

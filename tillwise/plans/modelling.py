@@ -47,10 +47,7 @@ def model_backtest_errors(spark: SparkSession, folder: str) -> DataFrame:
     """MAE and RMSE of both fitted model types' backtests, per product."""
     lstm = models.backtest(model_table(spark, folder, "lstm"))
     gru = models.backtest(model_table(spark, folder, "gru"))
-    both = lstm.unionByName(gru).withColumn("_key", F.concat_ws("|", "stock_code", "model_type"))
-    errors = forecasting.forecast_errors(both, key="_key")
-    names = both.select("_key", "stock_code", "model_type").distinct()
-    return errors.join(names, "_key").select("stock_code", "model_type", "test_days", "mae", "rmse")
+    return forecasting.forecast_errors(lstm.unionByName(gru), key=["stock_code", "model_type"])
 
 
 def future_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:
