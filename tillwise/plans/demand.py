@@ -26,10 +26,14 @@ def holiday_dates(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.nationwide_holidays(tables.read_holidays(spark, folder))
 
 
-def feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecast feature table of every product, built from the folder's tables."""
+def feature_table(spark: SparkSession, folder: str, daily: DataFrame | None = None) -> DataFrame:
+    """The forecast feature table of every product, built from the folder's tables.
+
+    ``daily`` passes a daily series the caller already holds (for example a
+    checkpointed one), so the sales lines are not cleaned a second time.
+    """
     return features.forecast_features(
-        series(spark, folder),
+        daily if daily is not None else series(spark, folder),
         features.daily_competitor_prices(competitor_feed(spark, folder)),
         features.segment_demand(segment_feed(spark, folder)),
         holiday_dates(spark, folder))

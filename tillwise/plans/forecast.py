@@ -81,7 +81,7 @@ def price_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def _curve(spark: SparkSession, folder: str, days: int = 7):
     daily, _, forecast = _standin(spark, folder)
-    grid = pricing.price_grid(feature_table(spark, folder))
+    grid = pricing.price_grid(feature_table(spark, folder, daily))
     curve = pricing.linear_demand_curve(grid, forecasting.past_vs_future(daily, forecast), days)
     return grid, curve
 
