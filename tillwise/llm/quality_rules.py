@@ -17,7 +17,7 @@ RULES = {
     "repeated_words": "100 * n_repeat_words > 50 * n_words",
     "word_length": "word_chars < 2 * n_words OR word_chars > 12 * n_words",
     "symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "repeated_lines": "2 * n_dup_lines > n_lines",
 }
 #: Policies by version: the rules that reject a document.
 POLICIES = {
