@@ -82,3 +82,24 @@ def test_upload_ingest_loads_each_upload_once(spark, small_dir, tmp_path, kind,
     streamed = uploads_stream.read_ingested_lines(spark, out)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_streams_go_on_after_a_first_batch_without_valid_rows(spark, tmp_path):
+    def stream(run, schema, first, later):
+        source, out = str(tmp_path / f"{run.__name__}-in"), str(tmp_path / run.__name__)
+        for rows in (first, later):
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+            run(spark, source, out).awaitTermination()
+            yield out
+
+    line = ("1", "A", "a", 2)
+    runs = stream(sales_stream.run_sales_stream, sales_stream.RAW_LINE_SCHEMA,
+                  [(1, *line, "N/A", 1.5, None, "UK")], [(2, *line, "12/1/2022 9:05", 1.5, None, "UK")])
+    assert sales_stream.read_valid_lines(spark, next(runs)).count() == 0
+    out = next(runs)
+    assert [r.line_no for r in sales_stream.read_valid_lines(spark, out).collect()] == [2]
+    assert [r.revenue for r in sales_stream.read_revenue_by_day(spark, out).collect()] == [3.0]
+    quotes = stream(sales_stream.run_competitor_stream, sales_stream.QUOTE_SCHEMA,
+                    [("A", None, 1.0, 1.0, 1.0, 1.0)], [("A", "2022-12-01", 2.0, 1.0, 1.0, 1.0)])
+    assert sales_stream.read_competitor_daily(spark, next(quotes)).count() == 0
+    assert [r.our_price for r in sales_stream.read_competitor_daily(spark, next(quotes)).collect()] == [2.0]

@@ -118,3 +118,41 @@ def test_sample_uploads_have_lines(spark, small_dir):
     bodies = files.collect()
     want = sum((brute_force(r.file_name, bytes(r.body)) for r in bodies), [])
     assert uploads.read_sales_csv(files).count() == len(want)
+
+
+def wide_csv() -> bytes:
+    """Made up for the test: 90 extra columns first, a line break inside quotes and a whole ``6.0``."""
+    extra = ",".join(f"x{i}" for i in range(90))
+    return (f'{extra},{",".join(HEADER)}\n{"," * 89},1,2,"two\nlines, ""quoted""",6.0,12/1/2010 9:41,1.5,3,UK\n'
+            f'{"," * 89},2,2,5" pipe,6.5,"12/1/2010 9:41\n",1.5,3,UK\n').encode("latin-1")
+
+
+def test_wide_files_and_line_breaks_in_quotes(spark):
+    rows = uploads.read_sales_csv(files_frame(spark, [("wide.csv", wide_csv()), ("empty.csv", b"")])).collect()
+    found = [(r.line_no, r.description, r.quantity, r.invoice_ts is not None) for r in sorted(rows, key=lambda r: r.line_no)]
+    assert found == [(1, 'two\nlines, "quoted"', 6, True), (2, '5" pipe', None, False)]
+
+
+def test_workbook_text_is_kept_and_bad_books_are_set_aside(spark):
+    body = made_up_workbook()
+    source = zipfile.ZipFile(io.BytesIO(body))
+    changed = io.BytesIO()
+    head_only = io.BytesIO()
+    with zipfile.ZipFile(changed, "w") as text_book, zipfile.ZipFile(head_only, "w") as head_book:
+        for name in source.namelist():
+            part = source.read(name)
+            text_book.writestr(name, part.replace("CRÈME \"MUG\"".encode(), b"N/A"))
+            head_book.writestr(name, part.split(b'<row r="2">')[0] + b"</sheetData></worksheet>"
+                               if name.endswith("sheet1.xml") else part.replace(b"Country", b"Land"))
+    books = files_frame(spark, [("text.xlsx", changed.getvalue()), ("head.xlsx", head_only.getvalue()),
+                                ("broken.xlsx", b"no workbook")])
+    assert {r.description for r in uploads.read_sales_workbooks(books).collect()} == {"N/A", None}
+    aside = {r.file_name: list(r.missing) for r in uploads.quarantined_workbooks(books).collect()}
+    assert aside == {"head.xlsx": ["Country"], "broken.xlsx": HEADER}
+
+
+def test_plain_files_become_uploads(spark, tmp_path):
+    (tmp_path / "good.csv").write_bytes(GOOD)
+    files = uploads.read_upload_folder(spark, str(tmp_path))
+    assert [r.file_name for r in files.collect()] == ["good.csv"]
+    assert uploads.read_sales_csv(files).count() == 3

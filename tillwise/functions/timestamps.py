@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 #: Sales time as month first, ``M/d/yyyy H:mm``; month, day and hour may be unpadded.
-US_MINUTE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+US_MINUTE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 #: Sales time as ISO text, ``yyyy-MM-dd HH:mm:ss``.
-ISO_SECOND_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+ISO_SECOND_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 #: Feed day as ISO date, ``yyyy-MM-dd``.
-ISO_DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
+ISO_DAY_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
 #: Feed day as ``M/d/yyyy``, unpadded allowed.
-US_DAY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+US_DAY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
 #: Feed day written with a midnight time, ``yyyy-MM-dd HH:mm:ss``.
-ISO_DAY_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) \d{2}:\d{2}:\d{2}$"
+ISO_DAY_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) \d{2}:\d{2}:\d{2}\z"
 
 
 def _when_matches(text: Column, pattern: str, value: Column) -> Column:

@@ -25,7 +25,7 @@ SEGMENTS = ["Champions", "Loyal Customers", "Potential Loyalists", "New Customer
             "Promising", "Need Attention", "Fading", "At Risk", "Can't Lose Them",
             "Sleeping"]
 
-#: Recommended action per segment (our wording; pass ``actions=`` to override).
+#: Recommended action per segment (pass ``actions=`` to override).
 DEFAULT_ACTIONS = {
     "Champions": "Reward them: early access, loyalty perks and referral asks.",
     "Loyal Customers": "Upsell higher-value ranges and invite them to the loyalty scheme.",
@@ -34,8 +34,8 @@ DEFAULT_ACTIONS = {
     "Promising": "Build awareness with best-seller picks and a small first-repeat offer.",
     "Need Attention": "Send a time-limited offer based on their past purchases.",
     "Fading": "Re-engage with personalised recommendations before they lapse.",
-    "At Risk": "Win them back with a personal message and a strong discount.",
-    "Can't Lose Them": "Call or write personally; offer the best terms to keep them.",
+    "At Risk": "Ask what went wrong and restock the lines they used to buy.",
+    "Can't Lose Them": "Have an account manager review their terms before the next season.",
     "Sleeping": "Include in low-cost reactivation campaigns; do not over-invest.",
 }
 

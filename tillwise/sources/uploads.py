@@ -1,20 +1,21 @@
 """Raw sales uploads: headed Latin-1 CSV files and .xlsx workbooks stored as rows.
 
-Each upload is one row ``(file_name, body)``. CSV bodies are split into lines
-and parsed with Spark's own CSV expression, all inside the task that holds
-the file. Workbooks need unzipping, which Spark SQL cannot do, so a small
-per-workbook helper turns the first sheet into rows of cell texts; column
-lookup and typing then run as Spark expressions shared with the CSV path.
+Each upload is one row ``(file_name, body)``. A small helper for each kind lays
+a file out as rows of cell texts, header first, as wide as they are; column
+lookup and typing then run as Spark expressions that both kinds share. A file
+that can't be read has an empty header, so it counts as lacking every column.
 """
 
 from __future__ import annotations
 
+import csv
 import io
+import sys
 import xml.etree.ElementTree as ET
 import zipfile
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillwise.functions.timestamps import parse_sales_timestamp
 
@@ -33,52 +34,78 @@ REQUIRED_COLUMNS = {
 #: Field texts read as a missing value.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>"]
 
-#: Widest header the CSV reader looks at.
-MAX_FIELDS = 64
-
 LINE_COLUMNS = ["file_name", "line_no", "invoice", "stock_code", "description", "quantity",
                 "invoice_date", "invoice_ts", "price", "customer_id", "country"]
 
-_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: Rows of a file: the header has line_no 0.
+ROWS_SCHEMA = "file_name string, line_no long, fields array<string>"
+
+
+def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The plain files under a folder or glob as uploads, ``(file_name, body)``."""
+    return (spark.read.format("binaryFile").load(path)
+            .select(F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("body")))
+
+
+def csv_rows(body: bytes) -> list[tuple[int, list[str]]]:
+    """``(number, field texts)`` of every non-blank row, the header being 0; quotes may span lines."""
+    csv.field_size_limit(sys.maxsize)
+    rows = csv.reader(io.StringIO(body.decode("latin-1"), newline=""))
+    return list(enumerate(row for row in rows if len(row) > 1 or "".join(row).strip(" ")))
 
 
-def _fields(line: Column) -> Column:
-    """A CSV line as an array of its field texts (standard double-quote quoting)."""
-    parsed = F.from_csv(line, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+def _expand(read):
+    """A ``mapInPandas`` function that lays out the files of each batch with ``read``."""
+    def expand(batches):
+        for batch in batches:
+            for name, body in zip(batch["file_name"], batch["body"]):
+                try:
+                    rows = read(bytes(body))
+                except (zipfile.BadZipFile, ET.ParseError, KeyError, AttributeError, IndexError, ValueError):
+                    rows = []
+                if not rows or rows[0][0] != 0:
+                    rows = [(0, []), *rows]
+                yield pd.DataFrame([(name, *row) for row in rows], columns=["file_name", "line_no", "fields"])
+    return expand
 
 
-def _upload_lines(files: DataFrame) -> DataFrame:
-    """``(file_name, header, line_no, fields)`` for every non-blank data line of every file."""
-    text = F.decode(F.col("body"), "ISO-8859-1")
-    lines = F.filter(F.split(text, "\r?\n"), lambda s: F.trim(s) != F.lit(""))
-    with_header = files.select("file_name", lines.alias("_lines")) \
-        .withColumn("header", _fields(F.element_at("_lines", 1)))
-    return (with_header.select("file_name", "header", F.posexplode("_lines").alias("line_no", "_line"))
-            .filter(F.col("line_no") > 0)
-            .select("file_name", "header", F.col("line_no").cast("long"),
-                    _fields(F.col("_line")).alias("fields")))
+def upload_rows(files: DataFrame, kind: str = "csv") -> DataFrame:
+    """``(file_name, line_no, fields)`` for the header and every data row; kind is csv or xlsx."""
+    read = csv_rows if kind == "csv" else workbook_rows
+    return files.select("file_name", "body").mapInPandas(_expand(read), ROWS_SCHEMA)
+
+
+def headers(rows: DataFrame) -> DataFrame:
+    return rows.filter(F.col("line_no") == 0).select("file_name", F.col("fields").alias("header"))
 
 
 def _missing(value: Column) -> Column:
     return F.when(value.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    """Typed sales lines from ``(file_name, header, line_no, fields)``; files lacking a column drop."""
-    pos = {name: F.array_position(F.col("header"), name) for name in REQUIRED_COLUMNS}
-    have_all = None
-    for p in pos.values():
-        have_all = (p > 0) if have_all is None else have_all & (p > 0)
-    value = {ours: _missing(F.try_element_at(F.col("fields"), F.greatest(pos[name], F.lit(1)).cast("int")))
-             for name, ours in REQUIRED_COLUMNS.items()}
-    return rows.filter(have_all).select(
+def _whole(value: Column) -> Column:
+    """The text of a whole number, such as ``6`` or ``6.0``, as a long; else null."""
+    number = value.try_cast("decimal(38,9)")
+    return F.coalesce(value.try_cast("bigint"),
+                      F.when(number == F.floor(number), number.cast("decimal(38,0)").try_cast("bigint")))
+
+
+def typed_lines(rows: DataFrame, kind: str = "csv") -> DataFrame:
+    """Typed sales lines of the files whose header has every required column.
+
+    CSV files write missing values as one of MISSING_TOKENS; in a workbook only
+    an absent cell is missing and every text stands for itself.
+    """
+    places = [F.array_position("header", name).alias(ours) for name, ours in REQUIRED_COLUMNS.items()]
+    complete = headers(rows).select("file_name", F.struct(*places).alias("at")).filter(
+        " AND ".join(f"at.{ours} > 0" for ours in REQUIRED_COLUMNS.values()))
+    clean = _missing if kind == "csv" else (lambda value: value)
+    value = {ours: clean(F.try_element_at("fields", F.col(f"at.{ours}").cast("int")))
+             for ours in REQUIRED_COLUMNS.values()}
+    return rows.filter(F.col("line_no") > 0).join(complete, "file_name").select(
         "file_name", "line_no", value["invoice"].alias("invoice"),
         value["stock_code"].alias("stock_code"), value["description"].alias("description"),
-        value["quantity"].try_cast("bigint").alias("quantity"),
-        value["invoice_date"].alias("invoice_date"),
+        _whole(value["quantity"]).alias("quantity"), value["invoice_date"].alias("invoice_date"),
         parse_sales_timestamp(value["invoice_date"]).alias("invoice_ts"),
         value["price"].try_cast("double").alias("price"),
         value["customer_id"].alias("customer_id"), value["country"].alias("country"))
@@ -86,38 +113,32 @@ def _typed(rows: DataFrame) -> DataFrame:
 
 def read_sales_csv(files: DataFrame) -> DataFrame:
     """Typed sales lines of every uploaded CSV file that has all required columns."""
-    return _typed(_upload_lines(files))
-
-
-def _headers(files: DataFrame) -> DataFrame:
-    text = F.decode(F.col("body"), "ISO-8859-1")
-    lines = F.filter(F.split(text, "\r?\n"), lambda s: F.trim(s) != F.lit(""))
-    return files.select("file_name", _fields(F.element_at(lines, 1)).alias("header"))
+    return typed_lines(upload_rows(files))
 
 
-def column_report(headers: DataFrame) -> DataFrame:
+def column_report(heads: DataFrame) -> DataFrame:
     """One row per file and required column, with whether the header has it (exact match)."""
     names = F.array(*[F.lit(n) for n in REQUIRED_COLUMNS])
-    return headers.select("file_name", "header", F.explode(names).alias("column_name")) \
+    return heads.select("file_name", "header", F.explode(names).alias("column_name")) \
         .select("file_name", "column_name",
                 F.coalesce(F.array_contains(F.col("header"), F.col("column_name")),
                            F.lit(False)).alias("present"))
 
 
 def check_columns(files: DataFrame) -> DataFrame:
-    return column_report(_headers(files))
+    return column_report(headers(upload_rows(files)))
 
 
-def missing_columns(headers: DataFrame) -> DataFrame:
+def missing_columns(heads: DataFrame) -> DataFrame:
     """Files lacking a required column, with the missing names in header order of the list."""
-    report = column_report(headers)
+    report = column_report(heads)
     return (report.groupBy("file_name")
             .agg(F.collect_list(F.when(~F.col("present"), F.col("column_name"))).alias("missing"))
             .filter(F.size("missing") > 0))
 
 
 def quarantined_files(files: DataFrame) -> DataFrame:
-    return missing_columns(_headers(files))
+    return missing_columns(headers(upload_rows(files)))
 
 
 # Workbooks.
@@ -166,7 +187,7 @@ def _shared_strings(book: zipfile.ZipFile) -> list[str]:
 
 
 def workbook_rows(body: bytes) -> list[tuple[int, list[str | None]]]:
-    """``(sheet row number, cell texts by column)`` for every non-empty row of the first sheet."""
+    """``(number, cell texts by column)`` of every non-empty row of the first sheet, its first row being 0."""
     book = zipfile.ZipFile(io.BytesIO(body))
     shared = _shared_strings(book)
     sheet = ET.fromstring(book.read(_first_sheet_path(book)))
@@ -194,37 +215,14 @@ def workbook_rows(body: bytes) -> list[tuple[int, list[str | None]]]:
             cells[col] = text
         if cells:
             width = max(cells) + 1
-            out.append((number, [cells.get(i) for i in range(width)]))
+            out.append((number - 1, [cells.get(i) for i in range(width)]))
     return out
 
 
-WORKBOOK_ROWS_SCHEMA = "file_name string, header array<string>, line_no long, fields array<string>"
-
-
-def _expand_workbooks(batches):
-    for pdf in batches:
-        records = []
-        for name, body in zip(pdf["file_name"], pdf["body"]):
-            rows = workbook_rows(bytes(body))
-            header = next((cells for number, cells in rows if number == 1), [])
-            for number, cells in rows:
-                if number > 1:
-                    records.append((name, header, number - 1, cells))
-        yield pd.DataFrame.from_records(records, columns=["file_name", "header", "line_no", "fields"])
-
-
-def workbook_lines(books: DataFrame) -> DataFrame:
-    """``(file_name, header, line_no, fields)`` for every data row of every workbook's first sheet."""
-    return books.select("file_name", "body").mapInPandas(_expand_workbooks, WORKBOOK_ROWS_SCHEMA)
-
-
 def read_sales_workbooks(books: DataFrame) -> DataFrame:
     """Typed sales lines of every workbook whose first sheet has all required columns."""
-    rows = workbook_lines(books).withColumn(
-        "fields", F.transform("fields", lambda v: F.when(v.isNull(), F.lit(None)).otherwise(v)))
-    return _typed(rows)
+    return typed_lines(upload_rows(books, "xlsx"), "xlsx")
 
 
 def quarantined_workbooks(books: DataFrame) -> DataFrame:
-    heads = workbook_lines(books).groupBy("file_name").agg(F.first("header").alias("header"))
-    return missing_columns(heads)
+    return missing_columns(headers(upload_rows(books, "xlsx")))

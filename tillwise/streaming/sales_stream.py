@@ -32,6 +32,17 @@ SEGMENT_ROW_SCHEMA = "feed_ts timestamp_ntz, segment string, quantity bigint"
 QUOTE_SCHEMA = ("stock_code string, quote_date string, our_price double, competitor_a double, "
                 "competitor_b double, competitor_c double")
 
+#: Columns of the stored tables, beside their month.
+VALID_SCHEMA = ("line_no bigint, invoice string, stock_code string, description string, quantity bigint, "
+                "invoice_ts timestamp_ntz, price double, customer_id string, country string, revenue double, "
+                "sale_date date, batch_id bigint")
+FEED_ROW_SCHEMA = "feed_day date, segment string, quantity bigint, batch_id bigint"
+QUOTE_ROW_SCHEMA = ("stock_code string, quote_day date, our_price double, competitor_a double, "
+                    "competitor_b double, competitor_c double")
+REVENUE_SCHEMA = "date date, revenue double, lines bigint, invoices bigint"
+UNITS_SCHEMA = "stock_code string, date date, units bigint, lines bigint, mean_price double"
+DEMAND_SCHEMA = "date date, segment string, quantity bigint"
+
 VALID_COLUMNS = ["line_no", "invoice", "stock_code", "description", "quantity", "invoice_ts",
                  "price", "customer_id", "country", "revenue"]
 
@@ -41,16 +52,21 @@ def _month(day: Column) -> Column:
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, day: str) -> None:
-    """Replace only the month partitions present in ``df``, one file per month."""
+    """Replace only the month partitions present in ``df``; large months are split over tasks."""
     with_month = df.withColumn("month", _month(F.col(day)))
-    (with_month.repartition("month").write.mode("overwrite")
+    (with_month.hint("rebalance", "month").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
 
 
 def _store(df: DataFrame, path: str, day: str) -> None:
-    """Write a batch's rows partitioned by month, one file per month."""
+    """Write a batch's rows partitioned by month; large months are split over tasks."""
     with_month = df.withColumn("month", _month(F.col(day)))
-    with_month.repartition("month").write.mode("overwrite").partitionBy("month").parquet(path)
+    with_month.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows stored under a folder; none if all batches so far were empty."""
+    return spark.read.schema(f"{schema}, month string").parquet(path)
 
 
 def _touched(stored: DataFrame, batch_id: int) -> DataFrame:
@@ -64,7 +80,15 @@ def _batch_folder(base: str, name: str, batch_id: int) -> str:
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def kept(batch: DataFrame, batch_id: int) -> None:
+        """Read and de-duplicate the batch once for all its tables."""
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
@@ -96,7 +120,7 @@ def product_daily_units(valid: DataFrame) -> DataFrame:
 
 
 def run_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None = None,
-                     max_files_per_trigger: int = 1, available_now: bool = True):
+                     max_files_per_trigger: int = 64, available_now: bool = True):
     """Stream invoice lines from ``source`` (a folder or glob of Parquet files) into ``out_dir``.
 
     Writes ``valid_lines`` and ``unparseable_lines`` (per batch) and keeps
@@ -114,7 +138,7 @@ def run_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
         (parsed.filter(F.col("_ts").isNull()).drop("_ts").write.mode("overwrite")
          .parquet(_batch_folder(base, "unparseable_lines", batch_id)))
         _store(valid_line_columns(batch), _batch_folder(base, "valid_lines", batch_id), "sale_date")
-        affected = _touched(spark.read.parquet(f"{base}/valid_lines"), batch_id)
+        affected = _touched(_read(spark, f"{base}/valid_lines", VALID_SCHEMA), batch_id)
         _dynamic_overwrite(revenue_by_day(affected), f"{base}/revenue_by_day", "date")
         _dynamic_overwrite(product_daily_units(affected), f"{base}/product_daily_units", "date")
 
@@ -128,7 +152,7 @@ def segment_day_sums(rows: DataFrame) -> DataFrame:
 
 
 def run_segment_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None = None,
-                       max_files_per_trigger: int = 1, available_now: bool = True):
+                       max_files_per_trigger: int = 64, available_now: bool = True):
     """Stream segment-feed rows; keep daily units per segment name in ``segment_demand``."""
     base = out_dir.rstrip("/")
     rows = (spark.readStream.schema(SEGMENT_ROW_SCHEMA)
@@ -138,7 +162,7 @@ def run_segment_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
         dated = batch.select(F.to_date("feed_ts").alias("feed_day"), "segment", "quantity")
         _store(dated.filter(F.col("feed_day").isNotNull()),
                _batch_folder(base, "feed_rows", batch_id), "feed_day")
-        affected = _touched(spark.read.parquet(f"{base}/feed_rows"), batch_id)
+        affected = _touched(_read(spark, f"{base}/feed_rows", FEED_ROW_SCHEMA), batch_id)
         _dynamic_overwrite(segment_day_sums(affected), f"{base}/segment_demand", "date")
 
     return _start(rows, handle, checkpoint or f"{base}/_checkpoint", available_now)
@@ -150,7 +174,7 @@ def quote_day_means(quotes: DataFrame) -> DataFrame:
 
 
 def run_competitor_stream(spark: SparkSession, source: str, out_dir: str,
-                          checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                          checkpoint: str | None = None, max_files_per_trigger: int = 64,
                           available_now: bool = True):
     """Stream competitor quotes; keep daily means per product in ``competitor_daily``."""
     base = out_dir.rstrip("/")
@@ -162,33 +186,33 @@ def run_competitor_stream(spark: SparkSession, source: str, out_dir: str,
                              "our_price", "competitor_a", "competitor_b", "competitor_c")
         _store(typed.filter(F.col("quote_day").isNotNull()),
                _batch_folder(base, "quotes", batch_id), "quote_day")
-        affected = _touched(spark.read.parquet(f"{base}/quotes"), batch_id)
+        affected = _touched(_read(spark, f"{base}/quotes", f"{QUOTE_ROW_SCHEMA}, batch_id bigint"), batch_id)
         _dynamic_overwrite(quote_day_means(affected), f"{base}/competitor_daily", "quote_day")
 
     return _start(quotes, handle, checkpoint or f"{base}/_checkpoint", available_now)
 
 
 def read_valid_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/valid_lines").select(*VALID_COLUMNS)
+    return _read(spark, f"{out_dir.rstrip('/')}/valid_lines", VALID_SCHEMA).select(*VALID_COLUMNS)
 
 
 def read_revenue_by_day(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/revenue_by_day").select(
+    return _read(spark, f"{out_dir.rstrip('/')}/revenue_by_day", REVENUE_SCHEMA).select(
         F.col("date").cast("date"), "revenue", "lines", "invoices")
 
 
 def read_product_daily_units(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/product_daily_units").select(
+    return _read(spark, f"{out_dir.rstrip('/')}/product_daily_units", UNITS_SCHEMA).select(
         "stock_code", F.col("date").cast("date"), "units", "lines", "mean_price")
 
 
 def read_segment_demand(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/segment_demand").select(
+    return _read(spark, f"{out_dir.rstrip('/')}/segment_demand", DEMAND_SCHEMA).select(
         F.col("date").cast("date"), "segment", F.col("quantity").cast("long"))
 
 
 def read_competitor_daily(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/competitor_daily").select(
+    return _read(spark, f"{out_dir.rstrip('/')}/competitor_daily", QUOTE_ROW_SCHEMA).select(
         "stock_code", F.col("quote_day").cast("date"), "our_price", "competitor_a",
         "competitor_b", "competitor_c")
 

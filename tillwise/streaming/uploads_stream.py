@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tillwise.session import checkpoint_dir
 from tillwise.sources import uploads
 
 UPLOAD_SCHEMA = "file_name string, body binary"
@@ -27,30 +28,25 @@ def _folder(base: str, name: str, batch_id: int) -> str:
 
 
 def run_upload_ingest(spark: SparkSession, source: str, out_dir: str, kind: str = "csv",
-                      checkpoint: str | None = None, max_files_per_trigger: int = 1,
+                      checkpoint: str | None = None, max_files_per_trigger: int = 64,
                       available_now: bool = True):
     """Stream uploads from ``source`` (folder or glob of Parquet files) into ``out_dir``."""
     if kind not in ("csv", "xlsx"):
         raise ValueError("kind is 'csv' or 'xlsx'")
     base = out_dir.rstrip("/")
+    checkpoint_dir(spark)
     files = (spark.readStream.schema(UPLOAD_SCHEMA)
              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
              .filter(F.col("file_name").isNotNull() & F.col("body").isNotNull())
              .dropDuplicates(["file_name"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if kind == "csv":
-            rows = uploads._upload_lines(batch)
-        else:
-            rows = uploads.workbook_lines(batch)
-        rows = rows.checkpoint(eager=True) if kind == "xlsx" else rows
-        headers = rows.groupBy("file_name").agg(F.first("header").alias("header"))
-        if kind == "csv":
-            headers = uploads._headers(batch)
-        uploads._typed(rows).write.mode("overwrite").parquet(_folder(base, "lines", batch_id))
-        uploads.column_report(headers).write.mode("overwrite").parquet(
+        rows = uploads.upload_rows(batch, kind).checkpoint()
+        heads = uploads.headers(rows)
+        uploads.typed_lines(rows, kind).write.mode("overwrite").parquet(_folder(base, "lines", batch_id))
+        uploads.column_report(heads).write.mode("overwrite").parquet(
             _folder(base, "column_report", batch_id))
-        uploads.missing_columns(headers).write.mode("overwrite").parquet(
+        uploads.missing_columns(heads).write.mode("overwrite").parquet(
             _folder(base, "quarantine", batch_id))
 
     writer = files.writeStream.foreachBatch(handle).option(
