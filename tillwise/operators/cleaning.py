@@ -117,7 +117,9 @@ def fill_customer(df: DataFrame) -> DataFrame:
 
 def description_fills(df: DataFrame) -> DataFrame:
     """Per stock code (null codes together), the description of its latest described line."""
+    # The last line of each description first: few rows are left for max_by, which must sort.
     return (df.filter(F.col("description").isNotNull())
+            .groupBy("stock_code", "description").agg(F.max("line_no").alias("line_no"))
             .groupBy("stock_code")
             .agg(F.max_by("description", "line_no").alias("_fill")))
 
@@ -162,7 +164,7 @@ def unparseable_lines(lines: DataFrame) -> DataFrame:
     return parse_timestamps(lines).filter(~F.col("valid")).drop("valid", "invoice_ts")
 
 
-def clean_sales(lines: DataFrame) -> DataFrame:
+def clean_sales(lines: DataFrame, describe: bool = True) -> DataFrame:
     """Clean sales lines from raw lines; copies of a line (same ``line_no``) count once.
 
     The full rows are de-duplicated once, after every filter, so only
@@ -170,7 +172,8 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     histogram of distinct ``(quantity, price)`` pairs over de-duplicated
     lines, and enter the plan as literal bounds. Description fills read the fenced rows with
     their copies: identical copies cannot change a product's latest described
-    line, so no de-duplication is needed there.
+    line, so no de-duplication is needed there. Without ``describe`` missing
+    descriptions stay null, which saves that pass where they aren't used.
     """
     parsed = parse_timestamps(lines).filter(F.col("valid")).drop("valid", "invoice_date")
     valid = drop_invalid_lines(parsed)
@@ -178,8 +181,10 @@ def clean_sales(lines: DataFrame) -> DataFrame:
     q_bounds = fence_bounds(hist, "quantity", weight="lines")
     p_bounds = fence_bounds(hist.filter(between_bounds("quantity", q_bounds)), "price", weight="lines")
     kept = valid.filter(between_bounds("quantity", q_bounds) & between_bounds("price", p_bounds))
-    fills = description_fills(kept).withColumnRenamed("stock_code", "_code")
     rows = fill_customer(kept.distinct())
+    if not describe:
+        return add_time_parts(add_revenue(rows)).select(*CLEAN_COLUMNS)
+    fills = description_fills(kept).withColumnRenamed("stock_code", "_code")
     joined = rows.join(fills, rows["stock_code"].eqNullSafe(fills["_code"]), "left")
     filled = (joined.withColumn("description",
                                 F.coalesce(F.col("description"), F.col("_fill"), F.lit(UNKNOWN)))

@@ -55,14 +55,14 @@ def daily_series(clean: DataFrame, key: str = "stock_code") -> DataFrame:
 
     Gap days get quantity 0 and the latest earlier day's price.
     """
-    sales = daily_sales(clean, key)
-    calendar = (sales.groupBy(key).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-                .select(key, F.explode(F.sequence("_first", "_last")).alias("date")))
-    joined = calendar.join(sales, [key, "date"], "left")
-    return joined.select(
-        key, "date",
-        F.coalesce(F.col("quantity"), F.lit(0)).cast("long").alias("quantity"),
-        forward_fill("our_price", key).alias("our_price"))
+    following = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
+    # Each sale date stands for itself and the gap up to the next one.
+    days = F.sequence("date", F.coalesce(F.date_sub(following, 1), F.col("date")))
+    return (daily_sales(clean, key).withColumn("_days", days)
+            .select(key, F.explode("_days").alias("_day"), "date", "quantity", "our_price")
+            .select(key, F.col("_day").alias("date"),
+                    F.when(F.col("_day") == F.col("date"), F.col("quantity")).otherwise(0)
+                    .cast("long").alias("quantity"), "our_price"))
 
 
 def fill_prices(series: DataFrame, key: str = "stock_code", col: str = "our_price") -> DataFrame:

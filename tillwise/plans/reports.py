@@ -5,23 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import reports
-from tillwise.plans.sales import clean_lines
+from tillwise.plans.sales import clean_amounts, clean_lines, clean_sales
+from tillwise.session import output_dir
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_month(clean_lines(spark, folder))
+    return reports.revenue_by_month(clean_amounts(spark, folder))
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_weekday(clean_lines(spark, folder))
+    return reports.revenue_by_weekday(clean_amounts(spark, folder))
 
 
 def revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_hour(clean_lines(spark, folder))
+    return reports.revenue_by_hour(clean_amounts(spark, folder))
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.revenue_by_country(clean_lines(spark, folder))
+    return reports.revenue_by_country(clean_amounts(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -37,11 +38,11 @@ def bottom_countries(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
 
 
 def new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.new_vs_returning(clean_lines(spark, folder))
+    return reports.new_vs_returning(clean_amounts(spark, folder))
 
 
 def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.average_order_value(clean_lines(spark, folder))
+    return reports.average_order_value(clean_amounts(spark, folder))
 
 
 def most_frequent_products(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
@@ -65,7 +66,9 @@ def product_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.business_overview(clean_lines(spark, folder))
+    """Write the overview and its companion reports; return the overview."""
+    paths = write_business_overview(spark, folder, output_dir(spark, "business-overview"))
+    return spark.read.parquet(paths["business_overview"])
 
 
 def product_drilldown(spark: SparkSession, folder: str, description: str | None = None) -> DataFrame:
@@ -91,7 +94,7 @@ def product_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_business_overview(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Write the overview and its companion reports, each as its own Parquet table."""
-    clean = clean_lines(spark, folder)
+    clean = clean_sales(spark, folder)
     tables = {
         "business_overview": reports.business_overview(clean),
         "top_products": reports.top_products(clean),
@@ -107,6 +110,3 @@ def write_business_overview(spark: SparkSession, folder: str, out_dir: str) -> d
         df.write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F",)]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import cleaning
-from tillwise.sources.tables import read_invoice_lines, read_lines
+from tillwise.session import output_dir
+from tillwise.sources.tables import distinct_lines, read_invoice_lines, read_lines
 
 
 def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,12 +14,24 @@ def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_sales(read_invoice_lines(spark, folder))
 
 
+def clean_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales lines whose missing descriptions stay null, for reports that don't show them."""
+    return cleaning.clean_sales(read_invoice_lines(spark, folder), describe=False)
+
+
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_lines(spark, folder)
+    """Write the clean table and the lines set aside; return the clean table."""
+    paths = write_clean_sales(spark, folder, output_dir(spark, "clean-sales"))
+    return read_clean_sales(spark, paths["clean_sales"])
+
+
+def _columns(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """These columns of the raw lines, one row per line number."""
+    return distinct_lines(read_invoice_lines(spark, folder).select(*columns))
 
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    return (cleaning.parse_timestamps(read_lines(spark, folder))
+    return (cleaning.parse_timestamps(_columns(spark, folder, "line_no", "invoice_date"))
             .select("line_no", "invoice_date", "invoice_ts", "valid"))
 
 
@@ -27,18 +40,20 @@ def drop_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    valid = cleaning.drop_invalid_lines(read_lines(spark, folder))
+    valid = cleaning.drop_invalid_lines(_columns(spark, folder, "line_no", "quantity", "price"))
     return cleaning.drop_iqr_outliers(valid).select("line_no", "quantity", "price")
 
 
 def fill_description(spark: SparkSession, folder: str) -> DataFrame:
-    return (cleaning.fill_description(read_lines(spark, folder))
+    return (cleaning.fill_description(_columns(spark, folder, "line_no", "stock_code", "description"))
             .select("line_no", "stock_code", "description"))
 
 
 def preview_lines(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    """The first ``n`` lines in file order (a top-n, so each task keeps only n rows)."""
-    return read_lines(spark, folder).orderBy("line_no").limit(n)
+    """The first ``n`` lines in file order: their numbers are found first, then their rows."""
+    first = _columns(spark, folder, "line_no").orderBy("line_no").limit(n)
+    rows = read_invoice_lines(spark, folder).join(F.broadcast(first), "line_no", "left_semi")
+    return distinct_lines(rows).orderBy("line_no")
 
 
 def write_clean_sales(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:

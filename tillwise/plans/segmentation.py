@@ -5,21 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import rfm
-from tillwise.plans.sales import clean_lines
-from tillwise.session import output_dir
+from tillwise.plans.sales import clean_amounts, clean_lines
+from tillwise.session import checkpoint_dir, output_dir
 from tillwise.sources.exports import write_csv_folder, write_single_csv
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_segmentation(clean_lines(spark, folder))
+    return rfm.rfm_segmentation(clean_amounts(spark, folder))
 
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_metrics(clean_lines(spark, folder))
+    return rfm.rfm_metrics(clean_amounts(spark, folder))
 
 
 def rfm_segmentation(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_segments(spark, folder)
+    """Run the segmentation job with its exports; return the customer table."""
+    paths = write_segmentation(spark, folder, output_dir(spark, "segmentation"))
+    return spark.read.parquet(paths["customer_segments"])
 
 
 def segment_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +49,8 @@ def action_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    clean = clean_lines(spark, folder)
+    checkpoint_dir(spark)
+    clean = clean_lines(spark, folder).checkpoint()
     return rfm.label_lines(clean, rfm.rfm_segmentation(clean))
 
 
@@ -68,7 +71,7 @@ def top_products_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_summary_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.segment_summary_by_country(clean_lines(spark, folder))
+    return rfm.segment_summary_by_country(clean_amounts(spark, folder))
 
 
 def export_segment_summary(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -90,7 +93,8 @@ def export_labelled_sales(spark: SparkSession, folder: str, out_dir: str | None
     Without ``out_dir`` the files go to a new folder under the session's
     checkpoint folder; each task writes its own file.
     """
-    labelled = label_sales(spark, folder)
+    checkpoint_dir(spark)
+    labelled = label_sales(spark, folder).checkpoint()
     target = out_dir or output_dir(spark, "export")
     write_csv_folder(labelled, f"{target.rstrip('/')}/labelled_sales")
     return labelled
@@ -103,7 +107,8 @@ def write_segmentation(spark: SparkSession, folder: str, out_dir: str) -> dict[s
     cleaning and scoring run once.
     """
     base = out_dir.rstrip("/")
-    clean = clean_lines(spark, folder)
+    checkpoint_dir(spark)
+    clean = clean_lines(spark, folder).checkpoint()
     customers_path = f"{base}/customer_segments"
     rfm.rfm_segmentation(clean).write.mode("overwrite").parquet(customers_path)
     customers = spark.read.parquet(customers_path)
@@ -112,6 +117,3 @@ def write_segmentation(spark: SparkSession, folder: str, out_dir: str) -> dict[s
     write_csv_folder(labelled, f"{base}/labelled_sales")
     return {"customer_segments": customers_path, "segment_summary": f"{base}/segment_summary",
             "labelled_sales": f"{base}/labelled_sales"}
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n != "F"]

@@ -29,6 +29,3 @@ def write_single_csv(df: DataFrame, path: str) -> str:
 def read_csv_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back an export with its declared schema (ids stay text)."""
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
-
-
-__all__ = ["CSV_OPTIONS", "write_csv_folder", "write_single_csv", "read_csv_folder", "F"]
