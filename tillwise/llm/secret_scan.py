@@ -84,19 +84,18 @@ def find_secrets(documents: DataFrame, allowed: str = ALLOWED) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("text_hash"),
         F.flatten(F.array_compact(F.array(*map(_matches, PATTERNS)))).alias("matches")))
     before = Window.partitionBy("_id", "_hash", "kind").orderBy("place")
-    placed = (scanned.where("size(matches) > 0").select(*key, F.explode("matches").alias("match"))
-              .distinct().select("_id", "_hash", "match.*")
-              .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before))
-              .where("valid"))
     least = F.create_map(*(F.lit(x) for pair in MIN_ENTROPY.items() for x in pair))
-    random = (placed.where("string IS NOT NULL").where(~F.col("string").rlike(allowed))
+    # Strings are judged where they were read; what is shuffled after that is only places.
+    judged = (scanned.where("size(matches) > 0").select(*key, F.explode("matches").alias("match"))
+              .select("_id", "_hash", "match.*")
               .withColumn("codes", F.expr("transform(split(string, ''), x -> ascii(x))"))
-              .where(highest_entropy("codes") >= least[F.col("kind")]).drop("codes"))
+              .withColumn("valid", F.when(F.col("string").isNull(), F.col("valid")).otherwise(
+                  ~F.col("string").rlike(allowed) & (highest_entropy("codes") >= least[F.col("kind")])))
+              .drop("string", "codes").distinct())
+    placed = judged.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before)).where("valid")
     rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind")).cast("int")
-    secrets = (placed.where("string IS NULL").union(random)
-               .groupBy("_id", "_hash").agg(F.sort_array(F.collect_list(F.struct(
-                   (F.col("end") - F.col("length")).alias("start"), rank.alias("rank"), "end", "kind")))
-                   .alias("secrets")))
+    secrets = (placed.groupBy("_id", "_hash").agg(F.sort_array(F.collect_list(F.struct(
+        (F.col("end") - F.col("length")).alias("start"), rank.alias("rank"), "end", "kind"))).alias("secrets")))
     return (scanned.select("doc_id", *key).join(secrets, ["_id", "_hash"], "left")
             .select("doc_id", F.coalesce("secrets", F.array()).alias("secrets")))
 
