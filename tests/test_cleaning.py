@@ -104,3 +104,16 @@ def test_select_products_by_list_and_table(spark):
     table = spark.createDataFrame([("B",), ("C",)], "stock_code string")
     got = sorted(r.line_no for r in cleaning.select_products(df, table, by="stock_code").collect())
     assert got == [1, 2]
+
+
+def test_losses_name_the_step_that_drops_each_line(spark):
+    amounts = [(n, "1/5/2022 9:00", 2, 1.0) for n in range(1, 9)]
+    rows = [*amounts, amounts[0], amounts[0], (9, "N/A", 2, 3.0), (10, "1/5/2022 9:00", -4, 2.0),
+            (11, "1/5/2022 9:00", 2, float("nan")), (12, "1/5/2022 9:00", 900, 1.0),
+            (13, "1/5/2022 9:00", 2, 50.0), (14, "1/5/2022 9:00", None, 2.0)]
+    lines = spark.createDataFrame(rows, "line_no long, invoice_date string, quantity long, price double")
+    got = sorted(tuple(row) for row in cleaning.cleaning_losses(lines).collect())
+    assert got == [(1, "repeated", 2, 4.0), (2, "invalid date", 1, 6.0), (3, "not a sale", 3, -8.0),
+                   (4, "quantity outlier", 1, 900.0), (5, "price outlier", 1, 100.0), (6, "kept", 8, 16.0)]
+    empty = cleaning.cleaning_losses(lines.limit(0)).collect()
+    assert len(empty) == 6 and {(row.lines, row.revenue) for row in empty} == {(0, 0.0)}

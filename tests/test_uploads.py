@@ -156,3 +156,26 @@ def test_plain_files_become_uploads(spark, tmp_path):
     files = uploads.read_upload_folder(spark, str(tmp_path))
     assert [r.file_name for r in files.collect()] == ["good.csv"]
     assert uploads.read_sales_csv(files).count() == 3
+
+
+def test_lines_of_several_files_are_cleaned_together(spark, tmp_path):
+    """Made-up files whose line numbers overlap; one of them can't be opened and one lacks columns."""
+    from tillwise.plans import uploads as upload_jobs
+
+    head = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+    line = "1,{},{},2,{},1.5,,France\n"
+    csv_files, books, out = tmp_path / "csv", tmp_path / "books", tmp_path / "out"
+    csv_files.mkdir(), books.mkdir()
+    (csv_files / "a.csv").write_text(head + line.format("X", "OLD", "1/5/2022 9:00") * 2)
+    (csv_files / "b.csv").write_text(head + line.format("X", "NEW", "1/5/2022 9:00")
+                                     + line.format("X", "", "1/5/2022 9:00") + line.format("X", "BAD", "soon"))
+    (csv_files / "c.csv").write_text("Invoice,Price\n1,2\n")
+    (books / "broken.xlsx").write_bytes(b"no workbook")
+    paths = upload_jobs.write_clean_uploads(spark, str(csv_files), str(books), str(out))
+    clean = upload_jobs.read_clean_uploads(spark, paths["clean_sales"])
+    got = sorted((row.file_type, row.file_name, row.line_no, row.description, row.customer_id)
+                 for row in clean.collect())
+    assert got == [("csv", "a.csv", 1, "OLD", "Unknown"), ("csv", "a.csv", 2, "OLD", "Unknown"),
+                   ("csv", "b.csv", 1, "NEW", "Unknown"), ("csv", "b.csv", 2, "NEW", "Unknown")]
+    assert {row.file_name for row in spark.read.parquet(paths["quarantine"]).collect()} == {"c.csv", "broken.xlsx"}
+    assert [row.line_no for row in spark.read.parquet(paths["unparseable_lines"]).collect()] == [3]

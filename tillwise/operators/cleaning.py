@@ -9,6 +9,8 @@ from the surviving lines only; finally revenue and time parts are added.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillwise.functions.numbers import is_positive
@@ -78,18 +80,25 @@ def fence_bounds(df: DataFrame, column: str, whisker: float = 1.5,
     return q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1)
 
 
-def amount_histogram(valid: DataFrame) -> DataFrame:
+def amount_histogram(valid: DataFrame, key: Sequence[str] = ("line_no",)) -> DataFrame:
     """Lines per distinct (quantity, price), each line counted once however often delivered.
 
     The histogram is small (one row per distinct pair) and checkpointed, so
     both fences are read from it without scanning the lines again.
     """
-    hist = (valid.select("line_no", "quantity", "price").distinct()
+    hist = (valid.select(*key, "quantity", "price").distinct()
             .groupBy("quantity", "price").agg(F.count(F.lit(1)).alias("lines")))
     checkpoint_dir(valid.sparkSession)
     return hist.checkpoint(eager=True)
 
 
+def amount_bounds(valid: DataFrame, key: Sequence[str] = ("line_no",)) -> tuple[tuple, tuple]:
+    """The fences of quantity, and those of price over the lines that the first ones keep."""
+    hist = amount_histogram(valid, key)
+    quantity = fence_bounds(hist, "quantity", weight="lines")
+    return quantity, fence_bounds(hist.filter(between_bounds("quantity", quantity)), "price", weight="lines")
+
+
 def between_bounds(column: str, bounds: tuple[float | None, float | None]) -> Column:
     """Inclusive range test against literal fences; no fences (empty input) keeps nothing."""
     lower, upper = bounds
@@ -115,13 +124,14 @@ def fill_customer(df: DataFrame) -> DataFrame:
     return df.withColumn("customer_id", F.coalesce(F.col("customer_id"), F.lit(UNKNOWN)))
 
 
-def description_fills(df: DataFrame) -> DataFrame:
+def description_fills(df: DataFrame, key: Sequence[str] = ("line_no",)) -> DataFrame:
     """Per stock code (null codes together), the description of its latest described line."""
+    place = F.col(key[0]) if len(key) == 1 else F.struct(*key)
     # The last line of each description first: few rows are left for max_by, which must sort.
     return (df.filter(F.col("description").isNotNull())
-            .groupBy("stock_code", "description").agg(F.max("line_no").alias("line_no"))
+            .groupBy("stock_code", "description").agg(F.max(place).alias("_place"))
             .groupBy("stock_code")
-            .agg(F.max_by("description", "line_no").alias("_fill")))
+            .agg(F.max_by("description", "_place").alias("_fill")))
 
 
 def fill_description(df: DataFrame) -> DataFrame:
@@ -164,7 +174,7 @@ def unparseable_lines(lines: DataFrame) -> DataFrame:
     return parse_timestamps(lines).filter(~F.col("valid")).drop("valid", "invoice_ts")
 
 
-def clean_sales(lines: DataFrame, describe: bool = True) -> DataFrame:
+def clean_sales(lines: DataFrame, describe: bool = True, key: Sequence[str] = ("line_no",)) -> DataFrame:
     """Clean sales lines from raw lines; copies of a line (same ``line_no``) count once.
 
     The full rows are de-duplicated once, after every filter, so only
@@ -174,22 +184,53 @@ def clean_sales(lines: DataFrame, describe: bool = True) -> DataFrame:
     their copies: identical copies cannot change a product's latest described
     line, so no de-duplication is needed there. Without ``describe`` missing
     descriptions stay null, which saves that pass where they aren't used.
+
+    ``key`` names the columns that tell lines apart and put them in order, for
+    lines from several files whose numbers start anew; they come first in the result.
     """
+    columns = [*key, *(name for name in CLEAN_COLUMNS if name not in key)]
     parsed = parse_timestamps(lines).filter(F.col("valid")).drop("valid", "invoice_date")
     valid = drop_invalid_lines(parsed)
-    hist = amount_histogram(valid)
-    q_bounds = fence_bounds(hist, "quantity", weight="lines")
-    p_bounds = fence_bounds(hist.filter(between_bounds("quantity", q_bounds)), "price", weight="lines")
+    q_bounds, p_bounds = amount_bounds(valid, key)
     kept = valid.filter(between_bounds("quantity", q_bounds) & between_bounds("price", p_bounds))
     rows = fill_customer(kept.distinct())
     if not describe:
-        return add_time_parts(add_revenue(rows)).select(*CLEAN_COLUMNS)
-    fills = description_fills(kept).withColumnRenamed("stock_code", "_code")
+        return add_time_parts(add_revenue(rows)).select(*columns)
+    fills = description_fills(kept, key).withColumnRenamed("stock_code", "_code")
     joined = rows.join(fills, rows["stock_code"].eqNullSafe(fills["_code"]), "left")
     filled = (joined.withColumn("description",
                                 F.coalesce(F.col("description"), F.col("_fill"), F.lit(UNKNOWN)))
               .drop("_code", "_fill"))
-    return add_time_parts(add_revenue(filled)).select(*CLEAN_COLUMNS)
+    return add_time_parts(add_revenue(filled)).select(*columns)
+
+
+#: What can become of a raw line, in the order of the cleaning steps.
+OUTCOMES = ["repeated", "invalid date", "not a sale", "quantity outlier", "price outlier", "kept"]
+
+
+def cleaning_losses(lines: DataFrame) -> DataFrame:
+    """Raw lines and their revenue by the cleaning step that takes them out, or 'kept'.
+
+    Each further copy of a line counts as repeated. All outcomes are listed; a
+    missing or NaN amount brings no revenue.
+    """
+    seen = parse_timestamps(lines.groupBy("line_no", "invoice_date", "quantity", "price")
+                            .agg((F.count(F.lit(1)) - 1).alias("copies")))
+    sale = F.coalesce(is_positive(F.col("quantity")) & is_positive(F.col("price")), F.lit(False))
+    q_bounds, p_bounds = amount_bounds(seen.filter(F.col("valid") & sale))
+    step = (F.when(~F.col("valid"), 2).when(~sale, 3).when(~between_bounds("quantity", q_bounds), 4)
+            .when(~between_bounds("price", p_bounds), 5).otherwise(6))
+    revenue = F.coalesce(F.nanvl(F.col("quantity") * F.col("price"), F.lit(0.0)), F.lit(0.0))
+    sums = seen.withColumn("revenue", revenue).groupBy(step.alias("step")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"), F.sum("copies").alias("copies"),
+        F.sum(F.col("revenue") * F.col("copies")).alias("copied"))
+    counted = sums.select(F.inline(F.array(
+        F.struct("step", "lines", "revenue"),
+        F.struct(F.lit(1).alias("step"), F.col("copies").alias("lines"), F.col("copied").alias("revenue")))))
+    listed = lines.sparkSession.createDataFrame(list(enumerate(OUTCOMES, 1)), "step int, outcome string")
+    return listed.join(counted, "step", "left").groupBy("step", "outcome").agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"))
 
 
 # DuckDB statements over the raw tables stating what the cleaning returns.

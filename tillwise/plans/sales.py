@@ -49,6 +49,10 @@ def fill_description(spark: SparkSession, folder: str) -> DataFrame:
             .select("line_no", "stock_code", "description"))
 
 
+def cleaning_losses(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.cleaning_losses(read_invoice_lines(spark, folder))
+
+
 def preview_lines(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first ``n`` lines in file order: their numbers are found first, then their rows."""
     first = _columns(spark, folder, "line_no").orderBy("line_no").limit(n)
