@@ -111,3 +111,33 @@ def test_zero_prices_fill_forward_then_backward(spark):
     df = spark.createDataFrame(rows, "stock_code string, date date, quantity long, our_price double")
     got = [(r.stock_code, r.our_price) for r in features.fill_prices(df).orderBy("stock_code", "date").collect()]
     assert got == [("P", 4.0), ("P", 4.0), ("P", 4.0), ("P", 4.0), ("P", 5.0), ("Q", 0.0)]
+
+
+def test_shop_wide_quotes_reach_every_product_by_date(spark):
+    days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
+    series = spark.createDataFrame([(code, day, 1, 5.0) for code in "AB" for day in days],
+                                   "stock_code string, date date, quantity long, our_price double")
+    quotes = spark.createDataFrame(
+        [(None, days[1], 4.0, 3.0, None, None), ("A", days[0], 9.0, 9.0, 9.0, 9.0)],
+        "stock_code string, quote_day date, our_price double, competitor_a double, competitor_b double,"
+        " competitor_c double")
+    holidays = spark.createDataFrame([(days[2],)], "date date")
+    table = features.forecast_features(series, quotes, None, holidays, shop_wide=True)
+    got = sorted(tuple(row) for row in table.select(
+        "stock_code", "our_price", "competitor_a", "competitor_b", "is_holiday", F.dayofmonth("date")).collect())
+    assert got == sorted((code, 4.0 if day == 2 else 5.0, 3.0, 0.0, int(day == 3), day)
+                         for code in "AB" for day in (1, 2, 3))
+    alone = features.forecast_features(series, None, None, holidays)
+    assert "competitor_a" not in alone.columns and "segment_units" not in alone.columns and alone.count() == 6
+
+
+def test_price_gap_takes_the_cheapest_competitor(spark):
+    nan = float("nan")
+    daily = spark.createDataFrame(
+        [("A", dt.date(2022, 1, 1), 6.0, 5.0, nan, 0.0), ("A", dt.date(2022, 1, 2), 4.0, None, 8.0, 5.0),
+         ("A", dt.date(2022, 1, 3), None, 5.0, 5.0, 5.0), ("A", dt.date(2022, 2, 1), 4.0, None, nan, -1.0),
+         (None, dt.date(2022, 1, 1), 6.0, 5.0, 5.0, 5.0)],
+        "stock_code string, quote_day date, our_price double, competitor_a double, competitor_b double,"
+        " competitor_c double")
+    [row] = features.competitor_price_gap(daily).collect()
+    assert tuple(row)[:4] == ("A", "2022-01", 2, 1) and abs(row.mean_gap_pct) < 1e-9

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tillwise.functions.numbers import is_positive
 from tillwise.operators.cleaning import CLEAN_SALES_SQL
 from tillwise.sources.feeds import PRICE_COLUMNS
 
@@ -80,18 +81,36 @@ def daily_competitor_prices(feed: DataFrame) -> DataFrame:
             .agg(*[F.avg(c).alias(c) for c in PRICE_COLUMNS]))
 
 
+def competitor_price_gap(daily_prices: DataFrame) -> DataFrame:
+    """Per product and month, how far our price is from the cheapest competitor's.
+
+    Days need our price and one competitor's, both above 0. A day is undercut
+    if the cheapest is lower by more than one part in a billion.
+    """
+    ours = F.col("our_price")
+    cheapest = F.least(*[F.when(is_positive(F.col(c)), F.col(c)) for c in COMPETITOR_COLUMNS])
+    return (daily_prices.filter(F.col("stock_code").isNotNull() & is_positive(ours))
+            .withColumn("_cheapest", cheapest).filter(F.col("_cheapest").isNotNull())
+            .groupBy("stock_code", F.date_format("quote_day", "yyyy-MM").alias("year_month"))
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.count_if(ours - F.col("_cheapest") > 1e-9 * ours).alias("undercut_days"),
+                 F.avg((ours - F.col("_cheapest")) / F.col("_cheapest") * 100).alias("mean_gap_pct")))
+
+
 def join_competitor_prices(series: DataFrame, daily_prices: DataFrame,
-                           key: str = "stock_code") -> DataFrame:
+                           key: str = "stock_code", shop_wide: bool = False) -> DataFrame:
     """Add the product's daily competitor prices; the feed's own price overrides ours.
 
     Competitor gaps take the latest earlier value, then (before the first
     quote) the earliest later one. Only series days are matched, so quotes
-    outside the series do not carry in.
+    outside the series do not carry in. With ``shop_wide``, the quotes that
+    name no product go to every product instead, by date alone.
     """
-    quotes = (daily_prices.filter(F.col("stock_code").isNotNull())
+    quotes = (daily_prices.filter(F.col("stock_code").isNull() == F.lit(shop_wide))
               .select(F.col("stock_code").alias(key), F.col("quote_day").alias("date"),
                       F.col("our_price").alias("_feed_price"), *COMPETITOR_COLUMNS))
-    joined = series.join(quotes, [key, "date"], "left")
+    joined = (series.join(quotes.drop(key), "date", "left") if shop_wide
+              else series.join(quotes, [key, "date"], "left"))
     filled = joined.select(
         key, "date", "quantity",
         F.coalesce(F.col("_feed_price"), F.col("our_price")).alias("our_price"),
@@ -176,19 +195,29 @@ def holiday_flag(series: DataFrame, holiday_dates: DataFrame, key: str = "stock_
                     .alias("is_holiday")))
 
 
-def forecast_features(series: DataFrame, daily_prices: DataFrame, demand: DataFrame,
-                      holiday_dates: DataFrame, key: str = "stock_code") -> DataFrame:
-    """The full daily feature table; every remaining null becomes 0."""
-    priced = join_competitor_prices(series, daily_prices, key)
-    by_day, zero_map = segment_units_by_day(demand)
+def forecast_features(series: DataFrame, daily_prices: DataFrame | None, demand: DataFrame | None,
+                      holiday_dates: DataFrame, key: str = "stock_code", shop_wide: bool = False) -> DataFrame:
+    """The full daily feature table; every remaining null becomes 0.
+
+    Without ``daily_prices`` or ``demand`` (the daily units per segment) the
+    table lacks the columns of that feed. ``shop_wide`` is that of
+    :func:`join_competitor_prices`.
+    """
     holidays = holiday_dates.select("date", F.lit(1).alias("_holiday"))
-    joined = (priced.join(by_day, "date", "left")
-              .join(F.broadcast(holidays), "date", "left"))
+    joined = series.join(F.broadcast(holidays), "date", "left")
+    prices, segments = ["our_price"], []
+    if daily_prices is not None:
+        priced = join_competitor_prices(series, daily_prices, key, shop_wide)
+        joined = priced.join(F.broadcast(holidays), "date", "left")
+        prices += COMPETITOR_COLUMNS
+    if demand is not None:
+        by_day, zero_map = segment_units_by_day(demand)
+        joined = joined.join(by_day, "date", "left")
+        segments = [F.coalesce(F.col("segment_units"), zero_map).alias("segment_units")]
     out = joined.select(
         key, "date",
         F.col("quantity").cast("double").alias("quantity"),
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ["our_price"] + COMPETITOR_COLUMNS],
-        F.coalesce(F.col("segment_units"), zero_map).alias("segment_units"),
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in prices], *segments,
         *calendar_columns(F.col("date")),
         *[F.coalesce(c.cast("double"), F.lit(0.0)).alias(f"lag_{k}")
           for k, c in zip(LAGS, [F.lag("quantity", k).over(_days(key)) for k in LAGS])],

@@ -26,17 +26,20 @@ def holiday_dates(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.nationwide_holidays(tables.read_holidays(spark, folder))
 
 
-def feature_table(spark: SparkSession, folder: str, daily: DataFrame | None = None) -> DataFrame:
+def feature_table(spark: SparkSession, folder: str, daily: DataFrame | None = None, quotes: bool = True,
+                  segments: bool = True, shop_wide: bool = False) -> DataFrame:
     """The forecast feature table of every product, built from the folder's tables.
 
     ``daily`` passes a daily series the caller already holds (for example a
     checkpointed one), so the sales lines are not cleaned a second time.
+    Without ``quotes`` or ``segments`` that feed isn't read and needn't exist;
+    ``shop_wide`` takes the quotes that name no product, for every product.
     """
     return features.forecast_features(
         daily if daily is not None else series(spark, folder),
-        features.daily_competitor_prices(competitor_feed(spark, folder)),
-        features.segment_demand(segment_feed(spark, folder)),
-        holiday_dates(spark, folder))
+        features.daily_competitor_prices(competitor_feed(spark, folder)) if quotes else None,
+        features.segment_demand(segment_feed(spark, folder)) if segments else None,
+        holiday_dates(spark, folder), shop_wide=shop_wide)
 
 
 def daily_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +87,15 @@ def forecast_features(spark: SparkSession, folder: str) -> DataFrame:
     return feature_table(spark, folder)
 
 
+def shopwide_feed_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Features from a competitor feed without product codes and no segment feed."""
+    return feature_table(spark, folder, segments=False, shop_wide=True)
+
+
+def competitor_price_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return features.competitor_price_gap(features.daily_competitor_prices(competitor_feed(spark, folder)))
+
+
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
     return features.minmax_scale(feature_table(spark, folder))
 
