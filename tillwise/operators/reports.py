@@ -135,9 +135,8 @@ def basket_pairs(clean: DataFrame, min_invoices: int = 20, block: int = 1024) ->
     read off each distinct basket; a basket of k frequent codes yields
     k(k-1)/2 pairs, summed map-side before the shuffle.
 
-    Baskets longer than ``block`` codes (a wholesale invoice may span much of
-    the catalogue) are cut into blocks, and every pair of blocks becomes its
-    own row, shuffled across tasks: no task pairs more than ``block`` x
+    Baskets are cut into blocks of ``block`` codes (a wholesale invoice may span
+    much of the catalogue), and every pair of blocks becomes its own row, shuffled across tasks: no task pairs more than ``block`` x
     ``block`` codes of one basket, however long the basket is.
     """
     held = (clean.filter(F.col("invoice").isNotNull() & F.col("stock_code").isNotNull())
@@ -149,12 +148,8 @@ def basket_pairs(clean: DataFrame, min_invoices: int = 20, block: int = 1024) ->
                .groupBy("invoice").agg(F.array_sort(F.collect_list("stock_code")).alias("items"))
                .filter(F.size("items") >= 2)
                .groupBy("items").agg(F.count(F.lit(1)).alias("weight")))
-    short = (baskets.filter(F.size("items") <= block)
-             .select("weight", F.posexplode("items").alias("i", "product_a"), "items")
-             .select("weight", "product_a",
-                     F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("product_b")))
     last = ((F.size("items") - 1) / block).cast("int")
-    blocks = (baskets.filter(F.size("items") > block)
+    blocks = (baskets
               .select("weight", "items", F.explode(F.sequence(F.lit(0), last)).alias("a"))
               .select("weight", "items", "a", F.explode(F.sequence(F.col("a"), last)).alias("b"))
               .select("weight", (F.col("a") == F.col("b")).alias("same"),
@@ -164,10 +159,9 @@ def basket_pairs(clean: DataFrame, min_invoices: int = 20, block: int = 1024) ->
                            F.xxhash64("left", "right")))
     partners = F.when(F.col("same"), F.slice("left", F.col("i") + 2, F.size("left"))) \
         .otherwise(F.col("right"))
-    long = (blocks.select("weight", "same", "left", "right",
-                          F.posexplode("left").alias("i", "product_a"))
-            .select("weight", "product_a", F.explode(partners).alias("product_b")))
-    pairs = (short.unionByName(long)
+    pairs = (blocks.select("weight", "same", "left", "right",
+                           F.posexplode("left").alias("i", "product_a"))
+             .select("weight", "product_a", F.explode(partners).alias("product_b"))
              .groupBy("product_a", "product_b").agg(F.sum("weight").alias("invoices")))
     return (pairs.filter(F.col("invoices") >= min_invoices)
             .withColumn("support", F.col("invoices") / total))
