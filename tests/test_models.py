@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ast
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,16 +37,30 @@ def test_learns_a_weekly_pattern_better_than_the_mean():
     s = (np.sin(2 * np.pi * t / 7) + 1) / 2
     x = np.stack([s[i:i + 14] for i in range(380)])[:, :, None]
     y = s[14:394]
-    cfg = recurrent.NetConfig(hidden=8, epochs=20, patience=10)
+    cfg = recurrent.NetConfig(hidden=8, layers=1, epochs=20, patience=10)
     params, train_loss, val_loss, best = recurrent.train(cfg, x[:300], y[:300], x[300:340], y[300:340], 1)
     mse = np.mean((recurrent.predict(params, cfg, x[340:]) - y[340:]) ** 2)
     assert mse < 0.1 * np.mean((y[340:] - y[:300].mean()) ** 2)
     assert best == int(np.argmin(val_loss)) + 1 and len(train_loss) == len(val_loss)
 
 
+def units_day_by_day(model, steps, price=None):
+    """One product's forecast from a growing list of days, at today's prices or at ``price``."""
+    params, cfg = recurrent.from_bytes(model.weights), recurrent.NetConfig(**ast.literal_eval(model.config))
+    lows, spans = model.feature_min, [(hi - lo) or 1.0 for lo, hi in zip(model.feature_min, model.feature_max)]
+    days = [list(day) for day in model.last_window]
+    if price is not None:
+        for day in days:
+            day[1] = (price - lows[1]) / spans[1]
+    for _ in range(steps):
+        units = recurrent.predict(params, cfg, np.array([days[-model.seq_length:]]))[0]
+        days.append([units, *days[-1][1:]])
+    return [day[0] * spans[0] + lows[0] for day in days[-steps:]]
+
+
 def test_model_table_backtest_forecast_and_prices(spark, small_dir):
     features = demand.feature_table(spark, small_dir).cache()
-    cfg = recurrent.NetConfig(hidden=4, epochs=2, patience=2)
+    cfg = recurrent.NetConfig(cell="gru", hidden=4, layers=2, epochs=2, patience=2)
     table = models.fit_models(features, "gru", cfg).cache()
     eligibility = demand.forecast_eligibility(spark, small_dir)
     ok = {r.stock_code for r in eligibility.filter("status = 'ok'").collect()}
@@ -54,11 +70,17 @@ def test_model_table_backtest_forecast_and_prices(spark, small_dir):
         assert r["count"] == tests[r.stock_code]
     forecast = models.future_forecast(table, 7)
     assert forecast.count() == 7 * len(ok)
+    one = table.filter("status = 'ok'").orderBy("stock_code").first()
+    assert [row.forecast for row in forecast.filter(F.col("stock_code") == one.stock_code).orderBy("step").collect()] \
+        == pytest.approx(units_day_by_day(one, 7), rel=1e-4, abs=1e-4)
     again = models.fit_models(features, "gru", cfg)
     first = {r.stock_code: r.val_loss for r in table.collect()}
     assert {r.stock_code: r.val_loss for r in again.collect()} == first
     curve = models.score_prices(table, pricing.price_grid(features), days=3)
     assert curve.filter(F.col("quantity") < 0).count() == 0
     assert curve.groupBy("stock_code").count().filter("count != 20").count() == 0
+    for row in curve.filter(F.col("stock_code") == one.stock_code).collect():
+        assert row.quantity == pytest.approx(
+            sum(max(0.0, units) for units in units_day_by_day(one, 3, row.price)), rel=1e-4, abs=1e-4)
     report = models.training_report(table)
     assert report.filter("is_best").count() == len(ok)

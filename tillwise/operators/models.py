@@ -34,20 +34,23 @@ QUANTITY, PRICE = 0, 1
 
 def model_inputs(features: DataFrame, key: str = "stock_code") -> DataFrame:
     """Feature rows with segment units as an array in sorted segment-name order."""
+    if "segment_units" not in features.columns:
+        features = features.withColumn("segment_units", F.create_map().cast("map<string, bigint>"))
     names = F.array_sort(F.map_keys("segment_units"))
     return features.select(
-        F.col(key).alias("stock_code"), "date", *FEATURE_COLUMNS,
+        F.col(key).alias("stock_code"), "date", *(c for c in FEATURE_COLUMNS if c in features.columns),
         names.alias("segment_names"),
         F.transform(names, lambda k: F.col("segment_units")[k].cast("double")).alias("segment_values"))
 
 
 def _matrix(pdf: pd.DataFrame) -> tuple[np.ndarray, list[str]]:
-    base = pdf[FEATURE_COLUMNS].to_numpy(dtype=float)
+    columns = [c for c in FEATURE_COLUMNS if c in pdf.columns]
+    base = pdf[columns].to_numpy(dtype=float)
     seg_names = list(pdf["segment_names"].iloc[0]) if len(pdf) else []
     if seg_names:
         seg = np.stack([np.asarray(v, dtype=float) for v in pdf["segment_values"]])
         base = np.hstack([base, seg])
-    return base, FEATURE_COLUMNS + [f"segment:{n}" for n in seg_names]
+    return base, columns + [f"segment:{n}" for n in seg_names]
 
 
 def _windows(scaled: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -23,13 +23,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 @dataclass
 class NetConfig:
     cell: str = "lstm"
-    hidden: int = 16
-    layers: int = 1
+    hidden: int = 128
+    layers: int = 3
     dropout: float = 0.2
     learning_rate: float = 0.015
     batch_size: int = 32
-    epochs: int = 15
-    patience: int = 5
+    epochs: int = 100
+    patience: int = 25
     dtype: str = "float32"
 
 
