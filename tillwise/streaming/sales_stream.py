@@ -6,11 +6,11 @@ micro-batch with ``foreachBatch``:
 * rows of the batch go to a folder named after the batch id, overwritten if
   the batch runs again, so a restart after a failure never repeats a row and
   the checkpoint's source log guarantees none is skipped;
-* stored rows are partitioned by month, and running aggregates are
-  recomputed, from all stored rows, only for the months the batch touched,
-  then written with dynamic partition overwrite. Late rows (weeks after
-  later-dated ones) therefore update their own day exactly, and distinct
-  counts stay exact without keeping sets in streaming state.
+* each batch also stores its partial sums per day (and per invoice, product or
+  segment) by month. The running tables are combined from those sums, for the
+  months the batch touched, and written with dynamic partition overwrite. No
+  stored line is read again, late rows update their own day exactly, and
+  distinct counts stay exact without keeping sets in streaming state.
 
 Invoice lines are de-duplicated on ``line_no`` by Spark's streaming
 ``dropDuplicates``, whose state (one key per line number) is checkpointed
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillwise.functions.numbers import is_positive
 from tillwise.functions.timestamps import parse_feed_day, parse_sales_timestamp
+from tillwise.sources.feeds import PRICE_COLUMNS
 
 RAW_LINE_SCHEMA = ("line_no bigint, invoice string, stock_code string, description string, "
                    "quantity bigint, invoice_date string, price double, customer_id string, "
@@ -36,7 +37,6 @@ QUOTE_SCHEMA = ("stock_code string, quote_date string, our_price double, competi
 VALID_SCHEMA = ("line_no bigint, invoice string, stock_code string, description string, quantity bigint, "
                 "invoice_ts timestamp_ntz, price double, customer_id string, country string, revenue double, "
                 "sale_date date, batch_id bigint")
-FEED_ROW_SCHEMA = "feed_day date, segment string, quantity bigint, batch_id bigint"
 QUOTE_ROW_SCHEMA = ("stock_code string, quote_day date, our_price double, competitor_a double, "
                     "competitor_b double, competitor_c double")
 REVENUE_SCHEMA = "date date, revenue double, lines bigint, invoices bigint"
@@ -75,6 +75,15 @@ def _touched(stored: DataFrame, batch_id: int) -> DataFrame:
     return stored.join(months, "month", "left_semi")
 
 
+def _update(spark: SparkSession, base: str, table: str, batch_id: int, parts: DataFrame, combine,
+            day: str = "date") -> None:
+    """Store a batch's partial sums and combine those of the months it touched into ``table``."""
+    _store(parts, _batch_folder(base, f"{table}_parts", batch_id), day)
+    fields = ", ".join(f"{name} {kind}" for name, kind in parts.dtypes)
+    stored = _read(spark, f"{base}/{table}_parts", f"{fields}, batch_id bigint")
+    _dynamic_overwrite(combine(_touched(stored, batch_id)), f"{base}/{table}", day)
+
+
 def _batch_folder(base: str, name: str, batch_id: int) -> str:
     return f"{base}/{name}/batch_id={batch_id}"
 
@@ -106,17 +115,30 @@ def valid_line_columns(lines: DataFrame) -> DataFrame:
         F.to_date("invoice_ts").alias("sale_date"))
 
 
-def revenue_by_day(valid: DataFrame) -> DataFrame:
-    return valid.groupBy(F.col("sale_date").alias("date")).agg(
-        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines"),
+def invoice_days(valid: DataFrame) -> DataFrame:
+    return valid.groupBy(F.col("sale_date").alias("date"), "invoice").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+
+
+def revenue_by_day(parts: DataFrame) -> DataFrame:
+    """Daily revenue, lines and invoices from the sums of :func:`invoice_days`."""
+    return parts.groupBy("date").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"),
         F.count_distinct("invoice").alias("invoices"))
 
 
-def product_daily_units(valid: DataFrame) -> DataFrame:
+def product_days(valid: DataFrame) -> DataFrame:
     return (valid.filter(F.col("stock_code").isNotNull())
             .groupBy("stock_code", F.col("sale_date").alias("date"))
             .agg(F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("lines"),
-                 F.avg("price").alias("mean_price")))
+                 F.sum("price").alias("prices")))
+
+
+def product_daily_units(parts: DataFrame) -> DataFrame:
+    """Daily units, lines and mean price per product from the sums of :func:`product_days`."""
+    return parts.groupBy("stock_code", "date").agg(
+        F.sum("units").alias("units"), F.sum("lines").alias("lines"),
+        (F.sum("prices") / F.sum("lines")).alias("mean_price"))
 
 
 def run_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str | None = None,
@@ -137,17 +159,18 @@ def run_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
         parsed = batch.withColumn("_ts", parse_sales_timestamp(F.col("invoice_date")))
         (parsed.filter(F.col("_ts").isNull()).drop("_ts").write.mode("overwrite")
          .parquet(_batch_folder(base, "unparseable_lines", batch_id)))
-        _store(valid_line_columns(batch), _batch_folder(base, "valid_lines", batch_id), "sale_date")
-        affected = _touched(_read(spark, f"{base}/valid_lines", VALID_SCHEMA), batch_id)
-        _dynamic_overwrite(revenue_by_day(affected), f"{base}/revenue_by_day", "date")
-        _dynamic_overwrite(product_daily_units(affected), f"{base}/product_daily_units", "date")
+        valid = valid_line_columns(batch)
+        _store(valid, _batch_folder(base, "valid_lines", batch_id), "sale_date")
+        _update(spark, base, "revenue_by_day", batch_id, invoice_days(valid), revenue_by_day)
+        _update(spark, base, "product_daily_units", batch_id, product_days(valid), product_daily_units)
 
     return _start(lines, handle, checkpoint or f"{base}/_checkpoint", available_now)
 
 
 def segment_day_sums(rows: DataFrame) -> DataFrame:
-    return (rows.filter(F.col("feed_day").isNotNull() & F.col("segment").isNotNull())
-            .groupBy(F.col("feed_day").alias("date"), "segment")
+    """Units per day and segment, of feed rows or of such sums."""
+    return (rows.filter(F.col("date").isNotNull() & F.col("segment").isNotNull())
+            .groupBy("date", "segment")
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("quantity")))
 
 
@@ -159,18 +182,21 @@ def run_segment_stream(spark: SparkSession, source: str, out_dir: str, checkpoin
             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.select(F.to_date("feed_ts").alias("feed_day"), "segment", "quantity")
-        _store(dated.filter(F.col("feed_day").isNotNull()),
-               _batch_folder(base, "feed_rows", batch_id), "feed_day")
-        affected = _touched(_read(spark, f"{base}/feed_rows", FEED_ROW_SCHEMA), batch_id)
-        _dynamic_overwrite(segment_day_sums(affected), f"{base}/segment_demand", "date")
+        dated = batch.select(F.to_date("feed_ts").alias("date"), "segment", "quantity")
+        _update(spark, base, "segment_demand", batch_id, segment_day_sums(dated), segment_day_sums)
 
     return _start(rows, handle, checkpoint or f"{base}/_checkpoint", available_now)
 
 
-def quote_day_means(quotes: DataFrame) -> DataFrame:
+def quote_days(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("stock_code", "quote_day").agg(
-        *[F.avg(c).alias(c) for c in ("our_price", "competitor_a", "competitor_b", "competitor_c")])
+        *[F.sum(c).alias(c) for c in PRICE_COLUMNS], *[F.count(c).alias(f"{c}_quotes") for c in PRICE_COLUMNS])
+
+
+def quote_day_means(parts: DataFrame) -> DataFrame:
+    """Mean prices per product and day from the sums of :func:`quote_days`."""
+    return parts.groupBy("stock_code", "quote_day").agg(
+        *[F.try_divide(F.sum(c), F.sum(f"{c}_quotes")).alias(c) for c in PRICE_COLUMNS])
 
 
 def run_competitor_stream(spark: SparkSession, source: str, out_dir: str,
@@ -184,10 +210,8 @@ def run_competitor_stream(spark: SparkSession, source: str, out_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = batch.select("stock_code", parse_feed_day(F.col("quote_date")).alias("quote_day"),
                              "our_price", "competitor_a", "competitor_b", "competitor_c")
-        _store(typed.filter(F.col("quote_day").isNotNull()),
-               _batch_folder(base, "quotes", batch_id), "quote_day")
-        affected = _touched(_read(spark, f"{base}/quotes", f"{QUOTE_ROW_SCHEMA}, batch_id bigint"), batch_id)
-        _dynamic_overwrite(quote_day_means(affected), f"{base}/competitor_daily", "quote_day")
+        _update(spark, base, "competitor_daily", batch_id,
+                quote_days(typed.filter(F.col("quote_day").isNotNull())), quote_day_means, "quote_day")
 
     return _start(quotes, handle, checkpoint or f"{base}/_checkpoint", available_now)
 
