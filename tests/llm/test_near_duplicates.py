@@ -79,4 +79,8 @@ def test_null_empty_and_repeated_documents(spark):
     kept = drop_near_duplicates(docs.where("doc_id IS NOT NULL"))
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] for row in kept.collect()) == [3, 7, 9]
+    # Texts without an id, or with that of another text, are no copies of each other.
+    odd = spark.createDataFrame([(None, "first text without id", 1), (None, "second one lacks it too", 2),
+                                 (5, "third text here", 3), (5, "a fourth with its id", 4)], DOCS)
+    assert sorted(row["component_id"] for row in drop_near_duplicates(odd.union(odd)).collect()) == [1, 2, 3, 4]
     assert near_duplicates(docs.limit(0)).count() == drop_near_duplicates(docs.limit(0)).count() == 0

@@ -142,10 +142,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The documents with one of each component: that with the smallest doc_id.
 
-    Null ids count as the smallest. Of rows that repeat an id, one stays.
+    Null ids count as the smallest. Different texts may share an id or lack
+    one: each component keeps its own document. Of equal rows, one stays.
     """
-    key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
-    kept = (near_duplicates(documents.select(key.alias("doc_id"), "text"))
-            .where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct())
-    return (documents.withColumn("_key", key).join(kept, "_key", "left_semi")
-            .dropDuplicates(["_key"]).drop("_key"))
+    key = {"_id": F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))), "_hash": F.xxhash64("text")}
+    kept = (near_duplicates(documents.select(
+                F.struct(*(column.alias(name) for name, column in key.items())).alias("doc_id"), "text"))
+            .where("doc_id = component_id").select("doc_id.*").distinct())
+    return (documents.withColumns(key).join(kept, list(key), "left_semi")
+            .dropDuplicates(list(key)).drop(*key))
