@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 #: Unicode white space, as a character class.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Pieces remembered by a Python worker before it starts afresh.
-REMEMBERED = 500_000
+#: Characters of pieces that a Python worker remembers before it starts afresh.
+REMEMBERED = 1 << 24
 
 
 class TokenCounter:
@@ -43,15 +43,17 @@ class TokenCounter:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.chunk, self.overlap = chunk, overlap
         self.known: dict[str, int] = {}
+        self.held = 0
 
     def encode(self, text: str) -> tuple[list[str], list[int]]:
         """The pieces of a chunk and their numbers of tokens."""
         pieces = PIECE.findall(text)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if self.held > REMEMBERED:
+            self.known, self.held = {}, 0
         if new := [piece for piece in set(pieces) if piece not in self.known]:
             encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.known.update(zip(new, map(len, encoded)))
+            self.held += sum(map(len, new))
         return pieces, [self.known[piece] for piece in pieces]
 
     def offsets(self, text: str, begin: int, end: int) -> dict[int, int]:
@@ -62,20 +64,21 @@ class TokenCounter:
     def count(self, text: str) -> int:
         if len(text) <= self.chunk:
             return sum(self.encode(text)[1])
-        total, start, end = 0, 0, self.chunk
+        total, start, end, step = 0, 0, self.chunk, self.chunk
         left = self.offsets(text, start, end)
         while end < len(text):
             overlap, splice = self.overlap, None
             while splice is None:
                 begin = max(start, end - overlap)
-                right = self.offsets(text, begin, end + self.chunk)
+                right = self.offsets(text, begin, end + step)
                 # The cut at ``begin`` is no boundary, unless the text so far was spliced there.
                 common = (at for at in right if at in left and (at > begin or at == start))
                 splice = next(common, None)
                 overlap *= 2
             total += sum(n for at, n in left.items() if at < splice)
             left = {at: n for at, n in right.items() if at >= splice}
-            start, end = splice, end + self.chunk
+            # A stretch without a boundary is encoded anew from its start, in steps that double.
+            start, end, step = splice, end + step, self.chunk if splice > start else 2 * step
         return total + sum(left.values())
 
 
