@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillwise.functions.numbers import is_positive
+from tillwise.functions.ranking import exclusive_prefix_sum
 from tillwise.functions.timestamps import parse_sales_timestamp, weekday_name
 from tillwise.session import checkpoint_dir
 
@@ -37,66 +38,59 @@ def drop_invalid_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(is_positive(F.col("quantity")) & is_positive(F.col("price")))
 
 
-def iqr_fences(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:
+def iqr_fences(df: DataFrame, column: str, whisker: float = 1.5, weight: str | None = None) -> DataFrame:
     """One row: exact linearly interpolated quartiles of ``column`` and the fences.
 
-    ``percentile`` combines partial value counts per partition before its
-    single final merge, so its memory follows the number of distinct values
-    (few for quantities and prices), not the number of lines.
+    With ``weight``, each row stands for that many values (a histogram). The
+    distinct values are ranked over range partitions, so no task holds them all.
     """
-    q = F.percentile(F.col(column), [0.25, 0.75])
-    return (df.agg(q.alias("_q"))
-            .select(F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    values = (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("_value"))
+              .agg(F.sum(weight if weight else F.lit(1)).alias("_weight")))
+    ranked = exclusive_prefix_sum(values, ["_value"], "_weight", "_below", total="_n")
+
+    def quartile(k: int, name: str) -> Column:
+        """The k-th quartile lies at row k(n-1)/4, counted from 0, between two neighbouring values."""
+        place, below = k * (F.col("_n") - 1), 4 * F.col("_below")
+        left = F.max(F.when(below <= place, F.col("_value")))
+        right = F.max(F.when(below <= place + 3, F.col("_value")))
+        part = F.max(place % 4) / 4
+        return F.when(left == right, left).otherwise((1 - part) * left + part * right).alias(name)
+
+    return (ranked.agg(quartile(1, "q1"), quartile(3, "q3"))
             .withColumn("lower", F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1")))
             .withColumn("upper", F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))))
 
 
-def within_fences(df: DataFrame, column: str, fences: DataFrame) -> DataFrame:
-    """Keep rows whose ``column`` lies within the one-row ``fences``, inclusive.
+def fence_bounds(df: DataFrame, column: str, whisker: float = 1.5,
+                 weight: str | None = None) -> tuple[float | None, float | None]:
+    """The two fence values of ``column`` (a one-row aggregate read back as numbers)."""
+    row = iqr_fences(df, column, whisker, weight).first()
+    return row.lower, row.upper
 
-    The fence table has exactly one row, so it is broadcast and every line is
-    compared with it in place; nothing is shuffled.
-    """
-    bounds = F.broadcast(fences.select(F.col("lower").alias("_lower"),
-                                       F.col("upper").alias("_upper")))
-    cond = (F.col(column) >= F.col("_lower")) & (F.col(column) <= F.col("_upper"))
-    return df.join(bounds, cond, "inner").drop("_lower", "_upper")
 
+def histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows (``lines``) per distinct combination of ``columns``, checkpointed to be read several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("lines")).checkpoint()
 
-def fence_bounds(df: DataFrame, column: str, whisker: float = 1.5,
-                 weight: str | None = None) -> tuple[float | None, float | None]:
-    """The two fence values of ``column`` (a one-row aggregate read back as numbers).
 
-    With ``weight``, each row stands for that many values (a histogram).
-    """
-    if weight is None:
-        row = iqr_fences(df, column, whisker).first()
-        return (row.lower, row.upper) if row is not None else (None, None)
-    q = F.percentile(F.col(column), [0.25, 0.75], F.col(weight)).alias("_q")
-    row = df.agg(q).first()
-    if row is None or row._q is None:
-        return None, None
-    q1, q3 = row._q
-    return q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1)
-
-
-def amount_histogram(valid: DataFrame, key: Sequence[str] = ("line_no",)) -> DataFrame:
-    """Lines per distinct (quantity, price), each line counted once however often delivered.
-
-    The histogram is small (one row per distinct pair) and checkpointed, so
-    both fences are read from it without scanning the lines again.
-    """
-    hist = (valid.select(*key, "quantity", "price").distinct()
-            .groupBy("quantity", "price").agg(F.count(F.lit(1)).alias("lines")))
-    checkpoint_dir(valid.sparkSession)
-    return hist.checkpoint(eager=True)
+def bounds_in_turn(hist: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> list[tuple]:
+    """Fences of each column of a histogram, over the rows that those before it keep."""
+    bounds = []
+    for column in columns:
+        bounds.append(fence_bounds(hist, column, whisker, "lines"))
+        hist = hist.filter(between_bounds(column, bounds[-1]))
+    return bounds
+
 
+def amount_bounds(valid: DataFrame, key: Sequence[str] = ("line_no",)) -> list[tuple]:
+    """The fences of quantity, and those of price over the lines that the first ones keep.
 
-def amount_bounds(valid: DataFrame, key: Sequence[str] = ("line_no",)) -> tuple[tuple, tuple]:
-    """The fences of quantity, and those of price over the lines that the first ones keep."""
-    hist = amount_histogram(valid, key)
-    quantity = fence_bounds(hist, "quantity", weight="lines")
-    return quantity, fence_bounds(hist.filter(between_bounds("quantity", quantity)), "price", weight="lines")
+    Each line counts once however often it was delivered. Both fences are read
+    from a small histogram, without scanning the lines again.
+    """
+    amounts = ["quantity", "price"]
+    return bounds_in_turn(histogram(valid.select(*key, *amounts).distinct(), amounts), amounts)
 
 
 def between_bounds(column: str, bounds: tuple[float | None, float | None]) -> Column:
@@ -111,12 +105,11 @@ def drop_iqr_outliers(df: DataFrame, columns: tuple[str, ...] = ("quantity", "pr
                       whisker: float = 1.5) -> DataFrame:
     """Fence each column in turn, each over the rows the previous fence kept.
 
-    Each column's fences are computed as numbers before the next step, so the
-    later plan compares against literals (which Parquet scans can use to skip
-    row groups) instead of re-running the quartile aggregates.
+    All fences come from one histogram and enter the plan as literals, which
+    Parquet scans can use to skip row groups.
     """
-    for column in columns:
-        df = df.filter(between_bounds(column, fence_bounds(df, column, whisker)))
+    for column, bounds in zip(columns, bounds_in_turn(histogram(df, columns), columns, whisker)):
+        df = df.filter(between_bounds(column, bounds))
     return df
 
 
@@ -134,14 +127,15 @@ def description_fills(df: DataFrame, key: Sequence[str] = ("line_no",)) -> DataF
             .agg(F.max_by("description", "_place").alias("_fill")))
 
 
-def fill_description(df: DataFrame) -> DataFrame:
+def fill_description(df: DataFrame, fills: DataFrame | None = None) -> DataFrame:
     """Fill a null description from the product's last described line, else 'Unknown'.
 
-    The fill table has one row per product; adaptive execution broadcasts it
+    ``fills`` may give the table of :func:`description_fills`, which is
+    otherwise taken from ``df``. It has one row per product; adaptive execution broadcasts it
     when its measured size allows and otherwise shuffles both sides, splitting
     a hot product's partition.
     """
-    fills = description_fills(df).withColumnRenamed("stock_code", "_code")
+    fills = (description_fills(df) if fills is None else fills).withColumnRenamed("stock_code", "_code")
     joined = df.join(fills, df["stock_code"].eqNullSafe(fills["_code"]), "left")
     return (joined.withColumn("description",
                               F.coalesce(F.col("description"), F.col("_fill"), F.lit(UNKNOWN)))
@@ -174,7 +168,7 @@ def unparseable_lines(lines: DataFrame) -> DataFrame:
     return parse_timestamps(lines).filter(~F.col("valid")).drop("valid", "invoice_ts")
 
 
-def clean_sales(lines: DataFrame, describe: bool = True, key: Sequence[str] = ("line_no",)) -> DataFrame:
+def clean_sales(lines: DataFrame, key: Sequence[str] = ("line_no",)) -> DataFrame:
     """Clean sales lines from raw lines; copies of a line (same ``line_no``) count once.
 
     The full rows are de-duplicated once, after every filter, so only
@@ -182,26 +176,25 @@ def clean_sales(lines: DataFrame, describe: bool = True, key: Sequence[str] = ("
     histogram of distinct ``(quantity, price)`` pairs over de-duplicated
     lines, and enter the plan as literal bounds. Description fills read the fenced rows with
     their copies: identical copies cannot change a product's latest described
-    line, so no de-duplication is needed there. Without ``describe`` missing
-    descriptions stay null, which saves that pass where they aren't used.
+    line, so no de-duplication is needed there.
+
+    ``lines`` may lack any of invoice, stock code, description, customer and
+    country; the result then lacks them too, and no work is done for them.
 
     ``key`` names the columns that tell lines apart and put them in order, for
     lines from several files whose numbers start anew; they come first in the result.
     """
-    columns = [*key, *(name for name in CLEAN_COLUMNS if name not in key)]
     parsed = parse_timestamps(lines).filter(F.col("valid")).drop("valid", "invoice_date")
     valid = drop_invalid_lines(parsed)
     q_bounds, p_bounds = amount_bounds(valid, key)
     kept = valid.filter(between_bounds("quantity", q_bounds) & between_bounds("price", p_bounds))
-    rows = fill_customer(kept.distinct())
-    if not describe:
-        return add_time_parts(add_revenue(rows)).select(*columns)
-    fills = description_fills(kept, key).withColumnRenamed("stock_code", "_code")
-    joined = rows.join(fills, rows["stock_code"].eqNullSafe(fills["_code"]), "left")
-    filled = (joined.withColumn("description",
-                                F.coalesce(F.col("description"), F.col("_fill"), F.lit(UNKNOWN)))
-              .drop("_code", "_fill"))
-    return add_time_parts(add_revenue(filled)).select(*columns)
+    rows = kept.distinct()
+    if "customer_id" in rows.columns:
+        rows = fill_customer(rows)
+    if "description" in rows.columns:
+        rows = fill_description(rows, description_fills(kept, key))
+    clean = add_time_parts(add_revenue(rows))
+    return clean.select(*key, *(name for name in CLEAN_COLUMNS if name in clean.columns and name not in key))
 
 
 #: What can become of a raw line, in the order of the cleaning steps.

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import features
-from tillwise.plans.sales import clean_amounts
+from tillwise.plans.sales import clean_lines
 from tillwise.sources import feeds, tables
 
 
 def series(spark: SparkSession, folder: str) -> DataFrame:
-    return features.daily_series(clean_amounts(spark, folder))
+    return features.daily_series(clean_lines(spark, folder, ["stock_code"]))
 
 
 def competitor_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import cleaning
 from tillwise.session import output_dir
 from tillwise.sources.tables import distinct_lines, read_invoice_lines, read_lines
 
+#: Columns of a line that reports can do without.
+TEXT_COLUMNS = ("invoice", "stock_code", "description", "customer_id", "country")
 
-def clean_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean sales lines of the folder's invoice lines (copies are removed inside)."""
-    return cleaning.clean_sales(read_invoice_lines(spark, folder))
 
+def clean_lines(spark: SparkSession, folder: str, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Clean sales lines of the folder's invoice lines (copies are removed inside).
 
-def clean_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean sales lines whose missing descriptions stay null, for reports that don't show them."""
-    return cleaning.clean_sales(read_invoice_lines(spark, folder), describe=False)
+    ``columns`` names the text columns that are needed beside the line's number,
+    time and amounts; no other is read or shuffled. Descriptions need stock codes.
+    """
+    return cleaning.clean_sales(read_invoice_lines(spark, folder).select(
+        "line_no", "quantity", "invoice_date", "price", *columns))
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import rfm
-from tillwise.plans.sales import clean_amounts, clean_lines
+from tillwise.plans.sales import TEXT_COLUMNS, clean_lines
 from tillwise.session import checkpoint_dir, output_dir
 from tillwise.sources.exports import write_csv_folder, write_single_csv
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_segmentation(clean_amounts(spark, folder))
+    return rfm.rfm_segmentation(clean_lines(spark, folder, ["invoice", "customer_id"]))
 
 
 def rfm_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.rfm_metrics(clean_amounts(spark, folder))
+    return rfm.rfm_metrics(clean_lines(spark, folder, ["invoice", "customer_id"]))
 
 
 def rfm_segmentation(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +50,10 @@ def action_table(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.action_table(customer_segments(spark, folder))
 
 
-def _labelled(spark: SparkSession, folder: str) -> DataFrame:
+def _labelled(spark: SparkSession, folder: str, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
+    """Clean lines with their customer's segment."""
     checkpoint_dir(spark)
-    clean = clean_lines(spark, folder).checkpoint()
+    clean = clean_lines(spark, folder, columns).checkpoint()
     return rfm.label_lines(clean, rfm.rfm_segmentation(clean))
 
 
@@ -59,19 +62,20 @@ def label_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.segment_revenue_by_month(_labelled(spark, folder))
+    return rfm.segment_revenue_by_month(_labelled(spark, folder, ["invoice", "customer_id"]))
 
 
 def revenue_by_country_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.revenue_by_country_segment(_labelled(spark, folder))
+    return rfm.revenue_by_country_segment(_labelled(spark, folder, ["invoice", "customer_id", "country"]))
 
 
 def top_products_by_segment(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.top_products_by_segment(_labelled(spark, folder))
+    return rfm.top_products_by_segment(_labelled(
+        spark, folder, ["invoice", "stock_code", "description", "customer_id"]))
 
 
 def segment_summary_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm.segment_summary_by_country(clean_amounts(spark, folder))
+    return rfm.segment_summary_by_country(clean_lines(spark, folder, ["invoice", "customer_id", "country"]))
 
 
 def export_segment_summary(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import trends
 from tillwise.plans.demand import daily_series
-from tillwise.plans.sales import clean_amounts
+from tillwise.plans.sales import clean_lines
 from tillwise.sources.tables import distinct_lines, read_invoice_lines
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return trends.customer_cohort_retention(clean_amounts(spark, folder))
+    return trends.customer_cohort_retention(clean_lines(spark, folder, ["customer_id"]))
 
 
 def returns_rate(spark: SparkSession, folder: str) -> DataFrame:
