@@ -44,9 +44,12 @@ def test_every_close_pair_shares_an_anchor_that_is_home_to_one(spark):
 
 def test_links_connect_what_brute_force_connects(spark):
     rng = np.random.default_rng(3)
-    near = rng.integers(0, 1 << 62, 8)[:, None] ^ (1 << rng.integers(0, 62, (8, 40))) ^ (
-        1 << rng.integers(0, 62, (8, 40)))
-    values = np.unique(np.concatenate([near.ravel(), rng.integers(0, 1 << 62, 50)]))
+    bits = np.uint64(1) << np.arange(64, dtype=np.uint64)
+    drawn = rng.integers(0, 1 << 64, 58, dtype=np.uint64)
+    near = drawn[:8, None] ^ rng.choice(bits, (8, 40)) ^ rng.choice(bits, (8, 40))
+    # Two pairs that differ in the sign bit and in one or two others.
+    signs = drawn[8:10] ^ bits[63] ^ np.array([1, 6], dtype=np.uint64)
+    values = np.unique(np.concatenate([near.ravel(), drawn[8:], signs]).view(np.int64))
     root = {int(v): int(v) for v in values}
 
     def find(v):
@@ -55,7 +58,7 @@ def test_links_connect_what_brute_force_connects(spark):
         return v
 
     for a in values:
-        for b in values[np.bitwise_count(values ^ a) <= 3]:
+        for b in values[np.bitwise_count((values ^ a).view(np.uint64)) <= 3]:
             low, high = sorted((find(int(a)), find(int(b))))
             root[high] = low
     links = fingerprint_links(spark.createDataFrame([(int(v),) for v in values], "fingerprint long"))

@@ -85,7 +85,8 @@ def linked(left: np.ndarray) -> tuple[list[int], list[int]]:
         root, left = left[0], left[1:]
         reached = [root]
         while reached and len(left):
-            near = np.bitwise_count(left ^ reached.pop()) <= MAX_BITS
+            # Of signed values, the bits of the absolute value would be counted.
+            near = np.bitwise_count((left ^ reached.pop()).view(np.uint64)) <= MAX_BITS
             if near.any():
                 found, left = left[near].tolist(), left[~near]
                 reached += found
