@@ -1,30 +1,37 @@
 """Toxicity scores from the nearest labelled examples.
 
-A bounded sample of labelled documents becomes TF-IDF vectors over the words
-that tell toxic from other examples. A document's score is the label average of
-its most similar examples, weighted by their cosine, and the examples
-themselves are the evidence. The search is exact: examples lie in blocks, each
-word keeps its largest weight in every block, and a block is skipped only if
-those weights cannot lift any of its examples among the nearest.
+A bounded sample of labelled documents becomes TF-IDF vectors over all their
+words. A word also weighs by its chi-square statistic, the squared number of
+standard errors between its frequencies in toxic and in other examples, so
+words that tell little count little, but none is left out. A document's score
+is the label average of its most similar examples, weighted by their cosine,
+and the examples themselves are the evidence.
+
+The search is exact. One matrix product covers the most common words of many
+texts, an inverted index all others; the cosines of the best examples are then
+summed again in double precision, so ties don't depend on rounding.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
-#: Labelled documents to learn from, and words to describe them by, at most.
-MAX_EXAMPLES, MAX_WORDS = 20_000, 256
-#: A word must be more frequent in toxic examples by so many standard errors.
-MIN_Z = 5.0
-NEIGHBOURS, BLOCK, EVIDENCE = 25, 64, 3
+#: Labelled documents to learn from, at most.
+MAX_EXAMPLES = 20_000
+#: Words whose weights are held as a matrix, and texts compared at once.
+COMMON, TEXTS = 512, 256
+#: More than the single-precision error of a cosine.
+SLACK = 1e-5
+NEIGHBOURS, EVIDENCE = 25, 3
 #: Similarity that the overall label rate has in each vote.
 PRIOR = 1.0
 WORD = re.compile(r"[^\W\d_]+")
@@ -32,78 +39,150 @@ WORD = re.compile(r"[^\W\d_]+")
 SCORED = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 
 
-@F.pandas_udf(ArrayType(StringType()))
-def distinct_words(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: list(set(WORD.findall(text.lower()))))
+def word_counts(text: str) -> Counter[str]:
+    return Counter(WORD.findall(text.lower()))
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions in all spans, one span after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Examples:
-    """Labelled vectors in an inverted index with the largest weight of each word and block."""
+    """Labelled vectors, one after the other in ``numbers`` (of words) and ``values``."""
 
-    def __init__(self, weights: dict[str, float], examples: list[tuple[int, int, dict[str, int]]],
+    def __init__(self, weights: dict[str, float], examples: Iterable[tuple[int, int, dict[str, int]]],
                  rate: float):
-        """``weights``: inverse document frequencies; ``examples``: id, label, word counts."""
-        self.words = {word: at for at, word in enumerate(weights)}
-        self.idf = np.array(list(weights.values()))
-        vectors = sorted(((self.vector(counts), doc_id, toxic) for doc_id, toxic, counts in examples
-                          if counts), key=lambda x: (*x[0][0][np.argsort(-x[0][1])], -1, x[1]))
-        blocks = max(1, -(-len(vectors) // BLOCK))
-        self.postings = np.zeros((len(self.words), blocks, BLOCK), dtype=np.float32)
-        for at, ((words, values), _, _) in enumerate(vectors):
-            self.postings[words, at // BLOCK, at % BLOCK] = values
-        self.largest = self.postings.max(axis=2, initial=0)
-        self.ids = np.array([doc_id for _, doc_id, _ in vectors], dtype=np.int64)
-        self.toxic = np.array([toxic for _, _, toxic in vectors], dtype=np.int64)
-        blank = [toxic for _, toxic, counts in examples if not counts]
+        """``weights``: above 0, of common words first for speed; ``examples``: id, label, word counts."""
+        self.names = " ".join(weights)
+        self.weights = np.array(list(weights.values()))
+        numbers, values, labelled, blank = [], [], [], []
+        for doc_id, toxic, counts in examples:
+            found, lengths = self.vector(counts)
+            if len(found):
+                numbers.append(found)
+                values.append(lengths.astype(np.float32))
+                labelled.append((doc_id, toxic))
+            else:
+                blank.append(toxic)
+        self.numbers = np.concatenate([np.empty(0, dtype=np.int32), *numbers])
+        self.values = np.concatenate([np.empty(0, dtype=np.float32), *values])
+        self.starts = np.cumsum([0, *map(len, numbers)])
+        self.ids, self.toxic = np.array(labelled, dtype=np.int64).reshape(-1, 2).T
         self.rate = rate
         self.blank = (sum(blank) + rate) / (len(blank) + 1)
-        self.known: dict[tuple, tuple] = {}
+        # Built again where texts are scored: it takes far more memory than the names.
+        self.__dict__.pop("words", None)
+
+    @cached_property
+    def words(self) -> dict[str, int]:
+        """The number of each word."""
+        return {word: at for at, word in enumerate(self.names.split())}
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers and weights of length one."""
-        words = np.array([self.words[word] for word in counts])
-        values = (1 + np.log(list(counts.values()))) * self.idf[words]
-        return words, values / np.linalg.norm(values)
+        """Numbers of the known words, and their weights of length one."""
+        numbers = np.fromiter(map(self.words.get, counts, repeat(-1)), np.int32, len(counts))
+        known = numbers >= 0
+        numbers = numbers[known]
+        values = (1 + np.log(np.fromiter(counts.values(), float, len(counts))[known])) * self.weights[numbers]
+        return numbers, values / np.sqrt(values @ values)
+
+    @cached_property
+    def index(self) -> tuple[np.ndarray, ...]:
+        """Matrix of the first COMMON words by example; start, place and value of all other postings."""
+        places = np.repeat(np.arange(len(self.ids)), np.diff(self.starts))
+        common = self.numbers < COMMON
+        matrix = np.zeros((min(COMMON, len(self.weights)), len(self.ids)), dtype=np.float32)
+        matrix[self.numbers[common], places[common]] = self.values[common]
+        order = np.flatnonzero(~common)
+        order = order[np.argsort(self.numbers[order], kind="stable")]
+        sizes = np.bincount(self.numbers[order], minlength=len(self.weights))
+        return matrix, np.cumsum([0, *sizes]), places[order], self.values[order]
+
+    @cached_property
+    def spread(self) -> np.ndarray:
+        """Room for one text's weights by word number; zeros between uses."""
+        return np.zeros(len(self.weights))
 
     def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples that share a word; ties by place."""
-        words, values = self.vector(counts)
-        bounds = values @ self.largest[words]
-        places, cosines = np.empty(0, dtype=np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            full = len(cosines) == NEIGHBOURS
-            if bounds[block] <= 0 or full and bounds[block] < cosines[-1] - 1e-6:
-                break
-            found = values @ self.postings[words, block]
-            here = np.flatnonzero(found > 0)
-            places = np.concatenate([places, here + block * BLOCK])
-            cosines = np.concatenate([cosines, found[here]])
-            best = np.lexsort((places, -cosines.round(6)))[:NEIGHBOURS]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def score(self, text: str) -> tuple[float, list[tuple[int, float, int]]]:
-        counts = Counter(word for word in WORD.findall(text.lower()) if word in self.words)
-        if not counts:
-            return self.blank, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.known:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            places, cosines = self.nearest(dict(key))
-            votes = cosines @ self.toxic[places] + PRIOR * self.rate
-            top = places[:EVIDENCE]
-            self.known[key] = (float(votes / (cosines.sum() + PRIOR)), list(zip(
-                self.ids[top].tolist(), cosines[:EVIDENCE].tolist(), self.toxic[top].tolist())))
-        return self.known[key]
+        return next(self.nearest_each([counts]))
+
+    def nearest_each(self, texts: list[dict[str, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        matrix, starts, places, weights = self.index
+        vectors = [self.vector(counts) for counts in texts]
+        queries = np.zeros((len(texts), len(matrix)), dtype=np.float32)
+        for query, (numbers, values) in zip(queries, vectors):
+            common = numbers < COMMON
+            query[numbers[common]] = values[common]
+        for (numbers, values), near in zip(vectors, queries @ matrix):
+            rare = numbers[numbers >= COMMON]
+            sizes = starts[rare + 1] - starts[rare]
+            at = spans(starts[rare], sizes)
+            near += np.bincount(places[at], np.repeat(values[numbers >= COMMON], sizes) * weights[at], len(near))
+            yield self._best(numbers, values, near)
+
+    def _best(self, numbers: np.ndarray, values: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] - SLACK if len(near) > NEIGHBOURS else 0
+        places = np.flatnonzero((near >= least) & (near > 0))
+        sizes = self.starts[places + 1] - self.starts[places]
+        at = spans(self.starts[places], sizes)
+        self.spread[numbers] = values
+        cosines = np.add.reduceat(self.spread[self.numbers[at]] * self.values[at], np.cumsum(sizes) - sizes)
+        self.spread[numbers] = 0
+        best = np.lexsort((places, -cosines.round(6)))[:NEIGHBOURS]
+        return places[best], cosines[best]
+
+    def score(self, texts: list[str]) -> Iterator[tuple[float, list[tuple[int, float, int]]]]:
+        """Score and evidence of each text."""
+        for first in range(0, len(texts), TEXTS):
+            for places, cosines in self.nearest_each([word_counts(text) for text in texts[first:first + TEXTS]]):
+                if not len(places):
+                    yield self.blank, []
+                    continue
+                votes = cosines @ self.toxic[places] + PRIOR * self.rate
+                top = places[:EVIDENCE]
+                yield float(votes / (cosines.sum() + PRIOR)), list(zip(
+                    self.ids[top].tolist(), cosines[:EVIDENCE].tolist(), self.toxic[top].tolist()))
+
+
+def learn(labelled: Iterable[tuple[int, int, str]]) -> Examples:
+    """Examples from ids, labels (0 or 1) and texts."""
+    words: dict[str, int] = {}
+    read: deque[tuple[int, int, np.ndarray, np.ndarray]] = deque()
+    for doc_id, toxic, text in labelled:
+        counts = word_counts(text)
+        read.append((doc_id, toxic, np.array([words.setdefault(word, len(words)) for word in counts], dtype=np.int32),
+                     np.array(list(counts.values()), dtype=np.int32)))
+    if not read:
+        return Examples({}, [], 0.5)
+    having, sizes = np.zeros((2, len(words))), np.zeros(2)
+    for _, toxic, numbers, _ in read:
+        having[toxic, numbers] += 1
+        sizes[toxic] += 1
+    share = (having.sum(axis=0) + 1) / (len(read) + 2)
+    (other, hits), (others, toxics) = having, np.maximum(sizes, 1)
+    chi_square = (hits / toxics - other / others) ** 2 / (share * (1 - share) * (1 / toxics + 1 / others))
+    weights = chi_square * (np.log((1 + len(read)) / (1 + having.sum(axis=0))) + 1)
+    rate, names = float(sizes[1] / len(read)), list(words)
+    words.clear()
+    common_first = np.argsort(-having.sum(axis=0), kind="stable")
+
+    def examples() -> Iterator[tuple[int, int, dict[str, int]]]:
+        while read:
+            doc_id, toxic, numbers, counts = read.popleft()
+            yield doc_id, toxic, {names[at]: n for at, n in zip(numbers.tolist(), counts.tolist())}
+
+    return Examples({names[at]: float(weights[at]) for at in common_first.tolist() if weights[at]}, examples(), rate)
 
 
 def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
     """Learn from at most ``max_examples`` labelled documents, picked by a hash of their ids.
 
     Rows without an id or label don't count; an id labelled twice is toxic if
-    either row says so. What reaches the driver is bounded by ``max_examples``
-    and MAX_WORDS. Without labelled documents, every score is one half.
+    either row says so. The texts of these documents reach the driver, part by
+    part, and nothing else does. Without labelled documents, every score is one
+    half.
     """
     picked = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -111,29 +190,9 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
              .join(F.broadcast(picked), "doc_id")
              .select("doc_id", "toxic", "text").persist())
-    sizes = {row["toxic"]: row["count"] for row in texts.groupBy("toxic").count().collect()}
-    toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    if not toxic + other:
-        texts.unpersist()
-        return Examples({}, [], 0.5)
-    share = F.expr(f"(hits + others) / {toxic + other}D")
-    words = (texts.select("toxic", F.explode(distinct_words("text")).alias("word"))
-             .groupBy("word").agg(F.sum("toxic").alias("hits"), F.sum(1 - F.col("toxic")).alias("others"))
-             .withColumn("z", (F.col("hits") / max(toxic, 1) - F.col("others") / max(other, 1))
-                         / F.sqrt(share * (1 - share) * (1 / max(toxic, 1) + 1 / max(other, 1)) + 1e-12))
-             .where(F.col("z") >= MIN_Z).orderBy(F.desc("z"), "word").limit(MAX_WORDS).collect())
-    weights = {row["word"]: float(np.log((1 + toxic + other) / (1 + row["hits"] + row["others"])) + 1)
-               for row in words}
-
-    @F.pandas_udf(ArrayType(StringType()))
-    def known_words(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: [w for w in WORD.findall(text.lower()) if w in weights])
-
-    examples = [(row["doc_id"], row["toxic"], Counter(row["words"]))
-                for row in texts.select("doc_id", "toxic", known_words("text").alias("words"))
-                .orderBy("doc_id").toLocalIterator()]
+    examples = learn(texts.orderBy("doc_id", "text").toLocalIterator())
     texts.unpersist()
-    return Examples(weights, examples, toxic / (toxic + other))
+    return examples
 
 
 def score_toxicity(documents: DataFrame, examples: Examples, into: str = "toxicity") -> DataFrame:
@@ -147,7 +206,6 @@ def score_toxicity(documents: DataFrame, examples: Examples, into: str = "toxici
     @F.pandas_udf(SCORED)
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([shared.value.score(text) for text in texts],
-                               columns=["score", "evidence"])
+            yield pd.DataFrame(shared.value.score(texts.tolist()), columns=["score", "evidence"])
 
     return documents.withColumn(into, scores(F.coalesce("text", F.lit(""))))
