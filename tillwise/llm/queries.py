@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import (decontamination, mixing, quality_rules, secret_scan, sharding, simhash,
-                          token_counts, toxicity)
+from tillwise.llm import (decontamination, mixing, quality_rules, repeated_passages, secret_scan, sharding, simhash,
+                          token_alignment, token_counts, toxicity)
 from tillwise.llm.rows import documents
 
 SHARDS = 24
@@ -94,3 +94,19 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in all documents."""
     return secret_scan.secret_report(documents(spark, folder))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents that repeat an earlier passage, and a digest of the rest."""
+    texts = documents(spark, folder).select("doc_id", "text")
+    return repeated_passages.cut_repeats(texts).select(
+        "doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of all documents by two tokenizers, and a digest of how they group."""
+    paths = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+             for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return token_alignment.align_tokens(documents(spark, folder), *paths).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", groups.alias("groups_sha256"))
