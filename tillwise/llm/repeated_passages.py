@@ -1,7 +1,7 @@
 r"""Passages of twenty words or more that already occurred are cut from texts.
 
 A window is 20 consecutive words. Its minimiser is the smallest hash among its
-runs of four words, so equal windows have equal minimisers. Consecutive windows
+runs of three words, so equal windows have equal minimisers. Consecutive windows
 that share one travel as a single string of words, a super-k-mer, to the bucket
 of that minimiser. There all windows are sorted, equal ones are compared word
 for word, and every window but the first of its kind is reported.
@@ -16,25 +16,25 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import compress, count
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tillwise.llm.rows import materialise, stretches
+from tillwise.llm.rows import materialise, pack, stretches, unpack
 
-WINDOW, SEED_WORDS = 20, 4
+WINDOW, SEED_WORDS = 20, 3
 #: Bytes of text handled at once, and bytes of strings that a bucket is planned for.
 STRETCH, BUCKET = 1 << 23, 1 << 23
 #: A bucket with more bytes of strings than this is taken apart.
 BUCKET_LIMIT = 1 << 27
 #: Odd numbers that spread the bits of a hash.
-MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 #: Stands for a missing doc_id, which comes before all others.
 NO_ID = -(1 << 63)
 
@@ -43,6 +43,7 @@ PARCEL_ARROW = pa.schema([("bucket", pa.int64()), ("strings", pa.binary()), ("pl
 FOUND = "doc_id long, text_key long, start long, stop long, window binary"
 FOUND_ARROW = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()),
                          ("stop", pa.int64()), ("window", pa.binary())])
+CUT = StructType().add("n_words", LongType()).add("n_removed", LongType()).add("kept", StringType())
 #: What a super-k-mer is sent with: minimiser, document, first word, number of words.
 PLACE = np.dtype([("minimiser", "<u8"), ("doc_id", "<i8"), ("text_key", "<i8"), ("start", "<i8"), ("size", "<i8")])
 
@@ -124,15 +125,18 @@ def parcels(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
         for part in np.split(order, firsts[1:]) if len(order) else []:
             own = bucket[part[0]]
             text = b"\n".join([strings[at] for at in part.tolist()]) if own >= 0 else b""
-            rows.append({"bucket": int(own), "strings": pa.compress(text, "zstd", asbytes=True),
-                         "places": pa.compress(places[part].tobytes(), "zstd", asbytes=True)})
+            rows.append({"bucket": int(own), "strings": pack(text), "places": pack_places(places[part])})
         yield pa.RecordBatch.from_pylist(rows, PARCEL_ARROW)
 
 
-def unpack(parcel: dict) -> tuple[bytes, np.ndarray]:
-    text, places = (pa.CompressedInputStream(pa.BufferReader(parcel[name]), "zstd").read()
-                    for name in ("strings", "places"))
-    return text, np.frombuffer(places, dtype=PLACE)
+def pack_places(places: np.ndarray) -> bytes:
+    """Column by column, which takes less room."""
+    return pack(b"".join(places[name].tobytes() for name in PLACE.names))
+
+
+def unpack_places(packed: pa.Buffer) -> np.ndarray:
+    columns = np.frombuffer(unpack(packed), dtype=np.int64).reshape(len(PLACE.names), -1)
+    return np.rec.fromarrays(columns, dtype=PLACE)
 
 
 def equal_rows(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -199,11 +203,11 @@ def search(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordB
             texts, places = zip(*held)
             yield repeats(b"\n".join(texts), np.concatenate(places))
 
-    for parcel in (row for batch in batches for row in batch.to_pylist()):
-        if parcel["bucket"] != bucket:
+    for number, strings, packed in (row for batch in batches for row in zip(*batch.columns)):
+        if number.as_py() != bucket:
             yield from finish()
-            held, size, bucket = [], 0, parcel["bucket"]
-        text, places = unpack(parcel)
+            held, size, bucket = [], 0, number.as_py()
+        text, places = unpack(strings.as_buffer()), unpack_places(packed.as_buffer())
         if bucket < 0:
             yield runs(places["doc_id"], places["text_key"], places["start"], places["start"] + places["size"])
             continue
@@ -231,20 +235,27 @@ def repeated_spans(documents: DataFrame, limit: int = BUCKET_LIMIT) -> DataFrame
     return found.where("window IS NULL").unionByName(single).drop("window")
 
 
-@F.pandas_udf(StructType().add("n_words", LongType()).add("n_removed", LongType()).add("kept", StringType()))
-def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, taken in zip(texts, spans):
-        words = text.encode("utf-8", "surrogatepass").split()
-        total = len(words)
-        if taken is not None:
-            gone = np.zeros(total + 1, dtype=np.int64)
-            for span in taken:
-                gone[span["start"]] += 1
-                gone[span["stop"]] -= 1
-            words = [word for word, inside in zip(words, np.cumsum(gone).tolist()) if not inside]
-        rows.append((total, total - len(words), b" ".join(words).decode("utf-8", "surrogatepass")))
-    return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
+def cut_texts(batches: Iterator[pa.RecordBatch], text: int, kept: list[int]) -> Iterator[pa.RecordBatch]:
+    """The columns ``kept`` of each row, and what is left of its text without the spans in the last column."""
+    for batch in (part for whole in batches for part in stretches(whole, text, STRETCH)):
+        lists = batch.columns[-1]
+        starts, stops = (pc.struct_field(lists.flatten(), name).to_numpy() for name in ("start", "stop"))
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()).tolist()
+        totals, left, first = [], [], 0
+        for value, last in zip(batch.columns[text], ends):
+            words = (value.as_py() or "").encode().split()
+            totals.append(len(words))
+            if last > first:
+                gone = np.bincount(starts[first:last], minlength=len(words) + 1) - np.bincount(
+                    stops[first:last], minlength=len(words) + 1)
+                words = list(compress(words, (np.cumsum(gone[:-1]) == 0).tolist()))
+            totals.append(totals[-1] - len(words))
+            left.append(b" ".join(words))
+            first = last
+        cut = pa.StructArray.from_arrays([pa.array(totals[::2], pa.int64()), pa.array(totals[1::2], pa.int64()),
+                                          pa.array(left, pa.binary()).cast(pa.string())], ["n_words", "n_removed", "kept"])
+        yield pa.RecordBatch.from_arrays([*(batch.columns[at] for at in kept), cut],
+                                         [*(batch.schema.names[at] for at in kept), "cut"])
 
 
 def cut_repeats(documents: DataFrame, into: str = "cut", limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -259,11 +270,12 @@ def cut_repeats(documents: DataFrame, into: str = "cut", limit: int = BUCKET_LIM
     rows, whose windows start at the same place, stay alike. A column named
     ``into`` is replaced, all others are kept.
     """
-    names = documents.columns
     spans = repeated_spans(documents, limit).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("start", "stop")).alias("spans"))
-    keyed = documents.select(F.struct(*(F.col(f"`{name}`") for name in names)).alias("row"))
+    keyed = documents.select(F.struct("*").alias("row"))
     id_ = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(NO_ID))
     joined = keyed.join(spans, (id_ == spans["doc_id"]) & (F.xxhash64("row.text") == spans["text_key"]), "left")
-    return joined.select(*(F.col(f"row.`{name}`") for name in names if name != into),
-                         cut(F.coalesce("row.text", F.lit("")), F.col("spans")).alias(into))
+    names, text = documents.columns, documents.columns.index("text")
+    kept = [at for at, name in enumerate(names) if name != into]
+    schema = StructType([documents.schema[at] for at in kept]).add(into, CUT)
+    return joined.select("row.*", "spans").mapInArrow(lambda batches: cut_texts(batches, text, kept), schema)

@@ -29,9 +29,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stretches(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``limit`` bytes of text, one row at least."""
-    ends = np.cumsum(pc.binary_length(batch[text]).to_numpy(zero_copy_only=False), dtype=np.int64)
+def stretches(batch: pa.RecordBatch, text: str | int, limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``limit`` bytes of the column ``text``, one row at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < batch.num_rows:
         last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + limit, "right")))
@@ -39,6 +39,15 @@ def stretches(batch: pa.RecordBatch, text: str, limit: int) -> Iterator[pa.Recor
         first = last
 
 
+def pack(data: bytes) -> bytes:
+    """Compress what Python tasks send each other."""
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True) if data else b""
+
+
+def unpack(packed: pa.Buffer) -> bytes:
+    return pa.CompressedInputStream(pa.BufferReader(packed), "zstd").read() if len(packed) else b""
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z alone; other capitals stay. ASCII texts take the faster built-in."""
     return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(

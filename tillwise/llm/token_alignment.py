@@ -30,11 +30,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.llm.rows import stretches
+from tillwise.llm.rows import pack, stretches, unpack
 from tillwise.session import output_dir
 
 #: Bytes of text aligned together, and merged ends in a piece.
-STRETCH, PIECE = 1 << 24, 1 << 16
+STRETCH, PIECE = 1 << 22, 1 << 16
 #: Words that are encoded as one text.
 JOINED = 128
 #: Above every id of B: a pair of tokens is one number.
@@ -90,6 +90,10 @@ class Tokenizers:
         self.space = [self.b.piece_to_id("▁")]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, table))) for table in (self.a_bytes, self.b_bytes))
 
+        # Every id as text, with what may follow it.
+        self.names = {end: np.array([f"{number}{end}" for number in range(max(len(self.a_bytes), len(self.b_bytes)))],
+                                    dtype=object) for end in ",|;"}
+
     def encode(self, words: list[str]) -> tuple[np.ndarray, ...]:
         """A's ids of all words, their number by word, and the same of B.
 
@@ -171,10 +175,10 @@ def align(words: list[str], both: Tokenizers) -> dict[str, np.ndarray | list[str
     # Groups as text: a's tokens, then b's, which come after all of a's up to the group's end.
     closes_a, closes_b = np.flatnonzero(common_a) + 1, np.flatnonzero(common_b) + 1
     parts = np.empty(len(a) + len(b), dtype=object)
-    parts[np.arange(len(a)) + np.append(0, closes_b)[np.cumsum(common_a) - common_a]] = [
-        f"{token}|" if last else f"{token}," for token, last in zip(a.tolist(), common_a.tolist())]
-    parts[np.arange(len(b)) + closes_a[np.cumsum(common_b) - common_b]] = [
-        f"{token};" if last else f"{token}," for token, last in zip(b.tolist(), common_b.tolist())]
+    parts[np.arange(len(a)) + np.append(0, closes_b)[np.cumsum(common_a) - common_a]] = np.where(
+        common_a, both.names["|"][a], both.names[","][a])
+    parts[np.arange(len(b)) + closes_a[np.cumsum(common_b) - common_b]] = np.where(
+        common_b, both.names[";"][b], both.names[","][b])
     ends, parts = np.cumsum(n_a + n_b).tolist(), parts.tolist()
     return {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(word[common_a], minlength=len(words)),
             "n_links": np.bincount(word[left], minlength=len(words)),
@@ -205,8 +209,9 @@ def align_stretches(batches: Iterator[pa.RecordBatch], a_file: str, b_model: byt
         times = np.repeat(np.bincount(words, minlength=len(aligned["n_a"])), aligned["n_links"])
         pairs, aligned["pairs"] = np.unique(aligned["pairs"], return_inverse=True)
         counts = np.bincount(aligned["pairs"], times, len(pairs)).astype(np.int64)
+        aligned["pairs"] = aligned["pairs"].astype(np.int32)
         packed = pickle.dumps((batch["doc_id"], sizes, words, aligned), protocol=5)
-        yield pa.RecordBatch.from_pylist([{"block": next(blocks), "packed": pa.compress(packed, "zstd", asbytes=True),
+        yield pa.RecordBatch.from_pylist([{"block": next(blocks), "packed": pack(packed),
                                            "pairs": pairs, "counts": counts}], BLOCKS_ARROW)
 
 
@@ -216,8 +221,7 @@ def finish(block: pa.Table, counted: pa.Table) -> pa.Table:
     order = np.argsort(counted["place"].to_numpy())
     n, best = (counted[name].to_numpy()[order] for name in ("n", "best"))
     for packed in block["packed"]:
-        doc_id, sizes, words, aligned = pickle.loads(
-            pa.CompressedInputStream(pa.BufferReader(packed.as_buffer()), "zstd").read())
+        doc_id, sizes, words, aligned = pickle.loads(unpack(packed.as_buffer()))
         aligned["count_sum"], aligned["n_best"] = (totals(values[aligned["pairs"]], aligned["n_links"])
                                                    for values in (n, best.astype(np.int64)))
         texts, ends = [aligned["groups"][word] for word in words.tolist()], np.cumsum(sizes).tolist()
