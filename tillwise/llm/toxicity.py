@@ -14,15 +14,11 @@ summed again in double precision, so ties don't depend on rounding.
 
 from __future__ import annotations
 
-import re
-from collections import Counter, deque
-from collections.abc import Iterable, Iterator
-from functools import cached_property
-from itertools import repeat
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents to learn from, at most.
@@ -34,13 +30,14 @@ SLACK = 1e-5
 NEIGHBOURS, EVIDENCE = 25, 3
 #: Similarity that the overall label rate has in each vote.
 PRIOR = 1.0
-WORD = re.compile(r"[^\W\d_]+")
 
 SCORED = "score double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
 
 
-def word_counts(text: str) -> Counter[str]:
-    return Counter(WORD.findall(text.lower()))
+def word_hashes(text: Column) -> Column:
+    """A number for each word, repeats included. Words are lower-cased runs of letters."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+")
+    return F.transform(F.filter(words, lambda word: word != ""), lambda word: F.xxhash64(word))
 
 
 def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -49,94 +46,107 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class Examples:
-    """Labelled vectors, one after the other in ``numbers`` (of words) and ``values``."""
-
-    def __init__(self, weights: dict[str, float], examples: Iterable[tuple[int, int, dict[str, int]]],
-                 rate: float):
-        """``weights``: above 0, of common words first for speed; ``examples``: id, label, word counts."""
-        self.names = " ".join(weights)
-        self.weights = np.array(list(weights.values()))
-        numbers, values, labelled, blank = [], [], [], []
-        for doc_id, toxic, counts in examples:
-            found, lengths = self.vector(counts)
-            if len(found):
-                numbers.append(found)
-                values.append(lengths.astype(np.float32))
-                labelled.append((doc_id, toxic))
-            else:
-                blank.append(toxic)
-        self.numbers = np.concatenate([np.empty(0, dtype=np.int32), *numbers])
-        self.values = np.concatenate([np.empty(0, dtype=np.float32), *values])
-        self.starts = np.cumsum([0, *map(len, numbers)])
-        self.ids, self.toxic = np.array(labelled, dtype=np.int64).reshape(-1, 2).T
-        self.rate = rate
-        self.blank = (sum(blank) + rate) / (len(blank) + 1)
-        # Built again where texts are scored: it takes far more memory than the names.
-        self.__dict__.pop("words", None)
-
-    @cached_property
-    def words(self) -> dict[str, int]:
-        """The number of each word."""
-        return {word: at for at, word in enumerate(self.names.split())}
-
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the known words, and their weights of length one."""
-        numbers = np.fromiter(map(self.words.get, counts, repeat(-1)), np.int32, len(counts))
-        known = numbers >= 0
-        numbers = numbers[known]
-        values = (1 + np.log(np.fromiter(counts.values(), float, len(counts))[known])) * self.weights[numbers]
-        return numbers, values / np.sqrt(values @ values)
+    """Labelled vectors, as flat arrays that every Python worker loads as they are.
+
+    ``numbers`` (of words, the most common ones first) and ``values`` hold one
+    example after the other; ``places`` and ``weights`` hold the same by word.
+    """
 
-    @cached_property
-    def index(self) -> tuple[np.ndarray, ...]:
+    def __init__(self, ids: np.ndarray, toxic: np.ndarray, texts: np.ndarray, words: list[np.ndarray]):
+        """Id, label (0 or 1), hash of the text and word hashes of each example."""
+        self.rate = float(toxic.mean()) if len(toxic) else 0.5
+        counted = [np.unique(each, return_counts=True) for each in words]
+        sizes = np.array([len(each) for each, _ in counted], dtype=np.int64)
+        nothing = np.empty(0, dtype=np.int64)
+        terms, numbers = np.unique(np.concatenate([nothing, *(each for each, _ in counted)]), return_inverse=True)
+        times = np.concatenate([nothing, *(n for _, n in counted)])
+        having = np.stack([np.bincount(numbers[np.repeat(toxic == label, sizes)], minlength=len(terms))
+                           for label in (0, 1)])
+        weights = self.word_weights(having, np.array([(toxic == 0).sum(), (toxic == 1).sum()]))
+        # Words that tell nothing go; the others are numbered by how common they are.
+        order = np.argsort(np.where(weights > 0, -having.sum(axis=0), 1), kind="stable")[:np.count_nonzero(weights)]
+        place = np.full(len(terms), -1, dtype=np.int32)
+        place[order] = np.arange(len(order))
+        self.terms, self.number, self.word_weight = terms[place >= 0], place[place >= 0], weights[order]
+        owner, numbers = np.repeat(np.arange(len(sizes)), sizes), place[numbers]
+        owner, times, numbers = (each[numbers >= 0] for each in (owner, times, numbers))
+        sizes = np.bincount(owner, minlength=len(sizes))
+        blank = sizes == 0
+        self.blank = float((toxic[blank].sum() + self.rate) / (blank.sum() + 1))
+        self.ids, self.toxic, self.texts = ids[~blank], toxic[~blank], texts[~blank]
+        self.starts, self.numbers = np.append(0, np.cumsum(sizes[~blank])), numbers
+        values = (1 + np.log(times)) * self.word_weight[numbers]
+        lengths = np.sqrt(np.add.reduceat(values ** 2, self.starts[:-1])) if len(values) else values
+        self.values = (values / np.repeat(lengths, sizes[~blank])).astype(np.float32)
+        self.index()
+
+    @staticmethod
+    def word_weights(having: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Inverse document frequency times chi-square, of words in ``having`` examples of each label."""
+        total, (other, hits), (others, toxics) = sizes.sum(), having, np.maximum(sizes, 1)
+        share = (having.sum(axis=0) + 1) / (total + 2)
+        chi_square = (hits / toxics - other / others) ** 2 / (share * (1 - share) * (1 / toxics + 1 / others))
+        return chi_square * (np.log((1 + total) / (1 + having.sum(axis=0))) + 1)
+
+    def index(self) -> None:
         """Matrix of the first COMMON words by example; start, place and value of all other postings."""
-        places = np.repeat(np.arange(len(self.ids)), np.diff(self.starts))
+        places = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.starts))
         common = self.numbers < COMMON
-        matrix = np.zeros((min(COMMON, len(self.weights)), len(self.ids)), dtype=np.float32)
-        matrix[self.numbers[common], places[common]] = self.values[common]
+        self.matrix = np.zeros((min(COMMON, len(self.word_weight)), len(self.ids)), dtype=np.float32)
+        self.matrix[self.numbers[common], places[common]] = self.values[common]
         order = np.flatnonzero(~common)
         order = order[np.argsort(self.numbers[order], kind="stable")]
-        sizes = np.bincount(self.numbers[order], minlength=len(self.weights))
-        return matrix, np.cumsum([0, *sizes]), places[order], self.values[order]
-
-    @cached_property
-    def spread(self) -> np.ndarray:
-        """Room for one text's weights by word number; zeros between uses."""
-        return np.zeros(len(self.weights))
-
-    def nearest(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples that share a word; ties by place."""
-        return next(self.nearest_each([counts]))
-
-    def nearest_each(self, texts: list[dict[str, int]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        matrix, starts, places, weights = self.index
-        vectors = [self.vector(counts) for counts in texts]
-        queries = np.zeros((len(texts), len(matrix)), dtype=np.float32)
+        sizes = np.bincount(self.numbers[order], minlength=len(self.word_weight))
+        self.postings, self.places, self.weights = np.append(0, np.cumsum(sizes)), places[order], self.values[order]
+
+    def vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the known words, and their weights of length one."""
+        words, times = np.unique(words, return_counts=True)
+        if not len(self.terms) or not len(words):
+            return np.empty(0, dtype=np.int32), np.empty(0)
+        at = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
+        known = self.terms[at] == words
+        numbers = self.number[at[known]]
+        values = (1 + np.log(times[known])) * self.word_weight[numbers]
+        return numbers, values / np.sqrt(values @ values)
+
+    def nearest(self, texts: list[tuple[int, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of the nearest examples that share a word with each text; ties by place.
+
+        Texts are given by hash and word hashes. An example with the very text
+        that is asked for is left out: its label must not vote on itself.
+        """
+        vectors = [self.vector(words) for _, words in texts]
+        queries = np.zeros((len(texts), len(self.matrix)), dtype=np.float32)
         for query, (numbers, values) in zip(queries, vectors):
             common = numbers < COMMON
             query[numbers[common]] = values[common]
-        for (numbers, values), near in zip(vectors, queries @ matrix):
-            rare = numbers[numbers >= COMMON]
-            sizes = starts[rare + 1] - starts[rare]
-            at = spans(starts[rare], sizes)
-            near += np.bincount(places[at], np.repeat(values[numbers >= COMMON], sizes) * weights[at], len(near))
+        for (text, _), (numbers, values), near in zip(texts, vectors, queries @ self.matrix):
+            rare = numbers >= COMMON
+            sizes = self.postings[numbers[rare] + 1] - self.postings[numbers[rare]]
+            at = spans(self.postings[numbers[rare]], sizes)
+            near += np.bincount(self.places[at], np.repeat(values[rare], sizes) * self.weights[at], len(near))
+            near[self.texts == text] = 0
             yield self._best(numbers, values, near)
 
     def _best(self, numbers: np.ndarray, values: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] - SLACK if len(near) > NEIGHBOURS else 0
         places = np.flatnonzero((near >= least) & (near > 0))
+        if not len(places):
+            return places, np.empty(0)
         sizes = self.starts[places + 1] - self.starts[places]
         at = spans(self.starts[places], sizes)
-        self.spread[numbers] = values
-        cosines = np.add.reduceat(self.spread[self.numbers[at]] * self.values[at], np.cumsum(sizes) - sizes)
-        self.spread[numbers] = 0
+        order = np.argsort(numbers)
+        found = np.minimum(np.searchsorted(numbers[order], self.numbers[at]), len(numbers) - 1)
+        shared = np.where(numbers[order][found] == self.numbers[at], values[order][found], 0)
+        cosines = np.add.reduceat(shared * self.values[at], np.cumsum(sizes) - sizes)
         best = np.lexsort((places, -cosines.round(6)))[:NEIGHBOURS]
         return places[best], cosines[best]
 
-    def score(self, texts: list[str]) -> Iterator[tuple[float, list[tuple[int, float, int]]]]:
-        """Score and evidence of each text."""
+    def score(self, texts: list[tuple[int, np.ndarray]]) -> Iterator[tuple[float, list[tuple[int, float, int]]]]:
+        """Score and evidence of each text, given by hash and word hashes."""
         for first in range(0, len(texts), TEXTS):
-            for places, cosines in self.nearest_each([word_counts(text) for text in texts[first:first + TEXTS]]):
+            for places, cosines in self.nearest(texts[first:first + TEXTS]):
                 if not len(places):
                     yield self.blank, []
                     continue
@@ -146,66 +156,37 @@ class Examples:
                     self.ids[top].tolist(), cosines[:EVIDENCE].tolist(), self.toxic[top].tolist()))
 
 
-def learn(labelled: Iterable[tuple[int, int, str]]) -> Examples:
-    """Examples from ids, labels (0 or 1) and texts."""
-    words: dict[str, int] = {}
-    read: deque[tuple[int, int, np.ndarray, np.ndarray]] = deque()
-    for doc_id, toxic, text in labelled:
-        counts = word_counts(text)
-        read.append((doc_id, toxic, np.array([words.setdefault(word, len(words)) for word in counts], dtype=np.int32),
-                     np.array(list(counts.values()), dtype=np.int32)))
-    if not read:
-        return Examples({}, [], 0.5)
-    having, sizes = np.zeros((2, len(words))), np.zeros(2)
-    for _, toxic, numbers, _ in read:
-        having[toxic, numbers] += 1
-        sizes[toxic] += 1
-    share = (having.sum(axis=0) + 1) / (len(read) + 2)
-    (other, hits), (others, toxics) = having, np.maximum(sizes, 1)
-    chi_square = (hits / toxics - other / others) ** 2 / (share * (1 - share) * (1 / toxics + 1 / others))
-    weights = chi_square * (np.log((1 + len(read)) / (1 + having.sum(axis=0))) + 1)
-    rate, names = float(sizes[1] / len(read)), list(words)
-    words.clear()
-    common_first = np.argsort(-having.sum(axis=0), kind="stable")
-
-    def examples() -> Iterator[tuple[int, int, dict[str, int]]]:
-        while read:
-            doc_id, toxic, numbers, counts = read.popleft()
-            yield doc_id, toxic, {names[at]: n for at, n in zip(numbers.tolist(), counts.tolist())}
-
-    return Examples({names[at]: float(weights[at]) for at in common_first.tolist() if weights[at]}, examples(), rate)
-
-
 def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
     """Learn from at most ``max_examples`` labelled documents, picked by a hash of their ids.
 
     Rows without an id or label don't count; an id labelled twice is toxic if
-    either row says so. The texts of these documents reach the driver, part by
-    part, and nothing else does. Without labelled documents, every score is one
-    half.
+    either row says so. Eight bytes for each word of these documents reach the
+    driver, and nothing else does. Without labelled documents, every score is
+    one half.
     """
     picked = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    texts = (documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-             .join(F.broadcast(picked), "doc_id")
-             .select("doc_id", "toxic", "text").persist())
-    examples = learn(texts.orderBy("doc_id", "text").toLocalIterator())
-    texts.unpersist()
-    return examples
+    found = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+             .select(F.col("doc_id").cast("long"), "toxic", F.xxhash64("text").alias("text"),
+                     word_hashes(F.col("text")).alias("words")).toArrow().combine_chunks())
+    found = found.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    ids, toxic, texts = (found[name].to_numpy() for name in ("doc_id", "toxic", "text"))
+    return Examples(ids, toxic, texts, [words.values.to_numpy() for words in found["words"]])
 
 
 def score_toxicity(documents: DataFrame, examples: Examples, into: str = "toxicity") -> DataFrame:
     """Add a struct of ``score`` (0 to 1) and ``evidence``, the nearest examples.
 
-    Null and empty texts, like any text without a known word, get the toxic
-    share of such examples. A column named ``into`` is replaced.
+    An example with the same text as a document has no say in its score. Null
+    and empty texts, like any text without a known word, get the toxic share of
+    such examples. A column named ``into`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(examples)
 
     @F.pandas_udf(SCORED)
-    def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame(shared.value.score(texts.tolist()), columns=["score", "evidence"])
+    def scores(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, words in batches:
+            yield pd.DataFrame(shared.value.score(list(zip(texts, words))), columns=["score", "evidence"])
 
-    return documents.withColumn(into, scores(F.coalesce("text", F.lit(""))))
+    return documents.withColumn(into, scores(F.xxhash64("text"), word_hashes(F.col("text"))))
