@@ -78,14 +78,13 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "text_hash", "n_words",
         F.expr(f"concat({', '.join(found)})" if found else
                "CAST(array() AS array<struct<start: int, length: int, run: string>>)").alias("runs")))
-    key = [F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"), F.col("text_hash").alias("_hash")]
-    hits = (scanned.where("size(runs) > 0").select(*key, F.explode("runs").alias("at"))
-            .select("_id", "_hash", "at.*").join(windows, ["length", "run"])
-            .groupBy("_id", "_hash").agg(
+    key = F.struct("doc_id", "text_hash").alias("key")
+    hits = (scanned.where("size(runs) > 0").select(key, F.explode("runs").alias("at"))
+            .select("key", "at.*").join(windows, ["length", "run"])
+            .groupBy("key").agg(
                 F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"),
                 F.sort_array(F.collect_set("item_id")).alias("item_ids")))
-    return (scanned.drop("runs").withColumn("_id", key[0]).withColumn("_hash", key[1])
-            .join(hits, ["_id", "_hash"], "left").drop("_id", "_hash"))
+    return scanned.drop("runs").withColumn("key", key).join(hits, "key", "left").drop("key")
 
 
 def hit_words(spans: str = "spans") -> Column:
@@ -111,7 +110,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that hold a benchmark window; all columns stay."""
-    key = {"_id": F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))), "_hash": F.xxhash64("text")}
-    hit = (find_passages(documents, benchmark).where("spans IS NOT NULL")
-           .select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id"), F.col("text_hash").alias("_hash")))
-    return documents.withColumns(key).join(hit, ["_id", "_hash"], "left_anti").drop("_id", "_hash")
+    hit = find_passages(documents, benchmark).where("spans IS NOT NULL").select(
+        F.struct("doc_id", "text_hash").alias("key"))
+    return (documents.select(F.struct("*").alias("row"),
+                             F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key"))
+            .join(hit, "key", "left_anti").select("row.*"))

@@ -88,9 +88,9 @@ def mix_documents(documents: DataFrame, levels: dict[str, Column], weights: Data
     ``levels`` gives the tree's levels as expressions on the documents. Rows
     that repeat an id are chosen together; null ids count as one id.
     """
-    key = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63)))
+    key = F.struct("doc_id").alias("key")
     chosen = (choose_documents(documents.select("doc_id", "text", *(c.alias(k) for k, c in levels.items())),
                                list(levels), weights, share, max_epochs, seed)
-              .groupBy(key.alias("_key")).agg(F.max("epoch").alias("_epochs")))
-    return (documents.withColumn("_key", key).join(chosen, "_key")
-            .withColumn("_epochs", F.explode(F.sequence(F.lit(0), "_epochs"))).drop("_key", "_epochs"))
+              .groupBy(key).agg(F.max("epoch").alias("last")))
+    return (documents.select(F.struct("*").alias("row"), key).join(chosen, "key")
+            .select("row", F.explode(F.sequence(F.lit(0), "last"))).select("row.*"))

@@ -74,11 +74,9 @@ def assign_shards(documents: DataFrame, shards: int, text: str = "text") -> Data
 
 def shard_documents(documents: DataFrame, shards: int, text: str = "text") -> DataFrame:
     """Add ``shard`` to the documents, replacing a column of that name."""
-    key = "_text_hash"
-    placed = assign_shards(documents, shards, text).withColumnRenamed("text_hash", key)
-    return (documents.drop("shard")
-            .withColumn(key, F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-            .join(placed, key).drop(key))
+    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns if name != "shard")).alias("row"),
+                            F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash"))
+    return rows.join(assign_shards(documents, shards, text), "text_hash").select("row.*", "shard")
 
 
 def shard_layout(documents: DataFrame, shards: int) -> DataFrame:

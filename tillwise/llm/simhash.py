@@ -146,9 +146,8 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     Null ids count as the smallest. Different texts may share an id or lack
     one: each component keeps its own document. Of equal rows, one stays.
     """
-    key = {"_id": F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))), "_hash": F.xxhash64("text")}
-    kept = (near_duplicates(documents.select(
-                F.struct(*(column.alias(name) for name, column in key.items())).alias("doc_id"), "text"))
-            .where("doc_id = component_id").select("doc_id.*").distinct())
-    return (documents.withColumns(key).join(kept, list(key), "left_semi")
-            .dropDuplicates(list(key)).drop(*key))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    kept = (near_duplicates(documents.select(key.alias("doc_id"), "text"))
+            .where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct())
+    return (documents.select(F.struct("*").alias("row"), key.alias("key")).join(kept, "key", "left_semi")
+            .dropDuplicates(["key"]).select("row.*"))
