@@ -14,13 +14,16 @@ summed again in double precision, so ties don't depend on rounding.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.rows import materialise
+
 #: Labelled documents to learn from, at most.
 MAX_EXAMPLES = 20_000
 #: Words whose weights are held as a matrix, and texts compared at once.
@@ -45,59 +48,57 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def word_weights(having: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Inverse document frequency times chi-square, of words in ``having`` examples of each label."""
+    total, (other, hits), (others, toxics) = sizes.sum(), having, np.maximum(sizes, 1)
+    share = (having.sum(axis=0) + 1) / (total + 2)
+    chi_square = (hits / toxics - other / others) ** 2 / (share * (1 - share) * (1 / toxics + 1 / others))
+    return chi_square * (np.log((1 + total) / (1 + having.sum(axis=0))) + 1)
+
+
 class Examples:
-    """Labelled vectors, as flat arrays that every Python worker loads as they are.
+    """Labelled vectors, one after the other in ``numbers`` (of words) and ``values``."""
 
-    ``numbers`` (of words, the most common ones first) and ``values`` hold one
-    example after the other; ``places`` and ``weights`` hold the same by word.
-    """
+    def __init__(self, terms: np.ndarray, having: np.ndarray, sizes: np.ndarray,
+                 examples: Iterable[tuple[int, int, int, np.ndarray]]):
+        """Rising word hashes, in how many examples of each label they are, and how many those are.
 
-    def __init__(self, ids: np.ndarray, toxic: np.ndarray, texts: np.ndarray, words: list[np.ndarray]):
-        """Id, label (0 or 1), hash of the text and word hashes of each example."""
-        self.rate = float(toxic.mean()) if len(toxic) else 0.5
-        counted = [np.unique(each, return_counts=True) for each in words]
-        sizes = np.array([len(each) for each, _ in counted], dtype=np.int64)
-        nothing = np.empty(0, dtype=np.int64)
-        terms, numbers = np.unique(np.concatenate([nothing, *(each for each, _ in counted)]), return_inverse=True)
-        times = np.concatenate([nothing, *(n for _, n in counted)])
-        having = np.stack([np.bincount(numbers[np.repeat(toxic == label, sizes)], minlength=len(terms))
-                           for label in (0, 1)])
-        weights = self.word_weights(having, np.array([(toxic == 0).sum(), (toxic == 1).sum()]))
+        ``examples`` gives id, label (0 or 1), hash of the text and word hashes.
+        """
+        self.rate = float(sizes[1] / sizes.sum()) if sizes.sum() else 0.5
+        weights = word_weights(having, sizes)
         # Words that tell nothing go; the others are numbered by how common they are.
-        order = np.argsort(np.where(weights > 0, -having.sum(axis=0), 1), kind="stable")[:np.count_nonzero(weights)]
-        place = np.full(len(terms), -1, dtype=np.int32)
-        place[order] = np.arange(len(order))
-        self.terms, self.number, self.word_weight = terms[place >= 0], place[place >= 0], weights[order]
-        owner, numbers = np.repeat(np.arange(len(sizes)), sizes), place[numbers]
-        owner, times, numbers = (each[numbers >= 0] for each in (owner, times, numbers))
-        sizes = np.bincount(owner, minlength=len(sizes))
-        blank = sizes == 0
-        self.blank = float((toxic[blank].sum() + self.rate) / (blank.sum() + 1))
-        self.ids, self.toxic, self.texts = ids[~blank], toxic[~blank], texts[~blank]
-        self.starts, self.numbers = np.append(0, np.cumsum(sizes[~blank])), numbers
-        values = (1 + np.log(times)) * self.word_weight[numbers]
-        lengths = np.sqrt(np.add.reduceat(values ** 2, self.starts[:-1])) if len(values) else values
-        self.values = (values / np.repeat(lengths, sizes[~blank])).astype(np.float32)
-        self.index()
-
-    @staticmethod
-    def word_weights(having: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Inverse document frequency times chi-square, of words in ``having`` examples of each label."""
-        total, (other, hits), (others, toxics) = sizes.sum(), having, np.maximum(sizes, 1)
-        share = (having.sum(axis=0) + 1) / (total + 2)
-        chi_square = (hits / toxics - other / others) ** 2 / (share * (1 - share) * (1 / toxics + 1 / others))
-        return chi_square * (np.log((1 + total) / (1 + having.sum(axis=0))) + 1)
-
-    def index(self) -> None:
-        """Matrix of the first COMMON words by example; start, place and value of all other postings."""
+        order = np.argsort(-having.sum(axis=0)[weights > 0], kind="stable")
+        self.terms, self.word_weight = terms[weights > 0], weights[weights > 0][order]
+        self.number = np.empty(len(order), dtype=np.int32)
+        self.number[order] = np.arange(len(order), dtype=np.int32)
+        numbers, values, labelled, blank = [np.empty(0, dtype=np.int32)], [np.empty(0, dtype=np.float32)], [], []
+        for doc_id, toxic, text, words in examples:
+            known, lengths = self.vector(words)
+            if len(known):
+                numbers.append(known)
+                values.append(lengths.astype(np.float32))
+                labelled.append((doc_id, toxic, text))
+            else:
+                blank.append(toxic)
+        self.blank = (sum(blank) + self.rate) / (len(blank) + 1)
+        self.starts = np.cumsum([0, *map(len, numbers[1:])])
+        self.numbers, self.values = np.concatenate(numbers), np.concatenate(values)
+        self.ids, self.toxic, self.texts = np.array(labelled, dtype=np.int64).reshape(-1, 3).T
+
+    @cached_property
+    def index(self) -> tuple[np.ndarray, ...]:
+        """Matrix of the first COMMON words by example; start, place and value of all other postings.
+
+        Built where texts are scored, so that only the vectors are sent there.
+        """
         places = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.starts))
         common = self.numbers < COMMON
-        self.matrix = np.zeros((min(COMMON, len(self.word_weight)), len(self.ids)), dtype=np.float32)
-        self.matrix[self.numbers[common], places[common]] = self.values[common]
-        order = np.flatnonzero(~common)
-        order = order[np.argsort(self.numbers[order], kind="stable")]
+        matrix = np.zeros((min(COMMON, len(self.word_weight)), len(self.ids)), dtype=np.float32)
+        matrix[self.numbers[common], places[common]] = self.values[common]
+        order = np.argsort(self.numbers, kind="stable").astype(np.int32)[np.count_nonzero(common):]
         sizes = np.bincount(self.numbers[order], minlength=len(self.word_weight))
-        self.postings, self.places, self.weights = np.append(0, np.cumsum(sizes)), places[order], self.values[order]
+        return matrix, np.append(0, np.cumsum(sizes)), places[order], self.values[order]
 
     def vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the known words, and their weights of length one."""
@@ -116,16 +117,17 @@ class Examples:
         Texts are given by hash and word hashes. An example with the very text
         that is asked for is left out: its label must not vote on itself.
         """
+        matrix, postings, places, weights = self.index
         vectors = [self.vector(words) for _, words in texts]
-        queries = np.zeros((len(texts), len(self.matrix)), dtype=np.float32)
+        queries = np.zeros((len(texts), len(matrix)), dtype=np.float32)
         for query, (numbers, values) in zip(queries, vectors):
             common = numbers < COMMON
             query[numbers[common]] = values[common]
-        for (text, _), (numbers, values), near in zip(texts, vectors, queries @ self.matrix):
+        for (text, _), (numbers, values), near in zip(texts, vectors, queries @ matrix):
             rare = numbers >= COMMON
-            sizes = self.postings[numbers[rare] + 1] - self.postings[numbers[rare]]
-            at = spans(self.postings[numbers[rare]], sizes)
-            near += np.bincount(self.places[at], np.repeat(values[rare], sizes) * self.weights[at], len(near))
+            sizes = postings[numbers[rare] + 1] - postings[numbers[rare]]
+            at = spans(postings[numbers[rare]], sizes)
+            near += np.bincount(places[at], np.repeat(values[rare], sizes) * weights[at], len(near))
             near[self.texts == text] = 0
             yield self._best(numbers, values, near)
 
@@ -160,19 +162,23 @@ def fit_examples(documents: DataFrame, labels: DataFrame, max_examples: int = MA
     """Learn from at most ``max_examples`` labelled documents, picked by a hash of their ids.
 
     Rows without an id or label don't count; an id labelled twice is toxic if
-    either row says so. Eight bytes for each word of these documents reach the
-    driver, and nothing else does. Without labelled documents, every score is
-    one half.
+    either row says so. The driver keeps eight bytes for each word of these
+    documents, and nothing else reaches it. Without labelled documents, every
+    score is one half.
     """
     picked = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    found = (documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-             .select(F.col("doc_id").cast("long"), "toxic", F.xxhash64("text").alias("text"),
-                     word_hashes(F.col("text")).alias("words")).toArrow().combine_chunks())
-    found = found.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    ids, toxic, texts = (found[name].to_numpy() for name in ("doc_id", "toxic", "text"))
-    return Examples(ids, toxic, texts, [words.values.to_numpy() for words in found["words"]])
+    found = materialise(documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+                        .select(F.col("doc_id").cast("long"), "toxic", F.xxhash64("text").alias("text"),
+                                word_hashes(F.col("text")).alias("words")))
+    sizes = np.array(found.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first())
+    words = (found.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+             .agg(F.count_if(F.col("toxic") == 0).alias("other"), F.count_if(F.col("toxic") == 1).alias("hits")).toArrow().sort_by("word"))
+    terms, *having = (words[name].to_numpy() for name in ("word", "other", "hits"))
+    examples = found.orderBy("doc_id", "text").toLocalIterator()
+    return Examples(terms, np.stack(having), sizes, (
+        (row["doc_id"], row["toxic"], row["text"], np.array(row["words"], dtype=np.int64)) for row in examples))
 
 
 def score_toxicity(documents: DataFrame, examples: Examples, into: str = "toxicity") -> DataFrame:
