@@ -14,14 +14,14 @@ from tillwise.plans import clusters, modelling
 
 def test_errors_per_product_and_model_type(spark):
     # Two model types share a product; one product has a single test day.
-    rows = [("A", "lstm", 3.0, 1.0), ("A", "lstm", 0.0, 2.0), ("A", "lstm", 5.0, 5.0),
-            ("A", "gru", 3.0, 3.5), ("A", "gru", 0.0, -1.0), ("A", "gru", 5.0, 4.0),
-            ("B", "lstm", 7.0, 7.0)]
+    rows = [("A", "linear", 3.0, 1.0), ("A", "linear", 0.0, 2.0), ("A", "linear", 5.0, 5.0),
+            ("A", "trees", 3.0, 3.5), ("A", "trees", 0.0, -1.0), ("A", "trees", 5.0, 4.0),
+            ("B", "linear", 7.0, 7.0)]
     df = spark.createDataFrame(rows, "stock_code string, model_type string, actual double, "
                                      "predicted double")
     got = {(r.stock_code, r.model_type): r for r in
            forecasting.forecast_errors(df, key=["stock_code", "model_type"]).collect()}
-    assert set(got) == {("A", "lstm"), ("A", "gru"), ("B", "lstm")}
+    assert set(got) == {("A", "linear"), ("A", "trees"), ("B", "linear")}
     for key in got:
         e = np.array([a - p for c, m, a, p in rows if (c, m) == key])
         assert got[key].test_days == len(e)
@@ -35,34 +35,32 @@ def _curve_rows():
     prices = [10.0 * (0.8 + 0.4 * i / 19) for i in range(20)]
     for i, p in enumerate(prices):
         peak = 100.0 - 3.0 * abs(i - 14)
-        rows.append(("peak", "lstm", i, p, peak, p * peak))
-        rows.append(("flat", "lstm", i, p, 50.0 / p, 50.0))
+        rows.append(("peak", i, p, peak, p * peak))
+        rows.append(("flat", i, p, 50.0 / p, 50.0))
         dead = 4.0 if i == 3 else 0.0
-        rows.append(("dead", "gru", i, p, dead, p * dead))
+        rows.append(("dead", i, p, dead, p * dead))
     return rows
 
 
 def test_recommend_prices_matches_brute_force(spark):
     rows = _curve_rows()
-    curve = spark.createDataFrame(rows, "stock_code string, model_type string, grid_index int, "
-                                        "price double, quantity double, revenue double")
+    curve = spark.createDataFrame(rows, "stock_code string, grid_index int, price double, quantity double, revenue double")
     grid = spark.createDataFrame([(c, 10.0) for c in ("peak", "flat", "dead")],
                                  "stock_code string, current_price double")
     got = {r.stock_code: r for r in modelling.recommend_prices(curve, grid).collect()}
     base = pricing.baseline_index()
     for code in ("peak", "flat", "dead"):
         mine = [r for r in rows if r[0] == code]
-        best = max(mine, key=lambda r: (round(r[5], 9), -r[2]))
-        baseline = next(r for r in mine if r[2] == base)
+        best = max(mine, key=lambda r: (round(r[4], 9), -r[1]))
+        baseline = next(r for r in mine if r[1] == base)
         row = got[code]
-        assert row.model_type == mine[0][1]
-        assert math.isclose(row.best_price, best[3], rel_tol=1e-12)
-        assert math.isclose(row.expected_revenue, best[5], rel_tol=1e-12)
-        assert math.isclose(row.uplift, best[5] - baseline[5], abs_tol=1e-9)
-        change = (best[3] - 10.0) / 10.0 * 100
+        assert math.isclose(row.best_price, best[2], rel_tol=1e-12)
+        assert math.isclose(row.expected_revenue, best[4], rel_tol=1e-12)
+        assert math.isclose(row.uplift, best[4] - baseline[4], abs_tol=1e-9)
+        change = (best[2] - 10.0) / 10.0 * 100
         assert math.isclose(row.change_pct, change, abs_tol=1e-9)
         assert row.action == ("increase" if change > 0 else "decrease")
-        expected_pct = (best[5] - baseline[5]) / baseline[5] * 100 if baseline[5] > 0 else 0.0
+        expected_pct = (best[4] - baseline[4]) / baseline[4] * 100 if baseline[4] > 0 else 0.0
         assert math.isclose(row.uplift_pct, expected_pct, abs_tol=1e-9)
     # Equal revenue at every price goes to the lowest candidate.
     assert got["flat"].best_price == pytest.approx(8.0)

@@ -2,7 +2,7 @@
 
 The seasonal-naive model here (tomorrow equals the same weekday last week)
 has an exact definition, so every report built on it can be checked row for
-row; the fitted recurrent models produce tables of the same shape.
+row; the fitted models produce tables of the same shape.
 """
 
 from __future__ import annotations

@@ -1,102 +1,70 @@
-"""Model jobs: fit recurrent demand models for every product, report, backtest,
-forecast and price from the model table.
-
-The feature table is checkpointed once per job so each model task reads a
-fixed input, and a lost executor re-runs only its own products.
-"""
+"""Model jobs: fit the demand models of all products, backtest them, forecast and price."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import forecasting, models, pricing
+from tillwise.operators import demand_models, forecasting, pricing
 from tillwise.plans.demand import feature_table
 from tillwise.session import checkpoint_dir, output_dir
 
 
-def fixed_features(spark: SparkSession, folder: str) -> DataFrame:
+def fitted(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Target days and models; the days are fixed first, as all later steps read them."""
     checkpoint_dir(spark)
-    return feature_table(spark, folder).checkpoint(eager=True)
+    days = demand_models.target_days(feature_table(spark, folder)).checkpoint()
+    return days, demand_models.fit_models(days)
 
 
-def model_table(spark: SparkSession, folder: str, model_type: str = "lstm") -> DataFrame:
-    """Fit and checkpoint the model table, so every report reads the same fitted models."""
-    table = models.fit_models(fixed_features(spark, folder), model_type)
-    return table.checkpoint(eager=True)
+def backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_models.backtest(*fitted(spark, folder))
 
 
-def fit_lstm_models(spark: SparkSession, folder: str) -> DataFrame:
-    return model_table(spark, folder, "lstm")
+def model_backtest_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute and root mean squared error of each product's backtest."""
+    return forecasting.forecast_errors(backtest(spark, folder))
 
 
-def fit_gru_models(spark: SparkSession, folder: str) -> DataFrame:
-    return model_table(spark, folder, "gru")
+def future_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:
+    return demand_models.future_forecast(*fitted(spark, folder), horizon)
 
 
 def training_report(spark: SparkSession, folder: str) -> DataFrame:
-    lstm = models.training_report(model_table(spark, folder, "lstm"))
-    gru = models.training_report(model_table(spark, folder, "gru"))
-    return lstm.unionByName(gru)
+    return demand_models.training_report(demand_models.target_days(feature_table(spark, folder)))
 
 
-def backtest(spark: SparkSession, folder: str) -> DataFrame:
-    return models.backtest(model_table(spark, folder))
+def score_prices(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
+    days, models = fitted(spark, folder)
+    return demand_models.score_prices(days, models, pricing.price_grid(days), horizon)
 
 
-def model_backtest_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """MAE and RMSE of both fitted model types' backtests, per product."""
-    lstm = models.backtest(model_table(spark, folder, "lstm"))
-    gru = models.backtest(model_table(spark, folder, "gru"))
-    return forecasting.forecast_errors(lstm.unionByName(gru), key=["stock_code", "model_type"])
+def recommend_prices(curve: DataFrame, grid: DataFrame) -> DataFrame:
+    """Best candidate per product, with the change from today's price and the uplift."""
+    best = pricing.best_price(curve)
+    uplift = pricing.price_uplift(curve, best).select("stock_code", "baseline_revenue", "uplift", "uplift_pct")
+    return pricing.price_action(best, grid).join(uplift, "stock_code")
 
 
-def future_forecast(spark: SparkSession, folder: str, horizon: int = 30) -> DataFrame:
-    return models.future_forecast(model_table(spark, folder), horizon)
+def price_recommendation(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
+    days, models = fitted(spark, folder)
+    grid = pricing.price_grid(days)
+    curve = demand_models.score_prices(days, models, grid, horizon).checkpoint()
+    return recommend_prices(curve, grid)
 
 
-def score_prices(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
-    features = fixed_features(spark, folder)
-    table = models.fit_models(features, "lstm").checkpoint(eager=True)
-    return models.score_prices(table, pricing.price_grid(features), days)
+def write_forecast_catalogue(spark: SparkSession, folder: str, out_dir: str, horizon: int = 30) -> dict[str, str]:
+    """Features, models, backtest and forecast of every product, each written as a table."""
+    paths = {name: f"{out_dir.rstrip('/')}/{name}"
+             for name in ("forecast_features", "models", "backtest", "future_forecast")}
 
+    def kept(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(paths[name])
+        return spark.read.parquet(paths[name])
 
-def recommend_prices(curve: DataFrame, grid: DataFrame) -> DataFrame:
-    """Best candidate per product and model, with the change from today's price and the uplift."""
-    keyed = curve.withColumn("_key", F.concat_ws("|", "stock_code", "model_type"))
-    best = pricing.best_price(keyed, key="_key")
-    uplift = pricing.price_uplift(keyed, best, key="_key").select(
-        "_key", "baseline_revenue", "uplift", "uplift_pct")
-    current = grid.select("stock_code", "current_price").distinct()
-    names = keyed.select("_key", "stock_code", "model_type").distinct()
-    out = best.join(uplift, "_key").join(names, "_key").join(current, "stock_code")
-    change = (F.col("price") - F.col("current_price")) / F.col("current_price") * 100
-    return out.select("stock_code", "model_type", "current_price", F.col("price").alias("best_price"),
-                      change.alias("change_pct"),
-                      F.when(change > 0, "increase").otherwise("decrease").alias("action"),
-                      F.col("quantity").alias("expected_units"),
-                      F.col("revenue").alias("expected_revenue"),
-                      "baseline_revenue", "uplift", "uplift_pct")
-
-
-def price_recommendation(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
-    features = fixed_features(spark, folder)
-    table = models.fit_models(features, "lstm").checkpoint(eager=True)
-    grid = pricing.price_grid(features)
-    return recommend_prices(models.score_prices(table, grid, days), grid)
-
-
-def write_forecast_catalogue(spark: SparkSession, folder: str, out_dir: str,
-                             model_type: str = "lstm", horizon: int = 30) -> dict[str, str]:
-    """Features, model table, backtest and forecast for every product, each written as a table."""
-    base = out_dir.rstrip("/")
-    paths = {name: f"{base}/{name}" for name in
-             ("forecast_features", "models", "backtest", "future_forecast")}
-    feature_table(spark, folder).write.mode("overwrite").parquet(paths["forecast_features"])
-    features = spark.read.parquet(paths["forecast_features"])
-    models.fit_models(features, model_type).write.mode("overwrite").parquet(paths["models"])
-    table = spark.read.parquet(paths["models"])
-    models.backtest(table).write.mode("overwrite").parquet(paths["backtest"])
-    models.future_forecast(table, horizon).write.mode("overwrite").parquet(paths["future_forecast"])
+    days = demand_models.target_days(kept("forecast_features", feature_table(spark, folder)))
+    models = kept("models", demand_models.fit_models(days))
+    kept("backtest", demand_models.backtest(days, models))
+    kept("future_forecast", demand_models.future_forecast(days, models, horizon))
     return paths
 
 
