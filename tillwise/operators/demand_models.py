@@ -165,6 +165,6 @@ def training_report(days: DataFrame, iterations: int = 20, seed: int = 0) -> Dat
         return spark.createDataFrame([], schema)
     model: GBTRegressionModel = GBTRegressor(
         featuresCol="inputs", labelCol="quantity", maxIter=iterations, maxDepth=4, seed=seed,
-        validationIndicatorCol="held").fit(rows)
+        validationIndicatorCol="held", validationTol=0.0).fit(rows)
     losses = [model.evaluateEachIteration(rows.where(held), "squared") for held in ("NOT held", "held")]
     return spark.createDataFrame([(at, *pair, at == len(losses[0])) for at, pair in enumerate(zip(*losses), 1)], schema)
