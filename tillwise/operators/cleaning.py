@@ -188,7 +188,11 @@ def clean_sales(lines: DataFrame, key: Sequence[str] = ("line_no",)) -> DataFram
     valid = drop_invalid_lines(parsed)
     q_bounds, p_bounds = amount_bounds(valid, key)
     kept = valid.filter(between_bounds("quantity", q_bounds) & between_bounds("price", p_bounds))
-    rows = kept.distinct()
+    return finish_lines(kept.distinct(), kept, key)
+
+
+def finish_lines(rows: DataFrame, kept: DataFrame, key: Sequence[str] = ("line_no",)) -> DataFrame:
+    """Fill and extend the lines ``rows`` that have passed all filters; ``kept`` may hold copies of them."""
     if "customer_id" in rows.columns:
         rows = fill_customer(rows)
     if "description" in rows.columns:

@@ -7,21 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import cleaning
+from tillwise.plans import clean_table
 from tillwise.session import output_dir
-from tillwise.sources.tables import distinct_lines, read_invoice_lines, read_lines
+from tillwise.sources.tables import distinct_lines, read_invoice_lines, read_lines, table_path
 
 #: Columns of a line that reports can do without.
 TEXT_COLUMNS = ("invoice", "stock_code", "description", "customer_id", "country")
 
 
 def clean_lines(spark: SparkSession, folder: str, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """Clean sales lines of the folder's invoice lines (copies are removed inside).
+    """Clean sales lines of the folder's invoice lines, from a table that all reports of a session share.
 
     ``columns`` names the text columns that are needed beside the line's number,
     time and amounts; no other is read or shuffled. Descriptions need stock codes.
     """
-    return cleaning.clean_sales(read_invoice_lines(spark, folder).select(
-        "line_no", "quantity", "invoice_date", "price", *columns))
+    table, inside = clean_table.table_for(spark, table_path(folder, "invoice_lines"), read_invoice_lines(spark, folder))
+    return clean_table.read_clean(spark, table, list(columns), inside)
 
 
 def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +75,7 @@ def write_clean_sales(spark: SparkSession, folder: str, out_dir: str) -> dict[st
     lines = read_invoice_lines(spark, folder)
     clean_path = f"{out_dir.rstrip('/')}/clean_sales"
     rejected_path = f"{out_dir.rstrip('/')}/unparseable_lines"
-    cleaning.clean_sales(lines).write.mode("overwrite").partitionBy("year_month").parquet(clean_path)
+    clean_lines(spark, folder).write.mode("overwrite").partitionBy("year_month").parquet(clean_path)
     cleaning.unparseable_lines(lines).distinct().write.mode("overwrite").parquet(rejected_path)
     return {"clean_sales": clean_path, "unparseable_lines": rejected_path}
 
