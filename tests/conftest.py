@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["invoice_lines", "competitor_quotes", "segment_feed", "holidays",
-          "sales_files", "sales_workbooks"]
+          "sales_files", "sales_workbooks", "product_costs"]
 
 
 def data_root() -> str:

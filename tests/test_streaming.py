@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_frame
-from tillwise.operators import features
+from tillwise.operators import cleaning, features
 from tillwise.sources.tables import read_table
-from tillwise.streaming import sales_stream, uploads_stream
+from tillwise.streaming import clean_stream, sales_stream, uploads_stream
 
 
 def split_into_files(spark, df, folder, parts):
@@ -103,3 +103,16 @@ def test_streams_go_on_after_a_first_batch_without_valid_rows(spark, tmp_path):
                     [("A", None, 1.0, 1.0, 1.0, 1.0)], [("A", "2022-12-01", 2.0, 1.0, 1.0, 1.0)])
     assert sales_stream.read_competitor_daily(spark, next(quotes)).count() == 0
     assert [r.our_price for r in sales_stream.read_competitor_daily(spark, next(quotes)).collect()] == [2.0]
+
+
+def test_clean_stream_equals_cleaning_all_lines_after_every_restart(spark, odd_dir, tmp_path):
+    lines = read_table(spark, odd_dir, "invoice_lines")
+    parts = split_into_files(spark, lines.union(lines.filter("line_no % 17 = 0")), str(tmp_path / "staged"), 4)
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    for published in (parts[:2], parts[2:]):
+        move_in(published, source)
+        clean_stream.run_clean_stream(spark, source, out, max_files_per_trigger=1).awaitTermination()
+        arrived = spark.read.parquet(source)
+        want = cleaning.clean_sales(arrived).toPandas()
+        assert_same_rows(clean_stream.read_clean_sales(spark, out), want, key=["line_no"])
+    assert clean_stream.read_unparseable_lines(spark, out).count() == cleaning.unparseable_lines(lines).distinct().count()

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tillwise.functions.numbers import is_positive, round_half_even
-from tillwise.operators.cleaning import UNKNOWN, parse_timestamps
+from tillwise.functions.numbers import round_half_even
+from tillwise.operators.cleaning import UNKNOWN
+from tillwise.operators.returns import sold_and_cancelled
 
 
 def customer_cohort_retention(clean: DataFrame) -> DataFrame:
@@ -34,17 +35,12 @@ def customer_cohort_retention(clean: DataFrame) -> DataFrame:
 def returns_rate(lines: DataFrame) -> DataFrame:
     """Units cancelled against units sold, per product and month of the line's own date.
 
-    ``lines`` are raw lines, one row per line number. Cancellations have an
-    invoice starting with ``C`` and a negative quantity. The rate is null in
+    ``lines`` are raw lines, one row per line number. The rate is null in
     months without sales and can exceed 1, as a return counts when it comes in.
     """
-    cancelled = F.coalesce(F.col("invoice").startswith("C"), F.lit(False))
-    sold = F.sum(F.when(~cancelled & (F.col("quantity") > 0), F.col("quantity")))
-    back = F.sum(F.when(cancelled & (F.col("quantity") < 0), -F.col("quantity")))
-    return (parse_timestamps(lines).filter(F.col("valid") & F.col("stock_code").isNotNull() & is_positive(F.col("price")))
-            .groupBy("stock_code", F.date_format("invoice_ts", "yyyy-MM").alias("year_month"))
+    sold, back = F.sum(F.when(~F.col("cancelled"), F.col("quantity"))), F.sum(F.when(F.col("cancelled"), -F.col("quantity")))
+    return (sold_and_cancelled(lines).groupBy("stock_code", F.date_format("invoice_ts", "yyyy-MM").alias("year_month"))
             .agg(sold.alias("_sold"), back.alias("_back"))
-            .filter("_sold IS NOT NULL OR _back IS NOT NULL")
             .select("stock_code", "year_month", F.coalesce("_sold", F.lit(0)).alias("units_sold"),
                     F.coalesce("_back", F.lit(0)).alias("units_cancelled"),
                     (F.coalesce("_back", F.lit(0)) / F.col("_sold")).alias("rate")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import output_dir
 from tillwise.sources.tables import table_path
-from tillwise.streaming import sales_stream
+from tillwise.streaming import clean_stream, sales_stream
 
 
 def _glob(folder: str, name: str) -> str:
@@ -35,6 +35,12 @@ def stream_product_daily_units(spark: SparkSession, folder: str) -> DataFrame:
     return sales_stream.read_product_daily_units(spark, _run_sales(spark, folder))
 
 
+def stream_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    out = output_dir(spark, "clean-stream")
+    clean_stream.run_clean_stream(spark, _glob(folder, "invoice_lines"), out).awaitTermination()
+    return clean_stream.read_clean_sales(spark, out)
+
+
 def stream_segment_demand(spark: SparkSession, folder: str) -> DataFrame:
     out = output_dir(spark, "segment-stream")
     sales_stream.run_segment_stream(spark, _glob(folder, "segment_feed"), out).awaitTermination()
