@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import cleaning, features
-from tillwise.sources import uploads
+from tillwise.sources import csv_files as csv_source, uploads
 
 #: What tells uploaded lines apart, in the order in which they follow each other.
 LINE_KEY = ("file_name", "file_type", "line_no")
@@ -16,8 +16,8 @@ LINE_KEY = ("file_name", "file_type", "line_no")
 def write_clean_uploads(spark: SparkSession, csv_files: str, workbooks: str, out_dir: str) -> dict[str, str]:
     """Clean the sales lines of all CSV files and workbooks together and write them as tables.
 
-    ``csv_files`` and ``workbooks`` are folders or globs of plain files. Each
-    file is opened once; its rows are stored and everything else reads those.
+    ``csv_files`` and ``workbooks`` are folders or globs of plain files. CSV files
+    of any size are read in blocks. All rows are stored once and everything else reads those.
     Files that can't be read or lack a column go to ``quarantine``, lines whose
     date doesn't parse to ``unparseable_lines``. Returns the tables' paths.
     """
@@ -26,7 +26,8 @@ def write_clean_uploads(spark: SparkSession, csv_files: str, workbooks: str, out
     lines, rejected = [], []
     for file_type, kind, files in (("csv", "csv", csv_files), ("workbook", "xlsx", workbooks)):
         stored = f"{paths['rows']}/{file_type}"
-        uploads.upload_rows(uploads.read_upload_folder(spark, files), kind).write.parquet(stored)
+        (csv_source.read_csv_rows(spark, files) if kind == "csv" else
+         uploads.upload_rows(uploads.read_upload_folder(spark, files), kind)).write.parquet(stored)
         rows = spark.read.parquet(stored)
         lines.append(uploads.typed_lines(rows, kind).withColumn("file_type", F.lit(file_type)))
         rejected.append(uploads.missing_columns(uploads.headers(rows)).withColumn("file_type", F.lit(file_type)))
