@@ -1,9 +1,10 @@
 """A blocked Bloom filter in Spark expressions.
 
 The filter is one array of longs. A key's hash picks one long (its block) and a
-few bits in it, so a test reads a single element. A filter of a fixed size can
-be handed to every task whatever the number of keys; a full one only passes
-more keys on to the exact join that must follow.
+few bits in it, so a test reads a single element. The array grows with the
+number of keys up to 16 MB, enough for some 30 million keys, so it can always be
+handed to every task. Beyond that it passes more keys on to the exact join that
+must follow, which costs time but no result.
 """
 
 from __future__ import annotations
@@ -11,12 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 2 ** 15 blocks of 64 bits are a quarter of a megabyte; each key sets KEY_BITS bits.
-BLOCK_BITS, KEY_BITS = 15, 2
+#: Each key sets KEY_BITS bits of a block; a block of 64 bits should serve KEYS_PER_BLOCK keys.
+KEY_BITS, KEYS_PER_BLOCK = 2, 4
+#: Fewest and most blocks, as powers of two: a quarter of a megabyte and 16 MB.
+MIN_BLOCKS, MAX_BLOCKS = 1 << 15, 1 << 21
 
 
-def _block(key: str) -> str:
-    return f"int(shiftrightunsigned({key}, {64 - BLOCK_BITS}))"
+def blocks_for(keys: int) -> int:
+    """The power of two of blocks that holds this many keys."""
+    return min(MAX_BLOCKS, max(MIN_BLOCKS, 1 << max(0, keys // KEYS_PER_BLOCK).bit_length()))
+
+
+def _block(key: str, blocks: str) -> str:
+    """The top bits of the hash; those of :func:`_mask` are at the other end."""
+    return f"int(shiftrightunsigned({key}, 33)) & ({blocks} - 1)"
 
 
 def _mask(key: str) -> str:
@@ -25,10 +34,11 @@ def _mask(key: str) -> str:
 
 def build(keys: DataFrame) -> DataFrame:
     """The filter of the hashes in the only column of ``keys``, as one row and column."""
-    blocks = (keys.toDF("key").where("key IS NOT NULL")
-              .selectExpr(f"{_block('key')} AS block", f"{_mask('key')} AS mask")
+    keys = keys.toDF("key").where("key IS NOT NULL")
+    size = blocks_for(keys.agg(F.approx_count_distinct("key")).first()[0])
+    blocks = (keys.selectExpr(f"{_block('key', str(size))} AS block", f"{_mask('key')} AS mask")
               .groupBy("block").agg(F.bit_or("mask").alias("mask")))
-    return (keys.sparkSession.range(1 << BLOCK_BITS).selectExpr("int(id) AS block")
+    return (keys.sparkSession.range(size).selectExpr("int(id) AS block")
             .join(blocks, "block", "left")
             .agg(F.sort_array(F.collect_list(F.struct("block", F.coalesce("mask", F.lit(0)).alias("mask"))))
                  .getField("mask").alias("filter")))
@@ -36,7 +46,7 @@ def build(keys: DataFrame) -> DataFrame:
 
 def might_contain(filter: str, key: str) -> str:
     """SQL: whether the filter column passes the hash ``key``, a column or lambda variable."""
-    return f"{filter}[{_block(key)}] & ({_mask(key)}) = ({_mask(key)})"
+    return f"{filter}[{_block(key, f'size({filter})')}] & ({_mask(key)}) = ({_mask(key)})"
 
 
 def with_filter(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
