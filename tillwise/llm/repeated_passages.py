@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import compress, count
+from itertools import compress
 from zlib import crc32
 
 import numpy as np
@@ -153,13 +153,16 @@ def equal_rows(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> np.nd
 
 def repeats(text: bytes, places: np.ndarray) -> pa.RecordBatch:
     """Spans of the windows in a bucket that occur in it before, by doc_id and place."""
-    words = text.split()
-    numbers = dict(zip(set(words), count()))
-    ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-    del words
+    # One byte ends each word. Arrow numbers them where they are, without an object for each.
+    data = np.frombuffer(text.replace(b"\n", b" ") + b" ", np.uint8)
+    ends = np.flatnonzero(data == ord(" ")) + 1
+    words = pa.Array.from_buffers(pa.large_binary(), len(ends), [
+        None, pa.py_buffer(np.concatenate([np.zeros(1, dtype=np.int64), ends])), pa.py_buffer(data)]).dictionary_encode()
+    ids, different = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
+    del data, ends, words
     # The hash of a window is a difference of running sums of a polynomial.
     power = np.cumprod(np.full(len(ids) + 1, MIX[0]), dtype=np.uint64)
-    values = np.random.default_rng(1).integers(0, 1 << 64, len(numbers), dtype=np.uint64)
+    values = np.random.default_rng(1).integers(0, 1 << 64, different, dtype=np.uint64)
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values[ids] * power[:-1], dtype=np.uint64)])
     windows = places["size"] - WINDOW + 1
     inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
