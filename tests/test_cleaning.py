@@ -34,8 +34,7 @@ def test_fences_apply_in_turn(spark):
                                "line_no long, quantity long, price double")
     kept = cleaning.drop_iqr_outliers(df).orderBy("line_no").collect()
     assert [(r.quantity, int(r.price)) for r in kept] == pairs[:6]
-    fences = cleaning.iqr_fences(df, "quantity").first()
-    assert (fences.lower, fences.upper) == (-1.0, 7.0)
+    assert cleaning.fence_bounds(df, "quantity") == (-1.0, 7.0)
 
 
 def test_description_fill_takes_latest_described_line(spark):

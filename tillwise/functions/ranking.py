@@ -10,6 +10,8 @@ same offsets however many ranges there are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillwise.session import checkpoint_dir
@@ -98,6 +100,20 @@ def quintile_bin(below: Column, n: Column) -> Column:
     return (F.lit(1) + total).cast("int")
 
 
+def quintile_places(n: int) -> list[int]:
+    """Places, from 0, of the values that part the bins of :func:`quintile_bin` among ``n``."""
+    return [k * (n - 1) // 5 for k in range(1, 5)]
+
+
+def above_edges(value: Column, edges: Sequence[float]) -> Column:
+    """The bin of :func:`quintile_bin` from the values at :func:`quintile_places`.
+
+    More than k(n-1)/5 values are smaller than a value exactly when the one at
+    the place below that number is.
+    """
+    return sum(((value > edge).cast("int") for edge in edges), F.lit(1))
+
+
 def rank_quintile(rank: Column, n: Column) -> Column:
     """``max(1, ceil(5(r-1)/(n-1)))`` for 1-based rank r of n, and 1 when n = 1."""
     num = F.lit(5) * (rank - 1)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tillwise.functions.numbers import is_positive
-from tillwise.functions.ranking import exclusive_prefix_sum
+from tillwise.functions.selection import order_statistics
 from tillwise.functions.timestamps import parse_sales_timestamp, weekday_name
 from tillwise.session import checkpoint_dir
 
@@ -38,34 +38,26 @@ def drop_invalid_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(is_positive(F.col("quantity")) & is_positive(F.col("price")))
 
 
-def iqr_fences(df: DataFrame, column: str, whisker: float = 1.5, weight: str | None = None) -> DataFrame:
-    """One row: exact linearly interpolated quartiles of ``column`` and the fences.
-
-    With ``weight``, each row stands for that many values (a histogram). The
-    distinct values are ranked over range partitions, so no task holds them all.
-    """
-    values = (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("_value"))
-              .agg(F.sum(weight if weight else F.lit(1)).alias("_weight")))
-    ranked = exclusive_prefix_sum(values, ["_value"], "_weight", "_below", total="_n")
-
-    def quartile(k: int, name: str) -> Column:
-        """The k-th quartile lies at row k(n-1)/4, counted from 0, between two neighbouring values."""
-        place, below = k * (F.col("_n") - 1), 4 * F.col("_below")
-        left = F.max(F.when(below <= place, F.col("_value")))
-        right = F.max(F.when(below <= place + 3, F.col("_value")))
-        part = F.max(place % 4) / 4
-        return F.when(left == right, left).otherwise((1 - part) * left + part * right).alias(name)
-
-    return (ranked.agg(quartile(1, "q1"), quartile(3, "q3"))
-            .withColumn("lower", F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1")))
-            .withColumn("upper", F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))))
-
-
 def fence_bounds(df: DataFrame, column: str, whisker: float = 1.5,
                  weight: str | None = None) -> tuple[float | None, float | None]:
-    """The two fence values of ``column`` (a one-row aggregate read back as numbers)."""
-    row = iqr_fences(df, column, whisker, weight).first()
-    return row.lower, row.upper
+    """Lower and upper fence of ``column`` from its exact quartiles; both None without values.
+
+    The k-th quartile lies at place k(n-1)/4, counted from 0, interpolated
+    between the two values next to it. With ``weight``, each row stands for
+    that many values (a histogram).
+    """
+    parts = []
+
+    def neighbours(n: int) -> list[int]:
+        parts.extend(k * (n - 1) % 4 / 4 for k in (1, 3))
+        return [place for k in (1, 3) for place in (k * (n - 1) // 4, (k * (n - 1) + 3) // 4)]
+
+    found = order_statistics(df, [column], neighbours, weight)[column]
+    if not found:
+        return None, None
+    q1, q3 = (left if left == right else (1 - part) * left + part * right
+              for part, left, right in zip(parts, found[::2], found[1::2]))
+    return q1 - whisker * (q3 - q1), q3 + whisker * (q3 - q1)
 
 
 def histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,11 +2,10 @@
 quintile scores, segment names, actions and segment reports.
 
 Anonymous lines were filled with the customer 'Unknown', which is scored like
-any other customer. Scores come from exact ranks: a value's recency or
-monetary bin is found by counting the customers below it, and the frequency
-score from each customer's position ordered by frequency and then customer
-id. Those counts and positions are computed by range-partitioned prefix sums,
-so no task has to hold every customer.
+any other customer. Scores are exact: recency and monetary bins come from their
+quintile edges, the frequency score from each customer's position ordered by
+frequency and then customer id. Edges are selected by counting and positions
+computed by range-partitioned prefix sums, so no task has to hold every customer.
 """
 
 from __future__ import annotations
@@ -14,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillwise.functions.numbers import round_half_even
-from tillwise.functions.ranking import count_below, grouped_prefix_sum, quintile_bin, rank_quintile
+from tillwise.functions.ranking import (above_edges, count_below, grouped_prefix_sum, quintile_bin, quintile_places,
+                                        rank_quintile)
+from tillwise.functions.selection import order_statistics
 from tillwise.operators.cleaning import CLEAN_SALES_SQL
 from tillwise.session import checkpoint_dir
 
@@ -81,21 +82,20 @@ def rfm_scores(metrics: DataFrame, by: list[str] | None = None) -> DataFrame:
     can score differently.
     """
     by = list(by or [])
-    r_below = count_below(metrics, by, "recency", "_r_below", "_n")
-    m_below = count_below(metrics, by, "monetary", "_m_below", "_n_m").drop("_n_m")
-    f_rank = grouped_prefix_sum(metrics.select(*by, "customer_id", "frequency")
-                                .withColumn("_one", F.lit(1)),
-                                by, ["frequency", "customer_id"], "_one", "_f_before", "_n_f") \
-        .drop("_one", "frequency", "_n_f")
-    scored = (metrics.join(r_below, by + ["recency"])
-              .join(m_below, by + ["monetary"])
-              .join(f_rank, by + ["customer_id"]))
-    n = F.col("_n")
-    return (scored
-            .withColumn("r_score", (F.lit(6) - quintile_bin(F.col("_r_below"), n)).cast("int"))
-            .withColumn("f_score", rank_quintile(F.col("_f_before") + 1, n))
-            .withColumn("m_score", quintile_bin(F.col("_m_below"), n))
-            .drop("_r_below", "_m_below", "_f_before", "_n"))
+    scored = grouped_prefix_sum(metrics.withColumn("_one", F.lit(1)), by, ["frequency", "customer_id"],
+                                "_one", "_before", "_n").drop("_one")
+    bins = {}
+    if by:
+        for column in ("recency", "monetary"):
+            below = f"_{column}_below"
+            scored = scored.join(count_below(metrics, by, column, below, "_of").drop("_of"), [*by, column])
+            bins[column] = quintile_bin(F.col(below), F.col("_n"))
+    else:
+        edges = order_statistics(metrics, ["recency", "monetary"], quintile_places)
+        bins = {column: above_edges(F.col(column), edges[column]) for column in edges}
+    return scored.select(*metrics.columns, (F.lit(6) - bins["recency"]).cast("int").alias("r_score"),
+                         rank_quintile(F.col("_before") + 1, F.col("_n")).alias("f_score"),
+                         bins["monetary"].alias("m_score"))
 
 
 def segment_name(r: Column, f: Column) -> Column:

@@ -69,9 +69,7 @@ def stored_lines(spark: SparkSession, table: str) -> DataFrame:
 
 def fences(spark: SparkSession, table: str) -> Column:
     """The condition that a stored line is no outlier, from the counts alone."""
-    amounts = ["quantity", "price"]
-    counts = stored_counts(spark, table).groupBy(*amounts).agg(F.sum("lines").alias("lines"))
-    quantity, price = cleaning.bounds_in_turn(counts, amounts)
+    quantity, price = cleaning.bounds_in_turn(stored_counts(spark, table), ["quantity", "price"])
     return cleaning.between_bounds("quantity", quantity) & cleaning.between_bounds("price", price)
 
 
