@@ -2,6 +2,7 @@
 
 import heapq
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,46 @@ def test_shortage_goes_to_siblings_before_other_branches(spark):
     assert shares(9999.0) == {"x": 10, "y": 100, "z": 1000, "w": 1000}
 
 
+def test_budgets_and_choices_equal_brute_force(spark):
+    rng = random.Random(11)
+    paths = [(top, lang, f"{top}{lang}{n}") for top in "abc" for lang in "xyz" for n in range(rng.randint(1, 4))]
+    docs = [(at, rng.choice([0, 3, 10, 40, 200]), *rng.choice(paths)) for at in range(900)]
+    weight = {path[:depth]: rng.choice([0.5, 1.0, 2.0, 5.0]) for path in paths for depth in (1, 2, 3) if rng.random() < 0.7}
+
+    def held(path):
+        return sum(doc[1] for doc in docs if doc[2:][:len(path)] == path)
+
+    def share(path, budget, epochs):
+        """Hand out the budget by weight again and again until no branch has more than it holds."""
+        if len(path) == 3:
+            return {path: budget}
+        left, given = {leaf[:len(path) + 1] for leaf in paths if leaf[:len(path)] == path}, {}
+        while left:
+            each = (budget - sum(given.values())) / sum(weight.get(child, 1.0) for child in left)
+            full = {child for child in left if held(child) * epochs <= each * weight.get(child, 1.0)}
+            given |= {child: held(child) * epochs if full else each * weight.get(child, 1.0) for child in full or left}
+            left -= full or left
+        return {leaf: part for child, all_of in given.items() for leaf, part in share(child, all_of, epochs).items()}
+
+    levels = ["top", "lang", "source"]
+    frame = spark.createDataFrame(docs, "doc_id long, n long, top string, lang string, source string")
+    weights = spark.createDataFrame([(list(path), w) for path, w in weight.items()], "path array<string>, weight double")
+    for epochs, part in ((1, 0.5), (2, 1.3)):
+        chosen = mixing.choose_documents(frame, levels, weights, part, epochs, seed=4, tokens=F.col("n"))
+        epochs_of = {row["doc_id"]: row["times"] for row in chosen.groupBy("doc_id").agg(F.count("*").alias("times")).collect()}
+        for path, budget in share((), part * held(()), epochs).items():
+            leaf = [doc for doc in docs if doc[2:] == path]
+            if not held(path):
+                continue
+            whole, rest = divmod(budget + 0.001, held(path))
+            order = {row["doc_id"]: row["place"] for row in frame.where(F.col("source") == path[2]).select(
+                "doc_id", F.xxhash64(F.lit(4), F.lit(int(whole)), "doc_id").alias("place")).collect()}
+            # Places are compared as unsigned numbers.
+            for doc in sorted(leaf, key=lambda doc: order[doc[0]] % (1 << 64)):
+                rest -= doc[1]
+                assert epochs_of.get(doc[0], 0) == whole + (rest >= 0 and whole < epochs), (path, doc)
+
+
 def test_mix_takes_whole_epochs_and_a_prefix(spark):
     docs = spark.createDataFrame([(i, "word " * 10, "big" if i < 90 else "small") for i in range(100)] + [(None, None, None)],
                                  "doc_id long, text string, source string")
@@ -88,6 +129,31 @@ def test_chats_can_be_read_back(spark):
     assert chat_format.chat_report(frame.limit(0)).count() == 0
 
 
+def test_url_rules_equal_brute_force(spark):
+    rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "allow"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block"), ("a.com", "/fr/x", "block")]
+    rng = random.Random(12)
+    pieces = ["http", "https", "://", "://", "example", "EXAMPLE", "a", ".", ".", "org", "com", "Com", "/", "/", "es/", "en/1", "fr/", "fr/x",
+              "de/", "?", "#", "é", "\n", " "]
+    urls = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(1500)]
+    urls += [f"https://{rng.choice(['', 'www.', 'x', 'a.'])}{rng.choice(['example.org', 'a.com', 'com', 'b.net'])}"
+             f"{rng.choice(['/', '/es/', '/en/12', '/fr/x', '/fr/', '/de/?', '#/de/', '?/fr/'])}" for _ in range(300)]
+    expected = {}
+    for at, url in enumerate(urls):
+        after = url.partition("://")[2]
+        host = re.match("[^/?#]*", after)[0]
+        path = re.match("[^?#]*", after[len(host):])[0]
+        host = "".join(c.lower() if c.isascii() else c for c in host)
+        fitting = [(len(name + start), name + start, verdict) for name, start, verdict in rules
+                   if (host == name or host.endswith("." + name)) and path.startswith(start)]
+        expected[at] = (host, path, *(max(fitting)[1:] if fitting else (None, "allow")))
+    judged = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+                                   spark.createDataFrame(rules, "host string, path string, verdict string"),
+                                   spark.createDataFrame([], "url string"))
+    assert {row[0]: tuple(row[1:]) for row in judged.collect()} == expected
+    assert len({rule for *_, rule, _ in expected.values()}) == len(rules) + 1
+
+
 def test_longest_rule_decides_then_the_list(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("bad.org", "/x", "block"), ("com", "/de/", "block")],
                                   "host string, path string, verdict string")

@@ -51,9 +51,11 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], weights: DataFrame, b
 
 
 def choose_documents(documents: DataFrame, levels: Sequence[str], weights: DataFrame, share: float,
-                     max_epochs: int = 1, seed: int = 0) -> DataFrame:
+                     max_epochs: int = 1, seed: int = 0, tokens: Column | None = None) -> DataFrame:
     """The chosen documents: ``doc_id``, the levels, ``n_tokens`` and ``epoch``, from 0.
 
+    ``tokens`` gives each document's number of tokens, such as a column of
+    stored counts; without it, words are counted.
     The budget is ``share`` of all tokens; no document comes more than
     ``max_epochs`` times. A leaf stays below its budget by less than the next
     document in its order. Null names of levels are empty ones; documents
@@ -61,7 +63,7 @@ def choose_documents(documents: DataFrame, levels: Sequence[str], weights: DataF
     """
     counted = materialise(documents.select(
         "doc_id", *(F.coalesce(F.col(level).cast("string"), F.lit("")).alias(level) for level in levels),
-        count_words(F.col("text")).alias("n_tokens")))
+        (count_words(F.col("text")) if tokens is None else F.coalesce(tokens, F.lit(0)).cast("long")).alias("n_tokens")))
     leaves = counted.groupBy(*levels).agg(F.sum("n_tokens").alias("held"))
     total = leaves.agg(F.sum("held")).first()[0] or 0
     budgets = share_budget(leaves.withColumn("capacity", F.col("held") * max_epochs), levels, weights,

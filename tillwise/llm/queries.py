@@ -15,10 +15,9 @@ SHARDS = 24
 #: Every document that can teach is kept out of the labels once in five, by its id.
 FOLDS = 5
 
-#: The mixing tree: kind of source, language, source.
-LEVELS: dict[str, Column | str] = {
-    "domain": "CASE WHEN source = 'src0' THEN 'crawl' WHEN length(source) = 4 THEN 'reference' ELSE 'forum' END",
-    "lang": "lang", "source": "source"}
+#: Domains by the sources they hold; all other sources are forums.
+DOMAINS = {"crawl": ["src0"],
+           "reference": ["src1", "src2", "src3", "src4", "src5", "src6", "src7", "src8", "src9"]}
 #: Branches that don't weigh 1 beside their siblings.
 WEIGHTS = [(["crawl"], 3.0), (["reference"], 4.0), (["forum"], 3.0), (["crawl", "en"], 4.0),
            (["crawl", "de"], 2.0), (["reference", "en"], 4.0), (["forum", "en"], 4.0)]
@@ -51,7 +50,9 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixing_levels() -> dict[str, Column]:
-    return {name: F.expr(level) for name, level in LEVELS.items()}
+    """The mixing tree: domain, language, source."""
+    domain = F.coalesce(*(F.when(F.col("source").isin(held), name) for name, held in DOMAINS.items()), F.lit("forum"))
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
 
 
 def mixing_weights(spark: SparkSession) -> DataFrame:
@@ -60,9 +61,9 @@ def mixing_weights(spark: SparkSession) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that a mix of nine tenths of all tokens takes, by epoch."""
-    rows = documents(spark, folder).select(
-        "doc_id", "text", *(level.alias(name) for name, level in mixing_levels().items()))
-    return mixing.choose_documents(rows, list(LEVELS), mixing_weights(spark), MIX_SHARE, MIX_EPOCHS, MIX_SEED)
+    levels = mixing_levels()
+    rows = documents(spark, folder).select("doc_id", "text", *(level.alias(name) for name, level in levels.items()))
+    return mixing.choose_documents(rows, list(levels), mixing_weights(spark), MIX_SHARE, MIX_EPOCHS, MIX_SEED)
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

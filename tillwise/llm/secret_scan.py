@@ -4,7 +4,8 @@ Known forms are assignments to names like ``password``, access keys and long
 hexadecimal runs. Other candidates are unbroken strings of one character class;
 a window slides over each and its Shannon entropy is updated from the counts of
 the character that enters and the one that leaves. Strings with a window above
-their class's threshold are reported unless the allow-list knows them.
+their class's threshold are reported unless the allow-list knows them. Windows
+are as long as the shortest string of their class.
 """
 
 from __future__ import annotations
@@ -19,42 +20,42 @@ PATTERNS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
-    "random_hex": r"[0-9A-Fa-f]{24,}",
+    "random_hex": r"[0-9A-Fa-f]{16,}",
+    "random_key": r"[0-9A-Za-z]{16,}",
     "random_text": r"[A-Za-z0-9+/_=-]{24,}",
 }
 BASE = ("assign", "access", "hex")
 #: Characters that an assigned value has at least.
 MIN_ASSIGNED = 12
-#: Characters in a window, and the bits per character that mark a string as random.
-WINDOW = 24
-MIN_ENTROPY = {"random_hex": 3.0, "random_text": 4.0}
+#: For each class, the characters in a window and the bits per character that mark it as random.
+WINDOWS = {"random_hex": (16, 2.8), "random_key": (16, 3.2), "random_text": (24, 4.0)}
+#: Short windows can't tell these classes from long words and numbers, so letters and digits must both occur.
+MIXED = ("random_hex", "random_key")
 #: Strings that only look random: placeholders and plain sequences.
 ALLOWED = r"(?i)example|placeholder|x{6}|0123456789|abcdefghij"
 
 
-def highest_entropy(codes: str) -> Column:
-    """Bits per character in the window that has most of them, over an array of ASCII codes.
+def highest_entropy(codes: str, window: str) -> Column:
+    """Bits per character in the window that has most of them, over an array of characters.
 
-    The entropy is log2(w) - sum(c * log2(c)) / w for the counts c of the
-    characters in the window; a step changes two terms of the sum. Null for
-    strings shorter than the window.
+    ``window`` names the column with the window's length w. The entropy is
+    log2(w) - sum(c * log2(c)) / w for the counts c of the characters in the
+    window; a step changes two terms of the sum, those of the characters that
+    leave and enter. Null for strings shorter than the window.
     """
-    def gain(count: str) -> str:
-        return f"(({count} + 1) * log2({count} + 1) - {count} * log2(greatest({count}, 1)))"
-
-    leaving = f"CASE WHEN i >= {WINDOW} THEN {codes}[i - {WINDOW}] ELSE -1 END"
-    step = (
-        "struct(transform(state.counts, (n, code) -> n + int(code = {codes}[i]) - int(code = {leaving}))"
-        " AS counts,"
-        " state.total - CASE WHEN i >= {window} THEN {lost} ELSE 0D END + {won} AS total,"
-        " CASE WHEN i >= {window} THEN least(state.lowest, state.total) ELSE state.lowest END AS lowest)"
-    ).format(codes=codes, leaving=leaving, window=WINDOW,
-             lost=gain(f"(state.counts[{codes}[i - {WINDOW}]] - 1)"),
-             won=gain(f"(state.counts[{codes}[i]] - int({codes}[i] = {leaving}))"))
+    def gain(character: str) -> str:
+        """What one more of a character adds to the sum, beside those that stay in the window."""
+        count = f"size(filter(stay, x -> x = {codes}[{character}]))"
+        return f"element_at(transform(array({count}), n -> (n + 1) * log2(n + 1) - n * log2(greatest(n, 1))), 1)"
+
+    stay = f"slice({codes}, greatest(i - {window} + 1, 0) + 1, least(i, {window} - 1))"
+    step = (f"struct(state.total - CASE WHEN i >= {window} THEN {gain(f'i - {window}')} ELSE 0D END + {gain('i')} AS total,"
+            f" CASE WHEN i >= {window} THEN least(state.lowest, state.total) ELSE state.lowest END AS lowest)")
     return F.expr(
-        f"aggregate(sequence(0, size({codes}) - 1), struct(array_repeat(0, 128) AS counts, 0D AS total,"
-        f" {WINDOW * WINDOW}D AS lowest), (state, i) -> {step}, state -> CASE WHEN size({codes}) >= {WINDOW}"
-        f" THEN log2({WINDOW}) - least(state.lowest, state.total) / {WINDOW} END)")
+        f"CASE WHEN size({codes}) >= {window} THEN aggregate(sequence(0, size({codes}) - 1),"
+        f" struct(0D AS total, double({window} * {window}) AS lowest),"
+        f" (state, i) -> element_at(transform(array({stay}), stay -> {step}), 1),"
+        f" state -> log2({window}) - least(state.lowest, state.total) / {window}) END")
 
 
 def _matches(kind: str) -> Column:
@@ -84,14 +85,18 @@ def find_secrets(documents: DataFrame, allowed: str = ALLOWED) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("text_hash"),
         F.flatten(F.array_compact(F.array(*map(_matches, PATTERNS)))).alias("matches")))
     before = Window.partitionBy("_id", "_hash", "kind").orderBy("place")
-    least = F.create_map(*(F.lit(x) for pair in MIN_ENTROPY.items() for x in pair))
+    limits = F.create_map(*(F.lit(x) for kind, (window, bits) in WINDOWS.items()
+                            for x in (kind, F.struct(F.lit(window).alias("window"), F.lit(bits).alias("bits")))))
+    plain = F.col("kind").isin(*MIXED) & F.col("string").rlike("^([0-9]+|[A-Za-z]+)$")
     # Strings are judged where they were read; what is shuffled after that is only places.
     judged = (scanned.where("size(matches) > 0").select(*key, F.explode("matches").alias("match"))
               .select("_id", "_hash", "match.*")
-              .withColumn("codes", F.expr("transform(split(string, ''), x -> ascii(x))"))
-              .withColumn("valid", F.when(F.col("string").isNull(), F.col("valid")).otherwise(
-                  ~F.col("string").rlike(allowed) & (highest_entropy("codes") >= least[F.col("kind")])))
-              .drop("string", "codes").distinct())
+              .withColumns({"codes": F.expr("transform(split(string, ''), x -> ascii(x))"),
+                            "window": limits[F.col("kind")]["window"]})
+              .withColumn("valid", F.when(F.col("string").isNull(), F.col("valid")).when(
+                  plain | F.col("string").rlike(allowed), False).otherwise(
+                  highest_entropy("codes", "window") >= limits[F.col("kind")]["bits"]))
+              .drop("string", "codes", "window").distinct())
     placed = judged.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(before)).where("valid")
     rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind")).cast("int")
     secrets = (placed.groupBy("_id", "_hash").agg(F.sort_array(F.collect_list(F.struct(
