@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_same_rows, duck_frame
 from tillwise.operators import cleaning
 from tillwise.plans import sales
@@ -37,6 +39,15 @@ def test_fences_apply_in_turn(spark):
     assert cleaning.fence_bounds(df, "quantity") == (-1.0, 7.0)
 
 
+def test_lines_that_come_once_stay_where_they_are(spark):
+    lines = spark.range(4000, numPartitions=4).select(
+        (F.col("id") % 3990).alias("line_no"), F.repeat(F.lit("x"), 50).alias("description"))
+    lines = lines.withColumn("part", F.when(F.col("line_no") < 10, -1).otherwise(F.spark_partition_id()))
+    got = distinct_lines(lines).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted(row.line_no for row in got) == list(range(3990))
+    assert all(row.part in (-1, row.now) for row in got)
+
+
 def test_description_fill_takes_latest_described_line(spark):
     rows = [(1, "1", "A", "old", 1, "1/2/2022 9:05", 1.0, "c", "UK"),
             (2, "1", "A", None, 1, "1/2/2022 9:05", 1.0, "c", "UK"),
