@@ -1,11 +1,12 @@
 """Segment moves, repeat purchases and suggestions: hand-worked rows and laws on sample tables."""
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
 from tillwise.operators import lifecycle, suggestions
-from tillwise.plans import customers, segmentation
+from tillwise.plans import customers, sales, segmentation
 
 LINES = "customer_id string, invoice string, stock_code string, invoice_ts timestamp_ntz, revenue double"
 
@@ -55,3 +56,23 @@ def test_suggestions_weigh_shared_invoices(spark):
            for row in suggestions.customer_product_suggestions(clean, min_invoices=2).collect()}
     # A is on four invoices and B on four; A and B share two, B and C two.
     assert got == {("u", 1, "C", 0.5), ("v", 1, "B", 1.166667), ("w", 1, "B", 0.5)}
+
+
+def test_suggestions_do_not_depend_on_how_the_work_is_split(spark, mid_dir, monkeypatch):
+    clean = sales.clean_lines(spark, mid_dir, ["invoice", "stock_code", "customer_id"])
+    held = clean.select("customer_id", "invoice", "stock_code").dropna().distinct().toPandas()
+    together = {}
+    for _, codes in held.drop_duplicates(["invoice", "stock_code"]).groupby("invoice").stock_code:
+        for pair in itertools.permutations(codes, 2):
+            together[pair] = together.get(pair, 0) + 1
+    invoices = held.groupby("stock_code").invoice.nunique()
+    want = set()
+    for customer, codes in held[held.customer_id != "Unknown"].groupby("customer_id").stock_code:
+        bought = sorted(set(codes))
+        scores = {p: round(sum(together[q, p] / invoices[q] for q in bought if together.get((q, p), 0) >= 5), 6)
+                  for p in invoices.index if p not in bought}
+        best = sorted((-score, p) for p, score in scores.items() if score > 0)[:10]
+        want |= {(customer, rank, p, -score) for rank, (score, p) in enumerate(best, 1)}
+    monkeypatch.setattr(suggestions, "LINKS", 100)
+    got = {tuple(row) for row in suggestions.customer_product_suggestions(clean, min_invoices=5).collect()}
+    assert len(want) > 100 and got == want
