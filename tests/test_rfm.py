@@ -117,3 +117,8 @@ def test_exports_round_trip(spark, small_dir, tmp_path):
                            ",".join(f"{f.name} {f.dataType.simpleString()}"
                                     for f in labelled.schema.fields))
     assert sorted(back.collect()) == sorted(labelled.collect())
+
+
+def test_labelled_lines_are_stored_as_a_table(spark, small_dir, tmp_path):
+    labelled = jobs.export_labelled_sales(spark, small_dir, str(tmp_path))
+    assert labelled.inputFiles()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillwise.operators import rfm
 from tillwise.plans.sales import TEXT_COLUMNS, clean_lines
-from tillwise.session import checkpoint_dir, output_dir
+from tillwise.session import output_dir
 from tillwise.sources.exports import write_csv_folder, write_single_csv
 
 
@@ -51,10 +51,14 @@ def action_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, folder: str, columns: Sequence[str] = TEXT_COLUMNS) -> DataFrame:
-    """Clean lines with their customer's segment."""
-    checkpoint_dir(spark)
-    clean = clean_lines(spark, folder, columns).checkpoint()
-    return rfm.label_lines(clean, rfm.rfm_segmentation(clean))
+    """Clean lines with their customer's segment.
+
+    Segments are stored first: their size is then known, so that no line is
+    shuffled as long as the customers fit into every task.
+    """
+    path = output_dir(spark, "segments")
+    customer_segments(spark, folder).select("customer_id", "segment").write.parquet(path)
+    return rfm.label_lines(clean_lines(spark, folder, columns), spark.read.parquet(path))
 
 
 def label_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +101,9 @@ def export_labelled_sales(spark: SparkSession, folder: str, out_dir: str | None
     Without ``out_dir`` the files go to a new folder under the session's
     checkpoint folder; each task writes its own file.
     """
-    checkpoint_dir(spark)
-    labelled = label_sales(spark, folder).checkpoint()
+    stored = output_dir(spark, "labelled-sales")
+    label_sales(spark, folder).write.parquet(stored)
+    labelled = spark.read.parquet(stored)
     target = out_dir or output_dir(spark, "export")
     write_csv_folder(labelled, f"{target.rstrip('/')}/labelled_sales")
     return labelled
@@ -111,13 +116,11 @@ def write_segmentation(spark: SparkSession, folder: str, out_dir: str) -> dict[s
     cleaning and scoring run once.
     """
     base = out_dir.rstrip("/")
-    checkpoint_dir(spark)
-    clean = clean_lines(spark, folder).checkpoint()
     customers_path = f"{base}/customer_segments"
-    rfm.rfm_segmentation(clean).write.mode("overwrite").parquet(customers_path)
+    customer_segments(spark, folder).write.mode("overwrite").parquet(customers_path)
     customers = spark.read.parquet(customers_path)
     write_single_csv(rfm.label_summary(customers), f"{base}/segment_summary")
-    labelled = rfm.label_lines(clean, customers).select(*rfm.LABELLED_COLUMNS, "segment")
+    labelled = rfm.label_lines(clean_lines(spark, folder), customers).select(*rfm.LABELLED_COLUMNS, "segment")
     write_csv_folder(labelled, f"{base}/labelled_sales")
     return {"customer_segments": customers_path, "segment_summary": f"{base}/segment_summary",
             "labelled_sales": f"{base}/labelled_sales"}
