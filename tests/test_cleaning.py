@@ -127,3 +127,8 @@ def test_losses_name_the_step_that_drops_each_line(spark):
                    (4, "quantity outlier", 1, 900.0), (5, "price outlier", 1, 100.0), (6, "kept", 8, 16.0)]
     empty = cleaning.cleaning_losses(lines.limit(0)).collect()
     assert len(empty) == 6 and {(row.lines, row.revenue) for row in empty} == {(0, 0.0)}
+
+
+def test_copies_meet_before_they_are_counted(spark, small_dir, capsys):
+    sales.cleaning_losses(spark, small_dir).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
