@@ -116,3 +116,18 @@ def test_clean_stream_equals_cleaning_all_lines_after_every_restart(spark, odd_d
         want = cleaning.clean_sales(arrived).toPandas()
         assert_same_rows(clean_stream.read_clean_sales(spark, out), want, key=["line_no"])
     assert clean_stream.read_unparseable_lines(spark, out).count() == cleaning.unparseable_lines(lines).distinct().count()
+
+
+def test_sales_stream_keeps_no_state_and_stores_lines_once(spark, tmp_path):
+    """Lines come again within a file, in the next file and after a restart."""
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    good, bad = ("A", "a", "b", 2, "12/1/2022 9:05", 1.5, None, "UK"), ("A", "a", "b", 2, "N/A", 1.5, None, "UK")
+    for numbers in ([1, 1, 2], [2, 3], [1, 4]):
+        rows = [(n + shift, *line) for n in numbers for shift, line in ((0, good), (10, bad))]
+        spark.createDataFrame(rows, sales_stream.RAW_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        query = sales_stream.run_sales_stream(spark, source, out)
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert sorted(r.line_no for r in sales_stream.read_valid_lines(spark, out).collect()) == [1, 2, 3, 4]
+    assert sorted(r.line_no for r in spark.read.parquet(f"{out}/unparseable_lines").collect()) == [11, 12, 13, 14]
+    assert [r.lines for r in sales_stream.read_revenue_by_day(spark, out).collect()] == [4]

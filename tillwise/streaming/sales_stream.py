@@ -12,10 +12,9 @@ micro-batch with ``foreachBatch``:
   stored line is read again, late rows update their own day exactly, and
   distinct counts stay exact without keeping sets in streaming state.
 
-Invoice lines are de-duplicated on ``line_no`` by Spark's streaming
-``dropDuplicates``, whose state (one key per line number) is checkpointed
-with each batch. For very large histories, run it with the RocksDB state
-store provider.
+Invoice lines that come again are told by their ``line_no``: copies within a
+batch are dropped, and so are lines that an earlier batch has stored. The stored
+tables are the only memory of them, so no state grows with the history.
 """
 
 from __future__ import annotations
@@ -24,7 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillwise.functions.numbers import is_positive
 from tillwise.functions.timestamps import parse_feed_day, parse_sales_timestamp
+from tillwise.operators.cleaning import unparseable_lines
 from tillwise.sources.feeds import PRICE_COLUMNS
+from tillwise.sources.tables import distinct_lines
 
 RAW_LINE_SCHEMA = ("line_no bigint, invoice string, stock_code string, description string, "
                    "quantity bigint, invoice_date string, price double, customer_id string, "
@@ -84,20 +85,31 @@ def _update(spark: SparkSession, base: str, table: str, batch_id: int, parts: Da
     _dynamic_overwrite(combine(_touched(stored, batch_id)), f"{base}/{table}", day)
 
 
+def _new_lines(lines: DataFrame, batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Those of the batch's ``lines`` whose number no earlier batch has stored under ``path``."""
+    if batch_id == 0:
+        return lines
+    first, last = batch.agg(F.min("line_no"), F.max("line_no")).first()
+    # Numbers rise from one delivery to the next, so few stored files hold any of this range.
+    earlier = _read(lines.sparkSession, path, "line_no bigint, batch_id bigint").where(
+        (F.col("batch_id") < batch_id) & F.col("line_no").between(F.lit(first), F.lit(last)))
+    return lines.join(earlier.select("line_no"), "line_no", "left_anti")
+
+
 def _batch_folder(base: str, name: str, batch_id: int) -> str:
     return f"{base}/{name}/batch_id={batch_id}"
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool):
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, keep: bool = True):
     def kept(batch: DataFrame, batch_id: int) -> None:
-        """Read and de-duplicate the batch once for all its tables."""
+        """Read the batch once for all its tables."""
         batch.persist()
         try:
             handler(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(kept).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(kept if keep else handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
@@ -152,19 +164,18 @@ def run_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
     """
     base = out_dir.rstrip("/")
     lines = (spark.readStream.schema(RAW_LINE_SCHEMA)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-             .dropDuplicates(["line_no"]))
+             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.withColumn("_ts", parse_sales_timestamp(F.col("invoice_date")))
-        (parsed.filter(F.col("_ts").isNull()).drop("_ts").write.mode("overwrite")
-         .parquet(_batch_folder(base, "unparseable_lines", batch_id)))
-        valid = valid_line_columns(batch)
-        _store(valid, _batch_folder(base, "valid_lines", batch_id), "sale_date")
+        rejected = _new_lines(unparseable_lines(batch).distinct(), batch, f"{base}/unparseable_lines", batch_id)
+        rejected.write.mode("overwrite").parquet(_batch_folder(base, "unparseable_lines", batch_id))
+        new = _new_lines(valid_line_columns(distinct_lines(batch)), batch, f"{base}/valid_lines", batch_id)
+        _store(new, _batch_folder(base, "valid_lines", batch_id), "sale_date")
+        valid = _read(spark, _batch_folder(base, "valid_lines", batch_id), VALID_SCHEMA)
         _update(spark, base, "revenue_by_day", batch_id, invoice_days(valid), revenue_by_day)
         _update(spark, base, "product_daily_units", batch_id, product_days(valid), product_daily_units)
 
-    return _start(lines, handle, checkpoint or f"{base}/_checkpoint", available_now)
+    return _start(lines, handle, checkpoint or f"{base}/_checkpoint", available_now, keep=False)
 
 
 def segment_day_sums(rows: DataFrame) -> DataFrame:
