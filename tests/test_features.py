@@ -141,3 +141,12 @@ def test_price_gap_takes_the_cheapest_competitor(spark):
         " competitor_c double")
     [row] = features.competitor_price_gap(daily).collect()
     assert tuple(row)[:4] == ("A", "2022-01", 2, 1) and abs(row.mean_gap_pct) < 1e-9
+
+
+def test_products_are_spread_over_tasks_however_small_their_days_are(spark):
+    series = features.daily_series(clean_for(spark, SERIES))
+    quotes = spark.createDataFrame([], "stock_code string, quote_day date, our_price double, competitor_a double,"
+                                       " competitor_b double, competitor_c double")
+    joined = features.join_competitor_prices(series, quotes)
+    assert joined.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert joined.count() == 8
