@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_frame
 from tillwise.operators import assortment, margins, returns
@@ -49,6 +50,17 @@ def test_cancellations_take_back_the_latest_sales(spark, seed):
     assert {row.line_no: row.unmatched for row in returns.unmatched_cancellations(settled).collect()} == unmatched
 
 
+def test_sales_never_cancelled_stay_in_their_partitions(spark):
+    lines = spark.range(0, 90, 1, 3).selectExpr(
+        "id AS line_no", "string(id) AS invoice", "string(id % 4) AS stock_code", "5L AS quantity",
+        "'2023-01-02 08:00:00' AS invoice_date", "2D AS price", "string(id % 7) AS customer_id")
+    settled = returns.match_returns(returns.sold_and_cancelled(lines))
+    assert settled.where("matched = 0").count() == 90
+    parts = settled.select("line_no", F.spark_partition_id().alias("part")).groupBy("part").agg(
+        F.sort_array(F.collect_list("line_no")).alias("numbers")).collect()
+    assert sorted(row.numbers for row in parts) == [list(range(start, start + 30)) for start in (0, 30, 60)]
+
+
 def test_written_net_sales_account_for_every_cancelled_unit(spark, odd_dir, tmp_path):
     paths = products.write_net_sales(spark, odd_dir, str(tmp_path))
     cancelled = spark.read.parquet(paths["settled"]).where("cancelled").selectExpr("sum(-quantity)").first()[0]

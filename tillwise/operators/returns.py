@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillwise.functions.numbers import is_positive
+from tillwise.llm import bloom
 from tillwise.operators.cleaning import parse_timestamps
+from tillwise.session import checkpoint_dir
 
 PAIR = ["customer_id", "stock_code"]
 
@@ -33,10 +35,18 @@ def match_returns(moves: DataFrame) -> DataFrame:
 
     Sums and lows are taken within days and then over the days of each customer
     and product, so a wholesale account's lines spread over many tasks. Lines
-    without a customer match nothing.
+    without a customer match nothing, nor do those of a customer who never
+    cancelled the product. A Bloom filter of the cancelled pairs leaves these,
+    most of all lines, where they are.
     """
+    checkpoint_dir(moves.sparkSession)
     moves = moves.withColumn("_day", F.to_date("invoice_ts"))
-    known, day = moves.filter(F.col("customer_id").isNotNull()), Window.partitionBy(*PAIR, "_day")
+    cancelled = (moves.filter(F.col("cancelled") & F.col("customer_id").isNotNull())
+                 .select(F.xxhash64(*PAIR)).distinct().checkpoint())
+    marked = bloom.with_filter(moves, cancelled, "_cancelled")
+    open_to_match = F.col("customer_id").isNotNull() & F.expr(
+        bloom.might_contain("_cancelled", f"xxhash64({', '.join(PAIR)})"))
+    known, day = marked.filter(open_to_match).drop("_cancelled").checkpoint(), Window.partitionBy(*PAIR, "_day")
     order = [F.col("invoice_ts"), F.col("cancelled"), F.col("line_no")]
     onward = day.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = day.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -59,8 +69,8 @@ def match_returns(moves: DataFrame) -> DataFrame:
     settled = (heights.withColumn("_earlier_low", F.min("_height").over(earlier))
                .withColumn("_later_low", F.min("_height").over(backward))
                .join(days, [*PAIR, "_day"]).withColumn("matched", matched))
-    guests = moves.filter(F.col("customer_id").isNull()).withColumn("matched", F.lit(0).cast("long"))
-    return settled.select(guests.columns).union(guests).drop("_day")
+    others = marked.filter(~open_to_match).drop("_cancelled").withColumn("matched", F.lit(0).cast("long"))
+    return settled.select(others.columns).union(others).drop("_day")
 
 
 def net_sales(settled: DataFrame) -> DataFrame:
