@@ -131,3 +131,13 @@ def test_sales_stream_keeps_no_state_and_stores_lines_once(spark, tmp_path):
     assert sorted(r.line_no for r in sales_stream.read_valid_lines(spark, out).collect()) == [1, 2, 3, 4]
     assert sorted(r.line_no for r in spark.read.parquet(f"{out}/unparseable_lines").collect()) == [11, 12, 13, 14]
     assert [r.lines for r in sales_stream.read_revenue_by_day(spark, out).collect()] == [4]
+
+
+def test_a_batch_of_many_months_is_stored_as_it_arrives(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    rows = [(month, "A", "a", "b", 2, f"{month}/1/2022 9:05", 1.5, None, "UK") for month in range(1, 13)]
+    spark.createDataFrame(rows, sales_stream.RAW_LINE_SCHEMA).coalesce(1).write.parquet(source)
+    sales_stream.run_sales_stream(spark, source, out).awaitTermination()
+    stored = spark.read.parquet(f"{out}/valid_lines").select("line_no", "_metadata.file_path")
+    assert stored.count() == 12 and stored.select("file_path").distinct().count() == 1
+    assert sales_stream.read_revenue_by_day(spark, out).count() == 12

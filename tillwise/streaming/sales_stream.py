@@ -60,7 +60,7 @@ def _dynamic_overwrite(df: DataFrame, path: str, day: str) -> None:
 
 
 def _store(df: DataFrame, path: str, day: str) -> None:
-    """Write a batch's rows partitioned by month; large months are split over tasks."""
+    """Write a batch's sums partitioned by month; large months are split over tasks."""
     with_month = df.withColumn("month", _month(F.col(day)))
     with_month.hint("rebalance", "month").write.mode("overwrite").partitionBy("month").parquet(path)
 
@@ -170,7 +170,8 @@ def run_sales_stream(spark: SparkSession, source: str, out_dir: str, checkpoint:
         rejected = _new_lines(unparseable_lines(batch).distinct(), batch, f"{base}/unparseable_lines", batch_id)
         rejected.write.mode("overwrite").parquet(_batch_folder(base, "unparseable_lines", batch_id))
         new = _new_lines(valid_line_columns(distinct_lines(batch)), batch, f"{base}/valid_lines", batch_id)
-        _store(new, _batch_folder(base, "valid_lines", batch_id), "sale_date")
+        # Reports read the daily sums by month; lines stay as they arrive, without a shuffle.
+        new.write.mode("overwrite").parquet(_batch_folder(base, "valid_lines", batch_id))
         valid = _read(spark, _batch_folder(base, "valid_lines", batch_id), VALID_SCHEMA)
         _update(spark, base, "revenue_by_day", batch_id, invoice_days(valid), revenue_by_day)
         _update(spark, base, "product_daily_units", batch_id, product_days(valid), product_daily_units)
