@@ -113,6 +113,13 @@ def test_zero_prices_fill_forward_then_backward(spark):
     assert got == [("P", 4.0), ("P", 4.0), ("P", 4.0), ("P", 4.0), ("P", 5.0), ("Q", 0.0)]
 
 
+def test_gaps_are_filled_in_one_sort_order(spark, capsys):
+    rows = [("P", dt.date(2010, 1, d), 1, p) for d, p in [(1, None), (2, 4.0), (3, None)]]
+    df = spark.createDataFrame(rows, "stock_code string, date date, quantity long, our_price double")
+    features.fill_prices(df).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+
+
 def test_shop_wide_quotes_reach_every_product_by_date(spark):
     days = [dt.date(2022, 1, d) for d in (1, 2, 3)]
     series = spark.createDataFrame([(code, day, 1, 5.0) for code in "AB" for day in days],
