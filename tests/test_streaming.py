@@ -141,3 +141,15 @@ def test_a_batch_of_many_months_is_stored_as_it_arrives(spark, tmp_path):
     stored = spark.read.parquet(f"{out}/valid_lines").select("line_no", "_metadata.file_path")
     assert stored.count() == 12 and stored.select("file_path").distinct().count() == 1
     assert sales_stream.read_revenue_by_day(spark, out).count() == 12
+
+
+def test_only_batches_that_may_repeat_stored_lines_are_joined_with_them(spark, tmp_path, capsys):
+    path = str(tmp_path / "valid_lines")
+    spark.range(1, 5).toDF("line_no").write.parquet(f"{path}/batch_id=0")
+    for numbers, joined in [((5, 8), False), ((3, 8), True)]:
+        batch = spark.range(*numbers).toDF("line_no")
+        found = sales_stream._new_lines(batch, batch, path, 1)
+        capsys.readouterr()
+        found.explain()
+        assert ("LeftAnti" in capsys.readouterr().out) == joined
+        assert sorted(row.line_no for row in found.collect()) == [5, 6, 7]

@@ -93,6 +93,8 @@ def _new_lines(lines: DataFrame, batch: DataFrame, path: str, batch_id: int) ->
     # Numbers rise from one delivery to the next, so few stored files hold any of this range.
     earlier = _read(lines.sparkSession, path, "line_no bigint, batch_id bigint").where(
         (F.col("batch_id") < batch_id) & F.col("line_no").between(F.lit(first), F.lit(last)))
+    if earlier.isEmpty():  # The usual case: a join would shuffle the whole batch for nothing.
+        return lines
     return lines.join(earlier.select("line_no"), "line_no", "left_anti")
 
 
